@@ -53,7 +53,12 @@ def number_rows(
     if not within:
         # One row per partition: the size bound is the partition count.
         offsets = F.broadcast(offsets)
-    joined = tagged.join(offsets, groups, "left" if within else "inner")
+    if within:
+        o = offsets.select(*[F.col(c).alias(f"_o_{c}") for c in groups], "_first", "_offset")
+        cond = [tagged[c].eqNullSafe(o[f"_o_{c}"]) for c in groups]
+        joined = tagged.join(o, cond, "left").drop(*[f"_o_{c}" for c in groups])
+    else:
+        joined = tagged.join(offsets, groups, "inner")
     return (joined
             .withColumn(name, (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("bigint"))
             .drop("_part", "_row", "_first", "_offset"))
