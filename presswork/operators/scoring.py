@@ -156,7 +156,7 @@ def rouge_bootstrap(outputs: DataFrame, vocab: DataFrame, samples: int = BOOTSTR
     u = F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
     weighted = rep.withColumn("w", _poisson1(u))
     means = (weighted.groupBy("model_id", "b")
-             .agg(*[(F.sum(F.col(m) * F.col("w")) / F.sum("w")).alias(m) for m in metrics])
+             .agg(*[F.try_divide(F.sum(F.col(m) * F.col("w")), F.sum("w")).alias(m) for m in metrics])
              .where(F.col(metrics[0]).isNotNull()))
     long = means.select("model_id", F.explode(F.array(*[F.struct(F.lit(m).alias("metric"),
                                                                  F.col(m).alias("v")) for m in metrics]))

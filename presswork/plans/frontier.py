@@ -13,7 +13,8 @@ from presswork.functions.urls import url_id as url_id_expr
 from presswork.operators import frontier
 from presswork.operators.ordering import number_rows
 from presswork.session import Tables, ship_package
-from presswork.sources.taxonomy import scan_taxonomy, scan_valid_sections, taxonomy_sections
+from presswork.sources.taxonomy import scan_taxonomy, taxonomy_sections
+from presswork.sources.taxonomy import scan_valid_sections as scan_valid_sections_table
 
 
 def frontier_url_set(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -110,7 +111,7 @@ def collect_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Same-host links of validated listing pages, with their section."""
     ship_package(spark)
     t = Tables(spark, tables_dir)
-    return frontier.collect_urls(t.page_fetches, scan_valid_sections(t.section_checks))
+    return frontier.collect_urls(t.page_fetches, scan_valid_sections_table(t.section_checks))
 
 
 def extract_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,8 +129,13 @@ def refresh_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
     queued nor stored, numbered with entry ids after the queue's maximum."""
     ship_package(spark)
     t = Tables(spark, tables_dir)
-    found = frontier.collect_urls(t.page_fetches, scan_valid_sections(t.section_checks))
+    found = frontier.collect_urls(t.page_fetches, scan_valid_sections_table(t.section_checks))
     fresh = frontier.new_urls(found, t.url_queue, t.news_articles)
     top = t.url_queue.agg(F.max("entry_id")).first()[0] or 0
     numbered = number_rows(fresh, ["fetch_id", "pos"], name="_n")
     return numbered.select("category", "sub", "url", (F.col("_n") + F.lit(top)).alias("entry_id"))
+
+
+def scan_valid_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The validated-section list with the corpus' column names."""
+    return scan_valid_sections_table(Tables(spark, tables_dir).section_checks)
