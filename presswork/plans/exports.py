@@ -80,8 +80,10 @@ def finalize_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None =
     t = Tables(spark, tables_dir)
     final = corpus.finalize(_articles(spark, tables_dir), scan_taxonomy(t.section_tree)).select(*CURATED_COLUMNS)
     sinks.write_jsonl(final.select(*ARTICLE_COLUMNS, "position"), f"{out}/master-jsonl", ["position"])
-    sinks.write_json_arrays(final.select("position", *EXPORT_COLUMNS), f"{out}/master-json", ["position"])
-    xlsx.export_xlsx(final.select("position", *EXPORT_COLUMNS), f"{out}/master-xlsx", ["position"]).collect()
+    sinks.write_json_arrays(final.select("position", *EXPORT_COLUMNS), f"{out}/master-json", ["position"],
+                            position="position")
+    xlsx.export_xlsx(final.select("position", *EXPORT_COLUMNS), f"{out}/master-xlsx", ["position"],
+                     position="position").collect()
     return final
 
 

@@ -85,14 +85,21 @@ def read_jsonl_store(spark: SparkSession, store: str, schema: str) -> DataFrame:
 
 
 def write_json_arrays(df: DataFrame, out: str, order_by: list[str],
-                      max_rows: int = MAX_ROWS_PER_ARRAY) -> str:
+                      max_rows: int = MAX_ROWS_PER_ARRAY, position: str | None = None) -> str:
     """Write ``df`` as JSON array documents, one array of at most ``max_rows``
     objects per file, objects in ``order_by`` order within and across files.
-    Each file is valid JSON on its own. Returns the folder written."""
+    Each file is valid JSON on its own. Returns the folder written.
+
+    ``position`` names a column that already numbers the rows 1..n in order
+    (it is then used instead of numbering again, and not written)."""
     folder = f"{out.rstrip('/')}/arrays-{_stamp()}"
-    numbered = number_rows(df, order_by, name="_pos")
+    if position:
+        numbered = df.withColumnRenamed(position, "_pos")
+        fields = [c for c in df.columns if c != position]
+    else:
+        numbered = number_rows(df, order_by, name="_pos")
+        fields = list(df.columns)
     total = numbered.agg(F.max("_pos")).first()[0] or 0
-    fields = [c for c in df.columns]
     obj = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
     shard = ((F.col("_pos") - 1) / max_rows).cast("bigint")
     first = (F.col("_pos") - 1) % max_rows == 0

@@ -27,16 +27,19 @@ def taxonomy_ranks(body: DataFrame) -> DataFrame:
     One row per distinct (category, sub_category): ``cat_rank`` is the key
     position, ``sub_rank`` the last index of the name in the category's list (a
     repeated name keeps its last index). A category with an empty list gives one
-    row with null sub_category and sub_rank.
+    row with null sub_category and sub_rank. Everything is computed inside the
+    document's row, so building the table needs no shuffle.
     """
     cats = body.select(F.posexplode(F.json_object_keys("body")).alias("cat_rank", "category"), "body")
     lists = F.from_json("body", "map<string,array<string>>")
-    subs = cats.select("category", "cat_rank",
-                       F.posexplode_outer(lists[F.col("category")]).alias("pos", "sub_category"))
-    return (subs.groupBy("category", "cat_rank", "sub_category")
-                .agg(F.max("pos").alias("sub_rank"))
-                .select("category", F.col("cat_rank").cast("int").alias("cat_rank"),
-                        "sub_category", F.col("sub_rank").cast("int").alias("sub_rank")))
+    with_list = cats.select("category", "cat_rank", lists[F.col("category")].alias("subs"))
+    names = F.array_distinct("subs")
+    pairs = with_list.select(
+        "category", "cat_rank", "subs",
+        F.explode_outer(F.when(F.size(names) > 0, names)).alias("sub_category"))
+    last = F.size("subs") - F.array_position(F.reverse("subs"), F.col("sub_category"))
+    return pairs.select("category", F.col("cat_rank").cast("int").alias("cat_rank"), "sub_category",
+                        F.when(F.col("sub_category").isNotNull(), last).cast("int").alias("sub_rank"))
 
 
 def scan_taxonomy(tree: DataFrame) -> DataFrame:
