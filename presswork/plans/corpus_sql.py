@@ -161,3 +161,37 @@ SELECT category, sub_category, count(*) AS articles, count(year) AS dated,
        count(*) FILTER (WHERE year >= 2020 AND w BETWEEN 200 AND 1000) AS in_range
 FROM c GROUP BY ALL
 """
+
+ALL_ARTICLES_SQL = f"SELECT {ARTICLE_COLS} FROM news_articles"
+
+ARTICLES_TWICE_SQL = f"SELECT {ARTICLE_COLS} FROM news_articles UNION ALL SELECT {ARTICLE_COLS} FROM news_articles"
+
+FIRST_ROW_PER_CATEGORY_URL_SQL = f"""
+SELECT {ARTICLE_COLS} FROM news_articles
+WHERE url IS NOT NULL AND url <> ''
+QUALIFY row_number() OVER (PARTITION BY category, url ORDER BY ingest_seq) = 1
+"""
+
+FINAL_CORPUS_SQL = f"""
+WITH {TAXONOMY_RANKS_CTE},
+src AS (
+  SELECT a.* FROM news_articles a JOIN cat_ranks c USING (category)
+  WHERE a.url IS NOT NULL AND a.url <> ''
+  QUALIFY row_number() OVER (PARTITION BY a.url ORDER BY c.cat_rank, a.ingest_seq) = 1),
+{_RANKED}
+SELECT row_number() OVER (ORDER BY cat_rank, sub_rank, url_id, ingest_seq) AS position,
+       {ARTICLE_COLS}, CAST(cat_rank AS INT) AS cat_rank, CAST(sub_rank AS INT) AS sub_rank, url_id
+FROM ranked
+"""
+
+COMPACTED_CORPUS_SQL = f"""
+WITH {TAXONOMY_RANKS_CTE},
+src AS (
+  SELECT {ARTICLE_COLS} FROM news_articles
+  WHERE url IS NOT NULL AND url <> ''
+  QUALIFY row_number() OVER (PARTITION BY category, url ORDER BY ingest_seq) = 1),
+{_RANKED}
+SELECT row_number() OVER (PARTITION BY category ORDER BY cat_rank, sub_rank, url_id, ingest_seq) AS position,
+       {ARTICLE_COLS}, CAST(cat_rank AS INT) AS cat_rank, CAST(sub_rank AS INT) AS sub_rank, url_id
+FROM ranked
+"""
