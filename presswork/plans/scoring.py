@@ -73,3 +73,30 @@ def best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The checkpoint with the highest ROUGE-L."""
     o, v = _inputs(spark, tables_dir)
     return scoring.best_model(o, v)
+
+
+def lead_baseline_report(spark: SparkSession, tables_dir: str, words: int = 50) -> DataFrame:
+    """ROUGE of a lead-``words`` extractive baseline against stored descriptions,
+    per category of the curated corpus: how much of each description the opening
+    of the article already covers."""
+    from presswork.operators import corpus, inference
+
+    ship_package(spark)
+    arts = Tables(spark, tables_dir).news_articles
+    rows = corpus.curated_rows(arts).where(F.col("content").isNotNull() & F.col("description").isNotNull())
+    texts = rows.select(F.col("category").alias("model_id"), F.col("ingest_seq").alias("pair_id"),
+                        inference.summarize(F.col("content"), _lead_factory(words)).alias("prediction"),
+                        F.col("description").alias("reference"))
+    tok = scoring.tokenized(texts).checkpoint(eager=True)
+    per_pair = scoring.rouge_n(tok).join(scoring.rouge_l(tok), scoring.KEYS)
+    return (per_pair.groupBy(F.col("model_id").alias("category"))
+            .agg(F.count(F.lit(1)).alias("articles"),
+                 *[F.round(100 * F.avg(m), 4).alias(m) for m in ("rouge1", "rouge2", "rougeL")]))
+
+
+def _lead_factory(words: int):
+    from presswork.operators.inference import LeadWords
+
+    def factory():
+        return LeadWords(words)
+    return factory
