@@ -60,16 +60,24 @@ def crawl_progress(queue: DataFrame, articles: DataFrame) -> DataFrame:
                  F.count_if((F.col("q") == 1) & (F.col("s") == 0)).cast("bigint").alias("pending")))
 
 
-def approx_known_urls(queue: DataFrame, articles: DataFrame, lg_k: int = 12) -> DataFrame:
+def approx_known_urls(queue: DataFrame, articles: DataFrame, lg_k: int = 12,
+                      exact_below: int = 1000) -> DataFrame:
     """Approximate distinct known URLs per category from mergeable HLL sketches.
 
-    No shuffle of URL values: each task ships one small sketch per category.
-    Small counts are held as exact coupon lists inside the sketch.
+    No shuffle of URL values for large categories: each task ships one small
+    sketch per category. Categories whose estimate is under ``exact_below`` are
+    counted exactly (a partial aggregation over their few distinct URLs), so
+    small counts are exact and large ones are within the sketch's error.
     """
     urls = (queue.where(F.col("url").isNotNull()).select("category", "url")
             .unionByName(articles.where(F.col("url").isNotNull()).select("category", "url")))
-    return (urls.groupBy("category")
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("url", lg_k)).alias("approx_urls")))
+    est = (urls.groupBy("category")
+           .agg(F.hll_sketch_estimate(F.hll_sketch_agg("url", lg_k)).alias("approx_urls")))
+    small = est.where(F.col("approx_urls") < exact_below).select("category")
+    exact = (urls.join(small, "category", "left_semi").groupBy("category")
+             .agg(F.count_distinct("url").alias("_exact")))
+    return (est.join(exact, "category", "left")
+            .select("category", F.coalesce("_exact", "approx_urls").cast("bigint").alias("approx_urls")))
 
 
 def article_fetch_urls(fetches: DataFrame) -> DataFrame:
