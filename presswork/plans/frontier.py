@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from presswork.functions import html, text
 from presswork.functions.urls import url_id as url_id_expr
-from presswork.operators import frontier
+from presswork.operators import frontier, ingest
 from presswork.operators.ordering import number_rows
 from presswork.session import Tables, ship_package
+from presswork.sources import sinks
 from presswork.sources.taxonomy import scan_taxonomy, taxonomy_sections
 from presswork.sources.taxonomy import scan_valid_sections as scan_valid_sections_table
 
@@ -124,6 +125,37 @@ def extract_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
                       text.word_count("a.content").alias("words"))
 
 
+NEW_ARTICLE_SCHEMA = ("ingest_seq bigint, entry_id bigint, fetch_id bigint, category string, "
+                      "sub_category string, url string, title string, description string, content string, "
+                      "date string, words int")
+
+
+def ingest_articles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """One ingest run over the whole queue: pending URLs are matched to their
+    latest fetched article page, parsed, checked for recency and length, and at
+    most five per section are stored, in queue order, with ingest_seq values
+    after the store's maximum. Returns the new articles.
+
+    With ``out_dir``, the new articles are appended to the JSON-lines article
+    store ``{out_dir}/articles``; the queue without the URLs stored in this run
+    (failed, rejected and over-quota URLs stay queued) is written as a Parquet
+    snapshot under ``{out_dir}/queue``, and the articles are read back from the
+    store, so the pages are parsed once.
+    """
+    ship_package(spark)
+    t = Tables(spark, tables_dir)
+    new, _ = ingest.ingest(t.url_queue, t.news_articles, t.page_fetches)
+    if out_dir is None:
+        return new
+    out = out_dir.rstrip("/")
+    batch = sinks.append_jsonl(new, f"{out}/articles", ["ingest_seq"])
+    written = spark.read.schema(NEW_ARTICLE_SCHEMA).json(batch)
+    stored = written.select("category", "url")
+    t.url_queue.join(stored.distinct(), ["category", "url"], "left_anti").write.parquet(
+        f"{out}/queue/{batch.rsplit('/', 1)[-1].replace('batch-', 'snapshot-')}")
+    return written
+
+
 def refresh_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Links found on validated listing pages that their category has neither
     queued nor stored, numbered with entry ids after the queue's maximum."""

@@ -90,6 +90,17 @@ def train_validation_split(spark: SparkSession, tables_dir: str) -> DataFrame:
     return split.train_validation_split(training_pairs(spark, tables_dir)).select("pair_id", "split")
 
 
+def tokenized_pairs(spark: SparkSession, tables_dir: str, tokenizer_factory=None) -> DataFrame:
+    """Usable pairs of ``summary_pairs`` encoded for the model: article ids
+    (at most 1024, special tokens included) with their attention mask, and
+    summary ids as labels (at most 256); no padding. The tokenizer defaults to
+    the greedy subword tokenizer of ``token_vocab``."""
+    ship_package(spark)
+    factory = tokenizer_factory or vocab_tokenizer_factory(Tables(spark, tables_dir).token_vocab)
+    return tokenize_pairs(training_pairs(spark, tables_dir), factory).select(
+        "pair_id", "input_ids", "attention_mask", "labels")
+
+
 def prepare_training_set(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                          tokenizer_factory=None) -> DataFrame:
     """Lenient read of the raw training lines, usable pairs, seeded 90/10 split,

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -85,30 +86,43 @@ def read_jsonl_store(spark: SparkSession, store: str, schema: str) -> DataFrame:
 
 
 def write_json_arrays(df: DataFrame, out: str, order_by: list[str],
-                      max_rows: int = MAX_ROWS_PER_ARRAY, position: str | None = None) -> str:
+                      max_rows: int = MAX_ROWS_PER_ARRAY, position: str | None = None,
+                      within: Sequence[str] = ()) -> str:
     """Write ``df`` as JSON array documents, one array of at most ``max_rows``
     objects per file, objects in ``order_by`` order within and across files.
     Each file is valid JSON on its own. Returns the folder written.
 
     ``position`` names a column that already numbers the rows 1..n in order
-    (it is then used instead of numbering again, and not written)."""
+    (it is then used instead of numbering again, and not written). With
+    ``within`` (for example ``["category"]``), each group gets its own series
+    of arrays under ``{column}={value}/shard={k}``, numbered within the group,
+    and the group columns are not repeated in the objects."""
     folder = f"{out.rstrip('/')}/arrays-{_stamp()}"
+    within = list(within)
     if position:
         numbered = df.withColumnRenamed(position, "_pos")
-        fields = [c for c in df.columns if c != position]
+        fields = [c for c in df.columns if c != position and c not in within]
     else:
-        numbered = number_rows(df, order_by, name="_pos")
-        fields = list(df.columns)
-    total = numbered.agg(F.max("_pos")).first()[0] or 0
+        numbered = number_rows(df, order_by, within=within, name="_pos")
+        fields = [c for c in df.columns if c not in within]
+    if within:
+        # One row per group; joined back by the planner's choice of strategy.
+        totals = numbered.groupBy(*within).agg(F.max("_pos").alias("_total"))
+        numbered = numbered.join(totals, within)
+        n_shards = totals.agg(F.sum(F.ceil(F.col("_total") / max_rows))).first()[0] or 1
+    else:
+        total = numbered.agg(F.max("_pos")).first()[0] or 0
+        numbered = numbered.withColumn("_total", F.lit(total))
+        n_shards = max(1, -(-total // max_rows))
     obj = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})
     shard = ((F.col("_pos") - 1) / max_rows).cast("bigint")
     first = (F.col("_pos") - 1) % max_rows == 0
-    last = (F.col("_pos") % max_rows == 0) | (F.col("_pos") == total)
+    last = (F.col("_pos") % max_rows == 0) | (F.col("_pos") == F.col("_total"))
     line = F.concat(F.when(first, "[").otherwise(""), obj, F.when(last, "]").otherwise(","))
-    lines = numbered.select(shard.alias("shard"), "_pos", line.alias("value"))
-    n_shards = max(1, -(-total // max_rows))
-    (lines.repartition(n_shards, "shard").sortWithinPartitions("shard", "_pos")
-     .select("shard", "value").write.partitionBy("shard").text(folder))
+    lines = numbered.select(*within, shard.alias("shard"), "_pos", line.alias("value"))
+    keys = [*within, "shard"]
+    (lines.repartition(int(n_shards), *keys).sortWithinPartitions(*keys, "_pos")
+     .select(*keys, "value").write.partitionBy(*keys).text(folder))
     return folder
 
 
