@@ -146,6 +146,16 @@ def f1(overlap: Column, pred_len: Column, ref_len: Column) -> Column:
     return F.when(ok, 2 * p * r / (p + r)).otherwise(F.lit(0.0))
 
 
+def clipped_overlap(a: Column, b: Column) -> Column:
+    """Size of the multiset intersection of two arrays: for each distinct value
+    of ``a``, the smaller of its counts in ``a`` and ``b``. JVM-side; the work
+    is distinct(a) x (|a| + |b|) per row, like the LCS table it sits beside."""
+    return F.aggregate(
+        F.array_distinct(a), F.lit(0),
+        lambda acc, g: acc + F.least(F.size(F.filter(a, lambda x: x == g)),
+                                     F.size(F.filter(b, lambda x: x == g))))
+
+
 def ngrams(tokens: Column, n: int) -> Column:
     """Space-joined n-grams of a token array."""
     if n == 1:

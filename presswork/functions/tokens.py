@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -71,6 +71,39 @@ def vocab_tokenizer_factory(vocab: DataFrame) -> Callable[[], GreedyPieceTokeniz
     return factory
 
 
+def vocab_decoder_factory(vocab: DataFrame) -> Callable[[], dict[int, str]]:
+    """A picklable factory for the id -> piece map of the regular (non-special)
+    pieces, checked against ``MAX_VOCAB`` before it is broadcast."""
+    regular = vocab.where(~F.col("special")).select("token_id", "piece")
+    if regular.limit(MAX_VOCAB + 1).count() > MAX_VOCAB:
+        raise ValueError("vocabulary too large to ship to executors")
+    pieces = {int(r["token_id"]): r["piece"] for r in regular.toLocalIterator()}
+    bc = vocab.sparkSession.sparkContext.broadcast(pieces)
+
+    def factory() -> dict[int, str]:
+        return bc.value
+    return factory
+
+
+def decode_ids(ids: Column, decoder_factory: Callable[[], dict[int, str]]) -> Column:
+    """Text of an id array: special and unknown ids dropped, pieces joined in
+    order, U+2581 turned into spaces and outer spaces trimmed; '' for null.
+    Each task loads the piece map once; rows are decoded batch by batch."""
+
+    @F.pandas_udf(T.StringType())
+    def dec(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        pieces = decoder_factory()
+
+        def one(row) -> str:
+            if row is None:
+                return ""
+            return "".join(pieces.get(int(i), "") for i in row).replace(WORD_START, " ").strip(" ")
+        for s in batches:
+            yield s.map(one)
+
+    return dec(ids)
+
+
 TOKENIZED = T.StructType([
     T.StructField("input_ids", T.ArrayType(T.IntegerType())),
     T.StructField("attention_mask", T.ArrayType(T.IntegerType())),

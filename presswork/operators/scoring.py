@@ -1,25 +1,24 @@
 """Model-output scoring: label unmasking, token decoding, padding of training
 batches, generation length and ROUGE per pair, per checkpoint and bootstrapped.
 
-ROUGE-1/2 overlaps are Spark aggregations over exploded n-grams keyed by
-(model_id, pair_id, n, gram), so repeated grams are clipped by counting each
-side; LCS-based scores call an Arrow UDF on the two token arrays of a row.
+Every score is a function of one output row: ROUGE-1/2 clip repeated n-grams
+with higher-order array functions, and the LCS-based scores call Arrow UDFs on
+the token arrays of the row. Scoring a table is therefore one projection with
+no shuffle, and a checkpoint's mean is one partial aggregation.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from presswork.functions import rouge
+from presswork.functions.tokens import decode_ids, vocab_decoder_factory
 from presswork.operators.ordering import number_rows
-from presswork.session import broadcast_bounded
 
 PAD_ID = 1
 LABEL_MASK = -100
 KEYS = ["model_id", "pair_id"]
-# Bound on the vocabulary broadcast to every task.
-MAX_VOCAB = 2_000_000
 BOOTSTRAP_SAMPLES = 1000
 BOOTSTRAP_SEED = 42
 
@@ -29,27 +28,13 @@ def unmask(labels: str = "labels", pad_id: int = PAD_ID):
     return F.transform(F.col(labels), lambda x: F.when(x == LABEL_MASK, F.lit(pad_id)).otherwise(x))
 
 
-def decode(outputs: DataFrame, vocab: DataFrame, ids: str, name: str, keys=KEYS) -> DataFrame:
-    """Decode an id-array column to text: special and unknown ids dropped,
-    pieces concatenated in order, U+2581 turned into spaces, outer spaces
-    trimmed. One row per input row ('' when nothing is left)."""
-    pieces = broadcast_bounded(vocab.where(~F.col("special")).select("token_id", "piece"), MAX_VOCAB)
-    exploded = outputs.select(*keys, F.posexplode(ids).alias("_pos", "token_id"))
-    joined = exploded.join(pieces, "token_id", "inner")
-    texts = (joined.groupBy(*keys)
-             .agg(F.sort_array(F.collect_list(F.struct("_pos", "piece"))).alias("_ps"))
-             .select(*keys, F.trim(F.regexp_replace(F.array_join(F.col("_ps.piece"), ""), "▁", " "))
-                     .alias(name)))
-    return (outputs.select(*keys).join(texts, keys, "left")
-            .select(*keys, F.coalesce(F.col(name), F.lit("")).alias(name)))
-
-
 def decode_outputs(outputs: DataFrame, vocab: DataFrame) -> DataFrame:
-    """(model_id, pair_id, prediction, reference) of model outputs."""
-    base = outputs.select(*KEYS, "prediction_ids", unmask().alias("labels"))
-    pred = decode(base, vocab, "prediction_ids", "prediction")
-    ref = decode(base, vocab, "labels", "reference")
-    return pred.join(ref, KEYS)
+    """(model_id, pair_id, prediction, reference) of model outputs: both id
+    arrays decoded row by row (labels unmasked first) with a size-checked
+    broadcast piece map, so no row leaves its partition."""
+    pieces = vocab_decoder_factory(vocab)
+    return outputs.select(*KEYS, decode_ids(F.col("prediction_ids"), pieces).alias("prediction"),
+                          decode_ids(unmask(), pieces).alias("reference"))
 
 
 def generation_length(outputs: DataFrame, pad_id: int = PAD_ID) -> DataFrame:
@@ -68,48 +53,54 @@ def tokenized(texts: DataFrame) -> DataFrame:
         rouge.stem_sentences(rouge.raw_sentences("reference")).alias("r_sent"))
 
 
+def _rouge_n_cols(tokens: DataFrame) -> list[Column]:
+    p, r = F.col("p_tok"), F.col("r_tok")
+    lp, lr = F.size(p), F.size(r)
+    o1 = rouge.clipped_overlap(p, r)
+    o2 = rouge.clipped_overlap(rouge.ngrams(p, 2), rouge.ngrams(r, 2))
+    return [rouge.f1(o1, lp, lr).alias("rouge1"),
+            rouge.f1(o2, F.greatest(lp - 1, F.lit(0)), F.greatest(lr - 1, F.lit(0))).alias("rouge2")]
+
+
+def _rouge_l_col() -> Column:
+    lcs = rouge.lcs_udf(F.col("p_tok"), F.col("r_tok"))
+    return rouge.f1(lcs, F.size("p_tok"), F.size("r_tok")).alias("rougeL")
+
+
+def _rouge_lsum_col() -> Column:
+    hits = rouge.union_lcs_udf(F.col("r_sent"), F.col("p_sent"))
+    plen = F.aggregate("p_sent", F.lit(0), lambda acc, s: acc + F.size(s))
+    rlen = F.aggregate("r_sent", F.lit(0), lambda acc, s: acc + F.size(s))
+    return rouge.f1(hits, plen, rlen).alias("rougeLsum")
+
+
 def rouge_n(tokens: DataFrame) -> DataFrame:
-    """Per pair ROUGE-1 and ROUGE-2 F1 from clipped n-gram overlap."""
-    grams = []
-    for n in (1, 2):
-        for side, col in (("p", "p_tok"), ("r", "r_tok")):
-            grams.append(tokens.select(*KEYS, F.lit(n).alias("n"), F.lit(side).alias("side"),
-                                       F.explode(rouge.ngrams(F.col(col), n)).alias("gram")))
-    exploded = grams[0]
-    for g in grams[1:]:
-        exploded = exploded.unionByName(g)
-    overlap = (exploded.groupBy(*KEYS, "n", "gram")
-               .agg(F.count_if(F.col("side") == "p").alias("cp"), F.count_if(F.col("side") == "r").alias("cr"))
-               .groupBy(*KEYS)
-               .agg(F.sum(F.when(F.col("n") == 1, F.least("cp", "cr")).otherwise(0)).alias("o1"),
-                    F.sum(F.when(F.col("n") == 2, F.least("cp", "cr")).otherwise(0)).alias("o2")))
-    lens = tokens.select(*KEYS, F.size("p_tok").alias("lp"), F.size("r_tok").alias("lr"))
-    j = lens.join(overlap, KEYS, "left").na.fill(0, ["o1", "o2"])
-    lp2 = F.greatest(F.col("lp") - 1, F.lit(0))
-    lr2 = F.greatest(F.col("lr") - 1, F.lit(0))
-    return j.select(*KEYS,
-                    rouge.f1(F.col("o1"), F.col("lp"), F.col("lr")).alias("rouge1"),
-                    rouge.f1(F.col("o2"), lp2, lr2).alias("rouge2"))
+    """Per pair ROUGE-1 and ROUGE-2 F1 from clipped n-gram overlap, computed
+    inside each row (no shuffle of n-grams)."""
+    return tokens.select(*KEYS, *_rouge_n_cols(tokens))
 
 
 def rouge_l(tokens: DataFrame) -> DataFrame:
     """Per pair ROUGE-L F1 from the longest common subsequence."""
-    lcs = rouge.lcs_udf(F.col("p_tok"), F.col("r_tok"))
-    return tokens.select(*KEYS, rouge.f1(lcs, F.size("p_tok"), F.size("r_tok")).alias("rougeL"))
+    return tokens.select(*KEYS, _rouge_l_col())
 
 
 def rouge_lsum(tokens: DataFrame) -> DataFrame:
     """Per pair ROUGE-Lsum F1 from union LCS over newline-separated sentences."""
-    hits = rouge.union_lcs_udf(F.col("r_sent"), F.col("p_sent"))
-    plen = F.aggregate("p_sent", F.lit(0), lambda acc, s: acc + F.size(s))
-    rlen = F.aggregate("r_sent", F.lit(0), lambda acc, s: acc + F.size(s))
-    return tokens.select(*KEYS, rouge.f1(hits, plen, rlen).alias("rougeLsum"))
+    return tokens.select(*KEYS, _rouge_lsum_col())
+
+
+def score_rows(tokens: DataFrame, lsum: bool = True) -> DataFrame:
+    """ROUGE-1, ROUGE-2, ROUGE-L (and ROUGE-Lsum) F1 of every tokenized row, in
+    one projection."""
+    extra = [_rouge_lsum_col()] if lsum else []
+    return tokens.select(*KEYS, *_rouge_n_cols(tokens), _rouge_l_col(), *extra)
 
 
 def pair_scores(outputs: DataFrame, vocab: DataFrame) -> DataFrame:
-    """All four per-pair F1 scores of every model output."""
-    tok = tokenized(decode_outputs(outputs, vocab)).checkpoint(eager=True)
-    return rouge_n(tok).join(rouge_l(tok), KEYS).join(rouge_lsum(tok), KEYS)
+    """All four per-pair F1 scores of every model output: decoding, tokenizing
+    and scoring stay within each input partition."""
+    return score_rows(tokenized(decode_outputs(outputs, vocab)))
 
 
 def evaluation_report(outputs: DataFrame, vocab: DataFrame) -> DataFrame:

@@ -93,11 +93,14 @@ def compact_categories(spark: SparkSession, tables_dir: str, out_dir: str | None
     out = out_dir or new_work_dir(spark, "compact")
     t = Tables(spark, tables_dir)
     compacted = corpus.compact(_articles(spark, tables_dir), scan_taxonomy(t.section_tree)).select(*CURATED_COLUMNS)
+    # The numbering range-partitions on (category, order): each task writes a
+    # consecutive run of one or more categories, so no category lands whole in
+    # one task, and part-file names follow the order.
     (compacted.select(*ARTICLE_COLUMNS, "position")
-     .repartition("category").sortWithinPartitions("category", "position")
+     .sortWithinPartitions("category", "position")
      .write.partitionBy("category").json(f"{out}/articles", ignoreNullFields=False))
     queue = frontier.sort_frontier(t.url_queue)
-    (queue.repartition("category").sortWithinPartitions("category", "position")
+    (queue.sortWithinPartitions("category", "position")
      .write.partitionBy("category").json(f"{out}/queue", ignoreNullFields=False))
     return compacted
 
@@ -138,6 +141,7 @@ def corpus_to_training_set(spark: SparkSession, tables_dir: str, out_dir: str |
              .select(F.col("ingest_seq").alias("pair_id"), F.col("content").alias("article"),
                      F.col("description").alias("summary")))
     parted = split.train_validation_split(pairs)
-    (parted.repartition("split").sortWithinPartitions("split", "pair_id")
+    n = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    (parted.repartitionByRange(n, "split", "pair_id").sortWithinPartitions("split", "pair_id")
      .write.partitionBy("split").json(out, ignoreNullFields=False))
     return spark.read.schema(f"{PAIR_SCHEMA}, split string").json(out).select("pair_id", "article", "summary", "split")

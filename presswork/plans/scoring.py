@@ -87,8 +87,7 @@ def lead_baseline_report(spark: SparkSession, tables_dir: str, words: int = 50)
     texts = rows.select(F.col("category").alias("model_id"), F.col("ingest_seq").alias("pair_id"),
                         inference.summarize(F.col("content"), _lead_factory(words)).alias("prediction"),
                         F.col("description").alias("reference"))
-    tok = scoring.tokenized(texts).checkpoint(eager=True)
-    per_pair = scoring.rouge_n(tok).join(scoring.rouge_l(tok), scoring.KEYS)
+    per_pair = scoring.score_rows(scoring.tokenized(texts), lsum=False)
     return (per_pair.groupBy(F.col("model_id").alias("category"))
             .agg(F.count(F.lit(1)).alias("articles"),
                  *[F.round(100 * F.avg(m), 4).alias(m) for m in ("rouge1", "rouge2", "rougeL")]))

@@ -121,7 +121,9 @@ def write_json_arrays(df: DataFrame, out: str, order_by: list[str],
     line = F.concat(F.when(first, "[").otherwise(""), obj, F.when(last, "]").otherwise(","))
     lines = numbered.select(*within, shard.alias("shard"), "_pos", line.alias("value"))
     keys = [*within, "shard"]
-    (lines.repartition(int(n_shards), *keys).sortWithinPartitions(*keys, "_pos")
+    # Whole arrays per task; never more tasks than the configured shuffle width.
+    tasks = min(int(n_shards), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    (lines.repartition(tasks, *keys).sortWithinPartitions(*keys, "_pos")
      .select(*keys, "value").write.partitionBy(*keys).text(folder))
     return folder
 

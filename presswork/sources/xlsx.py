@@ -152,7 +152,9 @@ def export_xlsx(df: DataFrame, folder: str, order_by: list[str],
         flush()
         yield pd.DataFrame(done, columns=["shard", "path", "rows"])
 
-    return (staged.repartition(n_shards, "_shard").sortWithinPartitions("_shard", "_pos")
+    # Whole workbooks per task; never more tasks than the configured shuffle width.
+    tasks = min(n_shards, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return (staged.repartition(tasks, "_shard").sortWithinPartitions("_shard", "_pos")
             .mapInPandas(write, "shard bigint, path string, rows long"))
 
 
