@@ -126,10 +126,28 @@ def union_lcs_hits(ref_sents, can_sents) -> int:
     return hits
 
 
-@F.pandas_udf(T.IntegerType())
-def lcs_udf(a: pd.Series, b: pd.Series) -> pd.Series:
-    return pd.Series([lcs_length(list(x) if x is not None else [], list(y) if y is not None else [])
-                      for x, y in zip(a, b)], dtype="int32")
+def clipped_overlap(a, b, n: int) -> int:
+    """Shared n-grams of two token lists, each counted at most as often as it
+    occurs on either side."""
+    ga = Counter(tuple(a[i:i + n]) for i in range(len(a) - n + 1))
+    gb = Counter(tuple(b[i:i + n]) for i in range(len(b) - n + 1))
+    return sum((ga & gb).values())
+
+
+OVERLAPS = T.StructType([T.StructField("o1", T.IntegerType()), T.StructField("o2", T.IntegerType()),
+                         T.StructField("lcs", T.IntegerType())])
+
+
+@F.pandas_udf(OVERLAPS)
+def overlaps_udf(a: pd.Series, b: pd.Series) -> pd.DataFrame:
+    """Unigram and bigram clipped overlaps and the LCS length of two token
+    arrays, in one pass over each row."""
+    rows = []
+    for x, y in zip(a, b):
+        x = [] if x is None else list(x)
+        y = [] if y is None else list(y)
+        rows.append((clipped_overlap(x, y, 1), clipped_overlap(x, y, 2), lcs_length(x, y)))
+    return pd.DataFrame(rows, columns=["o1", "o2", "lcs"], dtype="int32")
 
 
 @F.pandas_udf(T.IntegerType())
@@ -144,22 +162,3 @@ def f1(overlap: Column, pred_len: Column, ref_len: Column) -> Column:
     r = overlap / ref_len
     ok = (overlap > 0) & (pred_len > 0) & (ref_len > 0)
     return F.when(ok, 2 * p * r / (p + r)).otherwise(F.lit(0.0))
-
-
-def clipped_overlap(a: Column, b: Column) -> Column:
-    """Size of the multiset intersection of two arrays: for each distinct value
-    of ``a``, the smaller of its counts in ``a`` and ``b``. JVM-side; the work
-    is distinct(a) x (|a| + |b|) per row, like the LCS table it sits beside."""
-    return F.aggregate(
-        F.array_distinct(a), F.lit(0),
-        lambda acc, g: acc + F.least(F.size(F.filter(a, lambda x: x == g)),
-                                     F.size(F.filter(b, lambda x: x == g))))
-
-
-def ngrams(tokens: Column, n: int) -> Column:
-    """Space-joined n-grams of a token array."""
-    if n == 1:
-        return tokens
-    idx = F.sequence(F.lit(0), F.size(tokens) - n)
-    grams = F.transform(idx, lambda i: F.array_join(F.slice(tokens, i + 1, n), " "))
-    return F.when(F.size(tokens) >= n, grams).otherwise(F.array().cast("array<string>"))

@@ -1,9 +1,9 @@
 """Model-output scoring: label unmasking, token decoding, padding of training
 batches, generation length and ROUGE per pair, per checkpoint and bootstrapped.
 
-Every score is a function of one output row: ROUGE-1/2 clip repeated n-grams
-with higher-order array functions, and the LCS-based scores call Arrow UDFs on
-the token arrays of the row. Scoring a table is therefore one projection with
+Every score is a function of one output row: one Arrow UDF pass counts the
+clipped unigram and bigram overlaps and the LCS of the row's token arrays, and
+another the union LCS of its sentences. Scoring a table is therefore one projection with
 no shuffle, and a checkpoint's mean is one partial aggregation.
 """
 
@@ -53,18 +53,18 @@ def tokenized(texts: DataFrame) -> DataFrame:
         rouge.stem_sentences(rouge.raw_sentences("reference")).alias("r_sent"))
 
 
-def _rouge_n_cols(tokens: DataFrame) -> list[Column]:
-    p, r = F.col("p_tok"), F.col("r_tok")
-    lp, lr = F.size(p), F.size(r)
-    o1 = rouge.clipped_overlap(p, r)
-    o2 = rouge.clipped_overlap(rouge.ngrams(p, 2), rouge.ngrams(r, 2))
-    return [rouge.f1(o1, lp, lr).alias("rouge1"),
-            rouge.f1(o2, F.greatest(lp - 1, F.lit(0)), F.greatest(lr - 1, F.lit(0))).alias("rouge2")]
+def _overlaps() -> Column:
+    return rouge.overlaps_udf(F.col("p_tok"), F.col("r_tok"))
 
 
-def _rouge_l_col() -> Column:
-    lcs = rouge.lcs_udf(F.col("p_tok"), F.col("r_tok"))
-    return rouge.f1(lcs, F.size("p_tok"), F.size("r_tok")).alias("rougeL")
+def _rouge_n_cols(ov: Column) -> list[Column]:
+    lp, lr = F.size("p_tok"), F.size("r_tok")
+    return [rouge.f1(ov["o1"], lp, lr).alias("rouge1"),
+            rouge.f1(ov["o2"], F.greatest(lp - 1, F.lit(0)), F.greatest(lr - 1, F.lit(0))).alias("rouge2")]
+
+
+def _rouge_l_col(ov: Column) -> Column:
+    return rouge.f1(ov["lcs"], F.size("p_tok"), F.size("r_tok")).alias("rougeL")
 
 
 def _rouge_lsum_col() -> Column:
@@ -77,12 +77,14 @@ def _rouge_lsum_col() -> Column:
 def rouge_n(tokens: DataFrame) -> DataFrame:
     """Per pair ROUGE-1 and ROUGE-2 F1 from clipped n-gram overlap, computed
     inside each row (no shuffle of n-grams)."""
-    return tokens.select(*KEYS, *_rouge_n_cols(tokens))
+    ov = tokens.select(*KEYS, "p_tok", "r_tok", _overlaps().alias("_ov"))
+    return ov.select(*KEYS, *_rouge_n_cols(F.col("_ov")))
 
 
 def rouge_l(tokens: DataFrame) -> DataFrame:
     """Per pair ROUGE-L F1 from the longest common subsequence."""
-    return tokens.select(*KEYS, _rouge_l_col())
+    ov = tokens.select(*KEYS, "p_tok", "r_tok", _overlaps().alias("_ov"))
+    return ov.select(*KEYS, _rouge_l_col(F.col("_ov")))
 
 
 def rouge_lsum(tokens: DataFrame) -> DataFrame:
@@ -94,7 +96,8 @@ def score_rows(tokens: DataFrame, lsum: bool = True) -> DataFrame:
     """ROUGE-1, ROUGE-2, ROUGE-L (and ROUGE-Lsum) F1 of every tokenized row, in
     one projection."""
     extra = [_rouge_lsum_col()] if lsum else []
-    return tokens.select(*KEYS, *_rouge_n_cols(tokens), _rouge_l_col(), *extra)
+    ov = tokens.select("*", _overlaps().alias("_ov"))
+    return ov.select(*KEYS, *_rouge_n_cols(F.col("_ov")), _rouge_l_col(F.col("_ov")), *extra)
 
 
 def pair_scores(outputs: DataFrame, vocab: DataFrame) -> DataFrame:
