@@ -2,12 +2,15 @@
 
 Breadth-first search as repeated joins: each round joins the current frontier
 with the edge table, drops pages already reached and adds the rest one level
-deeper, until a round adds nothing. Every round is checkpointed, so lineage
-stays one round long and a lost executor only recomputes that round.
+deeper, until a round adds nothing. Each new level is checkpointed once and
+the reached set is the union of the levels, so lineage stays one round long, a
+lost executor only recomputes that round, and no round rewrites earlier ones.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,15 +37,16 @@ def crawl_depth(fetches: DataFrame, max_rounds: int = 1000) -> DataFrame:
     edges = link_edges(pages).checkpoint(eager=True)
     frontier = (pages.where(F.col("kind") == "listing")
                 .select("url", F.lit(0).alias("depth")).checkpoint(eager=True))
-    reached = frontier
+    levels = [frontier]
     for depth in range(1, max_rounds + 1):
+        reached = reduce(DataFrame.unionByName, [lv.select("url") for lv in levels])
         step = (frontier.join(edges, frontier["url"] == edges["src"])
                 .select(F.col("dst").alias("url")).distinct()
-                .join(reached.select("url"), "url", "left_anti")
+                .join(reached, "url", "left_anti")
                 .select("url", F.lit(depth).alias("depth"))
                 .checkpoint(eager=True))
         if step.isEmpty():
             break
-        reached = reached.unionByName(step).checkpoint(eager=True)
+        levels.append(step)
         frontier = step
-    return reached
+    return reduce(DataFrame.unionByName, levels)
