@@ -17,6 +17,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from presswork.operators.ordering import number_rows
+from presswork.session import broadcast_summary
+
+# Cut-offs hold one row per group; beyond this many they are joined by shuffle.
+MAX_BROADCAST_GROUPS = 200_000
 
 SECTION = ["category", "sub_category"]
 MAX_CONSECUTIVE_FAILURES = 3
@@ -30,13 +34,14 @@ def is_failure(ok: Column) -> Column:
 def cutoff_positions(numbered: DataFrame, group: Sequence[str], k: int) -> DataFrame:
     """Per group, the position of the first attempt completing ``k`` failures in
     a row (groups that never trip are absent). ``numbered`` carries ``_p`` and
-    ``_failed``."""
+    ``_failed``. The result has one row per group and is broadcast behind a
+    row-count check, so joining it back never shuffles the attempts by group."""
     group = list(group)
     hits = (numbered.where("_failed")
             .select(*group, F.explode(F.sequence(F.col("_p"), F.col("_p") + (k - 1))).alias("_t"))
             .groupBy(*group, "_t").count()
             .where(F.col("count") == k))
-    return hits.groupBy(*group).agg(F.min("_t").alias("_cut"))
+    return broadcast_summary(hits.groupBy(*group).agg(F.min("_t").alias("_cut")), MAX_BROADCAST_GROUPS)
 
 
 def failure_cutoff(attempts: DataFrame, k: int = MAX_CONSECUTIVE_FAILURES,

@@ -60,14 +60,15 @@ def crawl_progress(queue: DataFrame, articles: DataFrame) -> DataFrame:
                  F.count_if((F.col("q") == 1) & (F.col("s") == 0)).cast("bigint").alias("pending")))
 
 
-def approx_known_urls(queue: DataFrame, articles: DataFrame, lg_k: int = 12,
+def approx_known_urls(queue: DataFrame, articles: DataFrame, lg_k: int = 14,
                       exact_below: int = 1000) -> DataFrame:
     """Approximate distinct known URLs per category from mergeable HLL sketches.
 
     No shuffle of URL values for large categories: each task ships one small
-    sketch per category. Categories whose estimate is under ``exact_below`` are
-    counted exactly (a partial aggregation over their few distinct URLs), so
-    small counts are exact and large ones are within the sketch's error.
+    sketch per category (lgK 14: 8 KiB, relative standard error about 0.8%).
+    Categories whose estimate is under ``exact_below`` are counted exactly (a
+    partial aggregation over their few distinct URLs), so small counts are
+    exact and large ones are within the sketch's error.
     """
     urls = (queue.where(F.col("url").isNotNull()).select("category", "url")
             .unionByName(articles.where(F.col("url").isNotNull()).select("category", "url")))

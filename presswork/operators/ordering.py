@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from presswork.session import broadcast_bounded, checkpoint_dir
+from presswork.session import broadcast_summary, checkpoint_dir
 
 # Offsets rows are (partition, group) pairs: at most partitions + groups - 1.
 MAX_BROADCAST_OFFSETS = 500_000
@@ -60,7 +60,7 @@ def number_rows(
         # Materialized once (it is tiny), then broadcast behind a row-count
         # check, so the rows keep their range partitioning and order; beyond the
         # bound the planner's shuffle join is used.
-        offsets = broadcast_bounded(offsets.checkpoint(eager=True), MAX_BROADCAST_OFFSETS)
+        offsets = broadcast_summary(offsets, MAX_BROADCAST_OFFSETS)
     if within:
         o = offsets.select(*[F.col(c).alias(f"_o_{c}") for c in groups], "_first", "_offset")
         cond = [tagged[c].eqNullSafe(o[f"_o_{c}"]) for c in groups]

@@ -77,6 +77,18 @@ def broadcast_bounded(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
     return df
 
 
+def broadcast_summary(df: DataFrame, max_rows: int = 200_000) -> DataFrame:
+    """A small derived table (per-group totals, cut-offs, offsets) computed once
+    and broadcast when it holds at most ``max_rows`` rows.
+
+    It is checkpointed to the shared folder first, so the size check and the
+    join read the same stored rows instead of recomputing the aggregation.
+    Beyond the bound the planner's shuffle join is used.
+    """
+    checkpoint_dir(df.sparkSession)
+    return broadcast_bounded(df.checkpoint(eager=True), max_rows)
+
+
 _SHIPPED: set[str] = set()
 
 
