@@ -17,6 +17,7 @@ from presswork.functions import html
 from presswork.functions.urls import first_path_segment, listing_section, url_id
 from presswork.operators.dedup import first_per_key
 from presswork.operators.ordering import number_rows
+from presswork.session import broadcast_summary
 
 SITE_HOST = "news.example.org"
 
@@ -70,11 +71,11 @@ def approx_known_urls(queue: DataFrame, articles: DataFrame, lg_k: int = 14,
     partial aggregation over their few distinct URLs), so small counts are
     exact and large ones are within the sketch's error.
     """
-    urls = (queue.where(F.col("url").isNotNull()).select("category", "url")
-            .unionByName(articles.where(F.col("url").isNotNull()).select("category", "url")))
+    # Null URLs stay in: they count nothing, but their category still gets a row.
+    urls = queue.select("category", "url").unionByName(articles.select("category", "url"))
     est = (urls.groupBy("category")
            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("url", lg_k)).alias("approx_urls")))
-    small = est.where(F.col("approx_urls") < exact_below).select("category")
+    small = broadcast_summary(est.where(F.col("approx_urls") < exact_below).select("category"))
     exact = (urls.join(small, "category", "left_semi").groupBy("category")
              .agg(F.count_distinct("url").alias("_exact")))
     return (est.join(exact, "category", "left")
