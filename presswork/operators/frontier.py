@@ -43,21 +43,22 @@ def known_urls(queue: DataFrame, articles: DataFrame) -> DataFrame:
 
 
 def crawl_progress(queue: DataFrame, articles: DataFrame) -> DataFrame:
-    """Per category: distinct queued, stored (non-blank), known and pending URLs.
+    """Per category of either table: distinct queued, stored (non-blank),
+    known and pending URLs; 0 where a table lacks the category.
 
     One tagged union, aggregated per (category, url) and then per category.
+    Rows with a null URL are kept so that their category still gets a row.
     """
-    q = (queue.where(F.col("url").isNotNull())
-         .select("category", "url", F.lit(1).alias("q"), F.lit(0).alias("s"), F.lit(1).alias("k")))
-    a = (articles.where(F.col("url").isNotNull())
-         .select("category", "url", F.lit(0).alias("q"),
-                 (F.col("url") != "").cast("int").alias("s"), F.lit(1).alias("k")))
+    url = F.col("url")
+    q = queue.select("category", "url", url.isNotNull().cast("int").alias("q"), F.lit(0).alias("s"))
+    a = articles.select("category", "url", F.lit(0).alias("q"),
+                        (url.isNotNull() & (url != "")).cast("int").alias("s"))
     per_url = (q.unionByName(a).groupBy("category", "url")
                .agg(F.max("q").alias("q"), F.max("s").alias("s")))
     return (per_url.groupBy("category")
             .agg(F.sum("q").cast("bigint").alias("queued"),
                  F.sum("s").cast("bigint").alias("stored"),
-                 F.count(F.lit(1)).cast("bigint").alias("known"),
+                 F.count("url").cast("bigint").alias("known"),
                  F.count_if((F.col("q") == 1) & (F.col("s") == 0)).cast("bigint").alias("pending")))
 
 

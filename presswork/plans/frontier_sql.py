@@ -97,6 +97,13 @@ WHERE status = 200 AND html IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, fetch_id DESC) = 1
 """
 
+PENDING_WITH_PAGES_SQL = f"""
+WITH pending AS ({PENDING_URLS_SQL}),
+pages AS ({LATEST_FETCH_SQL})
+SELECT p.entry_id, p.category, p.url, g.fetch_id, g.html, g.html IS NULL AS failed
+FROM pending p LEFT JOIN pages g ON p.url = g.url
+"""
+
 VALID_SECTION_ROWS_SQL = "SELECT cat AS category, sub AS sub_category FROM section_checks"
 
 _FAILED = "CASE WHEN ok THEN 0 ELSE 1 END"

@@ -63,3 +63,10 @@ def test_best_model_is_highest_mean_rouge_l(spark, sf01):
     got = scoring.best_model(o, v).collect()
     assert [r.model_id for r in got] == [want]
     assert abs(got[0].rougeL - round(top, 4)) < 1e-6
+
+
+def test_progress_has_a_row_for_every_category(spark):
+    q = spark.createDataFrame([("c", "u1"), ("c", "u1"), ("c", "u2"), ("n", None)], "category string, url string")
+    a = spark.createDataFrame([("c", "u1"), ("c", ""), ("s", "u9"), ("z", None)], "category string, url string")
+    got = {tuple(r) for r in frontier.crawl_progress(q, a).collect()}
+    assert got == {("c", 2, 1, 3, 1), ("n", 0, 0, 0, 0), ("s", 0, 1, 1, 0), ("z", 0, 0, 0, 0)}

@@ -17,6 +17,7 @@ CASES = [
     (frontier.url_id, frontier_sql.QUEUE_URL_IDS_SQL),
     (frontier.queue_validation, frontier_sql.QUEUE_PROBLEMS_SQL),
     (frontier.latest_fetch_per_url, frontier_sql.LATEST_FETCH_SQL),
+    (frontier.attach_pages, frontier_sql.PENDING_WITH_PAGES_SQL),
     (frontier.scan_valid_sections, frontier_sql.VALID_SECTION_ROWS_SQL),
     (crawl.failure_cutoff, frontier_sql.FAILURE_CUTOFF_SQL),
     (crawl.fetch_outcomes, frontier_sql.FETCH_OUTCOMES_SQL),
