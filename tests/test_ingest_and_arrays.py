@@ -6,6 +6,7 @@ from __future__ import annotations
 import json
 import os
 
+import pandas as pd
 import pytest
 
 from presswork.operators import ingest
@@ -105,3 +106,51 @@ def test_json_array_missing_is_empty_and_bad_fails(spark, tmp_dir):
     with open(os.path.join(bad, "q.json"), "w", encoding="utf-8") as f:
         f.write('[{"url": "x", "extra": 1}, {}]')
     assert [r.url for r in read_json_array(spark, bad, "url string").orderBy("pos").collect()] == ["x", None]
+
+
+def _year(date):
+    import datetime
+    import re
+    for m in re.finditer(r"(?=(\d{4}-\d{2}-\d{2}|\d{1,2}/\d{1,2}/\d{4}))", date or ""):
+        c = m.group(1)
+        y, mo, d = (c.split("-") if "-" in c else reversed(c.split("/")))
+        try:
+            datetime.date(int(y), int(mo), int(d))
+            return int(y)
+        except ValueError:
+            continue
+    return None
+
+
+def test_ingest_run_on_whole_tables_matches_pandas(spark, sf01):
+    from presswork.functions.html import article_fields
+
+    t = {n: spark.read.parquet(os.path.join(sf01, f"{n}.parquet")) for n in ("url_queue", "news_articles", "page_fetches")}
+    q, a, f = (t[n].toPandas() for n in ("url_queue", "news_articles", "page_fetches"))
+    stored = set(zip(a.category[a.url.notna()], a.url[a.url.notna()]))
+    fresh = pd.Series([(c, u) not in stored for c, u in zip(q.category, q.url)], index=q.index)
+    pending = q[q.url.notna() & fresh]
+    ok = f[(f.kind == "article") & (f.status == 200) & f.html.notna()]
+    page = {r.url: r.html for r in ok.sort_values(["fetched_at", "fetch_id"]).groupby("url").tail(1).itertuples()}
+    accepted = []
+    for r in pending.sort_values("entry_id").itertuples():
+        if r.url not in page:
+            continue
+        rec = article_fields(page[r.url])
+        words = len((rec["content"] or "").split())
+        year = _year(rec["date"])
+        if year is not None and year >= 2020 and 200 <= words <= 1000:
+            accepted.append((r.entry_id, r.category, r.sub, r.url, words))
+    seen, per_section, kept = set(), {}, []
+    for entry_id, cat, sub, url, words in accepted:
+        if (cat, url) in seen:
+            continue
+        seen.add((cat, url))
+        if per_section.get((cat, sub), 0) < 5:
+            per_section[(cat, sub)] = per_section.get((cat, sub), 0) + 1
+            kept.append((entry_id, url, words))
+    top = int(a.ingest_seq.max())
+    want = [(top + i + 1, e, u, w) for i, (e, u, w) in enumerate(kept)]
+    new, _ = ingest.ingest(t["url_queue"], t["news_articles"], t["page_fetches"])
+    got = [(r.ingest_seq, r.entry_id, r.url, r.words) for r in new.orderBy("ingest_seq").collect()]
+    assert got == want and len(want) > 0
