@@ -79,7 +79,8 @@ def finalize_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out = out_dir or new_work_dir(spark, "master")
     t = Tables(spark, tables_dir)
     final = corpus.finalize(_articles(spark, tables_dir), scan_taxonomy(t.section_tree)).select(*CURATED_COLUMNS)
-    sinks.write_jsonl(final.select(*ARTICLE_COLUMNS, "position"), f"{out}/master-jsonl", ["position"])
+    sinks.write_jsonl(final.select(*ARTICLE_COLUMNS, "position"), f"{out}/master-jsonl", ["position"],
+                      presorted=True)
     sinks.write_json_arrays(final.select("position", *EXPORT_COLUMNS), f"{out}/master-json", ["position"],
                             position="position")
     xlsx.export_xlsx(final.select("position", *EXPORT_COLUMNS), f"{out}/master-xlsx", ["position"],

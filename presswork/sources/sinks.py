@@ -54,11 +54,15 @@ def _ordered(df: DataFrame, order_by: list[str]) -> DataFrame:
     return df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
 
 
-def write_jsonl(df: DataFrame, store: str, order_by: list[str]) -> str:
+def write_jsonl(df: DataFrame, store: str, order_by: list[str], presorted: bool = False) -> str:
     """Replace the store's content with ``df`` as JSON lines in ``order_by``
-    order: nulls written as null, text as unescaped UTF-8. Returns the snapshot."""
+    order: nulls written as null, text as unescaped UTF-8. Returns the snapshot.
+
+    ``presorted`` says that ``df`` is already range-partitioned and sorted in
+    that order (as ``number_rows`` leaves it), so it is written without another
+    shuffle."""
     snap = f"{store.rstrip('/')}/snapshot-{_stamp()}"
-    _ordered(df, order_by).write.json(snap, ignoreNullFields=False)
+    (df if presorted else _ordered(df, order_by)).write.json(snap, ignoreNullFields=False)
     return snap
 
 
