@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from presswork.functions.urls import url_id
 from presswork.operators.dedup import drop_blank_urls, first_per_key
 from presswork.operators.ordering import number_rows
-from presswork.operators.ranks import attach_ranks, with_sort_key
+from presswork.operators.ranks import MAX_BROADCAST_SECTIONS, attach_ranks, with_sort_key
+from presswork.session import broadcast_bounded
 
 ARTICLE_COLUMNS = ["ingest_seq", "category", "sub_category", "url", "title",
                    "description", "content", "date", "words"]
@@ -58,7 +59,7 @@ def merge_categories(articles: DataFrame, ranks: DataFrame) -> DataFrame:
     """Rows of categories listed in the taxonomy, numbered by (cat_rank,
     ingest_seq); other categories are dropped by a broadcast semi join."""
     cats = ranks.select("category", "cat_rank").distinct()
-    merged = articles.join(F.broadcast(cats), "category", "inner")
+    merged = articles.join(broadcast_bounded(cats, MAX_BROADCAST_SECTIONS), "category", "inner")
     return number_rows(merged, ["cat_rank", "ingest_seq"]).drop("cat_rank")
 
 
@@ -66,8 +67,8 @@ def finalize(articles: DataFrame, ranks: DataFrame) -> DataFrame:
     """Global merge: only taxonomy categories, blank URLs dropped, and per URL the
     row with the smallest (cat_rank, ingest_seq) kept, so the earliest taxonomy
     category wins a shared URL; numbered in editorial order."""
-    cats = ranks.select("category").distinct()
-    listed = drop_blank_urls(articles).join(F.broadcast(cats), "category", "left_semi")
+    cats = broadcast_bounded(ranks.select("category").distinct(), MAX_BROADCAST_SECTIONS)
+    listed = drop_blank_urls(articles).join(cats, "category", "left_semi")
     ranked = attach_ranks(listed, ranks)
     firsts = first_per_key(ranked, ["url"], ["cat_rank", "ingest_seq"])
     return number_rows(firsts.withColumn("url_id", url_id("url")), EDITORIAL_ORDER)
@@ -91,7 +92,7 @@ def shared_urls(articles: DataFrame, ranks: DataFrame) -> DataFrame:
     cats = ranks.select("category", "cat_rank").distinct()
     per_cat = (rows.groupBy("url", "category")
                    .agg(F.count(F.lit(1)).alias("n"), F.min("ingest_seq").alias("first_seq"))
-                   .join(F.broadcast(cats), "category", "left"))
+                   .join(broadcast_bounded(cats, MAX_BROADCAST_SECTIONS), "category", "left"))
     return (per_cat.groupBy("url")
             .agg(F.count_distinct("category").cast("int").alias("n_categories"),
                  F.sum("n").cast("bigint").alias("n_rows"),

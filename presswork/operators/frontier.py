@@ -17,7 +17,8 @@ from presswork.functions import html
 from presswork.functions.urls import first_path_segment, listing_section, url_id
 from presswork.operators.dedup import first_per_key
 from presswork.operators.ordering import number_rows
-from presswork.session import broadcast_summary
+from presswork.operators.ranks import MAX_BROADCAST_SECTIONS
+from presswork.session import broadcast_bounded, broadcast_summary
 
 SITE_HOST = "news.example.org"
 
@@ -135,8 +136,8 @@ def queue_problems(queue: DataFrame, sections: DataFrame) -> DataFrame:
     """Queue rows with a problem, the first that applies: null_url, empty_url,
     blank_url, padded_url, unknown_section (pair not in the taxonomy), repeat
     (same exact (category, url) at a smaller entry_id)."""
-    listed = F.broadcast(sections.select(F.col("category").alias("_c"), F.col("sub_category").alias("_s"),
-                                         F.lit(True).alias("_listed")).distinct())
+    listed = broadcast_bounded(sections.select(F.col("category").alias("_c"), F.col("sub_category").alias("_s"),
+                                               F.lit(True).alias("_listed")).distinct(), MAX_BROADCAST_SECTIONS)
     firsts = (queue.where(F.col("url").isNotNull()).groupBy("category", "url")
               .agg(F.min("entry_id").alias("_first")))
     flagged = (queue
@@ -186,7 +187,7 @@ def listing_pages(fetches: DataFrame, valid_sections: DataFrame) -> DataFrame:
     pages = (successful_pages(fetches).where(F.col("kind") == "listing")
              .select("fetch_id", "url", "html", cat.alias("category"), sub.alias("sub")))
     sections = valid_sections.select(F.col("category"), F.col("sub_category").alias("sub")).distinct()
-    return pages.join(F.broadcast(sections), ["category", "sub"], "left_semi")
+    return pages.join(broadcast_bounded(sections, MAX_BROADCAST_SECTIONS), ["category", "sub"], "left_semi")
 
 
 def same_host_links(links: DataFrame, host: str = SITE_HOST) -> DataFrame:

@@ -125,8 +125,9 @@ def _year(date):
 def test_ingest_run_on_whole_tables_matches_pandas(spark, sf01):
     from presswork.functions.html import article_fields
 
-    t = {n: spark.read.parquet(os.path.join(sf01, f"{n}.parquet")) for n in ("url_queue", "news_articles", "page_fetches")}
-    q, a, f = (t[n].toPandas() for n in ("url_queue", "news_articles", "page_fetches"))
+    names = ("url_queue", "news_articles", "page_fetches")
+    t = {n: spark.read.parquet(os.path.join(sf01, f"{n}.parquet")) for n in names}
+    q, a, f = (t[n].toPandas() for n in names)
     stored = set(zip(a.category[a.url.notna()], a.url[a.url.notna()]))
     fresh = pd.Series([(c, u) not in stored for c, u in zip(q.category, q.url)], index=q.index)
     pending = q[q.url.notna() & fresh]
