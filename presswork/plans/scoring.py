@@ -93,6 +93,21 @@ def lead_baseline_report(spark: SparkSession, tables_dir: str, words: int = 50)
                  *[F.round(100 * F.avg(m), 4).alias(m) for m in ("rouge1", "rouge2", "rougeL")]))
 
 
+def summarize_articles(spark: SparkSession, tables_dir: str, model_factory=None, options: dict | None = None,
+                       words: int = 50) -> DataFrame:
+    """Summaries of every curated article with content (first stored row per
+    URL), produced in batches on the executors by ``model_factory`` (built
+    once per task; generation options pass through). Without a model, the
+    lead-``words`` extractive baseline is used."""
+    from presswork.operators import corpus, inference
+
+    ship_package(spark)
+    rows = corpus.curated_rows(Tables(spark, tables_dir).news_articles).where(F.col("content").isNotNull())
+    model = model_factory or _lead_factory(words)
+    return rows.select("ingest_seq", "category", "url",
+                       inference.summarize(F.col("content"), model, options).alias("summary"))
+
+
 def _lead_factory(words: int):
     from presswork.operators.inference import LeadWords
 

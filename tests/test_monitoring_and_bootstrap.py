@@ -70,3 +70,25 @@ def test_progress_has_a_row_for_every_category(spark):
     a = spark.createDataFrame([("c", "u1"), ("c", ""), ("s", "u9"), ("z", None)], "category string, url string")
     got = {tuple(r) for r in frontier.crawl_progress(q, a).collect()}
     assert got == {("c", 2, 1, 3, 1), ("n", 0, 0, 0, 0), ("s", 0, 1, 1, 0), ("z", 0, 0, 0, 0)}
+
+
+def test_summaries_are_the_lead_words_of_each_curated_article(spark, sf01):
+    from presswork.plans import scoring as scoring_jobs
+
+    arts = spark.read.parquet(os.path.join(sf01, "news_articles.parquet")).toPandas()
+    firsts = (arts[arts.url.notna() & (arts.url != "")].sort_values("ingest_seq")
+              .groupby("url").head(1))
+    want = {r.ingest_seq: " ".join(r.content.split()[:50]) for r in firsts.itertuples() if r.content is not None}
+    got = {r.ingest_seq: r.summary for r in scoring_jobs.summarize_articles(spark, sf01).collect()}
+    assert got == want
+
+
+def test_summaries_use_the_callers_model(spark):
+    from presswork.operators import inference
+
+    # A made-up model: upper-cases the text and reports the beam setting.
+    def factory():
+        return lambda texts, opts: [f"{t.upper()}|{opts['num_beams']}" for t in texts]
+    df = spark.createDataFrame([("ab",), (None,), ("",)], "t string")
+    got = [r.s for r in df.select(inference.summarize(F.col("t"), factory, {"num_beams": 2}).alias("s")).collect()]
+    assert got == ["AB|2", "|2", "|2"]
