@@ -28,16 +28,29 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def raw_tokens(text) -> Column:
-    """Lower-cased runs of [a-z0-9]; a null text gives no tokens."""
-    parts = F.split(F.lower(F.coalesce(_col(text), F.lit(""))), "[^a-z0-9]+")
+# Token separators: by default every character outside a-z and 0-9 (so an
+# accented letter splits a word, as the common scorer does); with ``unicode``,
+# every character that is not a letter, combining mark or digit.
+ASCII_SEPARATORS = "[^a-z0-9]+"
+UNICODE_SEPARATORS = r"[^\p{L}\p{M}\p{N}]+"
+
+
+def _separators(unicode: bool) -> str:
+    return UNICODE_SEPARATORS if unicode else ASCII_SEPARATORS
+
+
+def raw_tokens(text, unicode: bool = False) -> Column:
+    """Lower-cased runs of [a-z0-9] (or of Unicode letters, marks and digits);
+    a null text gives no tokens."""
+    parts = F.split(F.lower(F.coalesce(_col(text), F.lit(""))), _separators(unicode))
     return F.filter(parts, lambda t: t != "")
 
 
-def raw_sentences(text) -> Column:
+def raw_sentences(text, unicode: bool = False) -> Column:
     """Non-empty lines of the text, each tokenized on its own."""
     lines = F.filter(F.split(F.coalesce(_col(text), F.lit("")), "\n"), lambda s: s != "")
-    return F.transform(lines, lambda s: F.filter(F.split(F.lower(s), "[^a-z0-9]+"), lambda t: t != ""))
+    sep = _separators(unicode)
+    return F.transform(lines, lambda s: F.filter(F.split(F.lower(s), sep), lambda t: t != ""))
 
 
 def _stem_list(tokens):

@@ -43,14 +43,15 @@ def generation_length(outputs: DataFrame, pad_id: int = PAD_ID) -> DataFrame:
     return outputs.groupBy("model_id").agg(F.round(F.avg(n), 4).alias("gen_len"))
 
 
-def tokenized(texts: DataFrame) -> DataFrame:
-    """Scoring tokens (stemmed) and sentences of prediction and reference."""
+def tokenized(texts: DataFrame, unicode: bool = False) -> DataFrame:
+    """Scoring tokens (stemmed) and sentences of prediction and reference;
+    ``unicode`` keeps accented words whole instead of splitting them."""
     return texts.select(
         *KEYS,
-        rouge.stem_tokens(rouge.raw_tokens("prediction")).alias("p_tok"),
-        rouge.stem_tokens(rouge.raw_tokens("reference")).alias("r_tok"),
-        rouge.stem_sentences(rouge.raw_sentences("prediction")).alias("p_sent"),
-        rouge.stem_sentences(rouge.raw_sentences("reference")).alias("r_sent"))
+        rouge.stem_tokens(rouge.raw_tokens("prediction", unicode)).alias("p_tok"),
+        rouge.stem_tokens(rouge.raw_tokens("reference", unicode)).alias("r_tok"),
+        rouge.stem_sentences(rouge.raw_sentences("prediction", unicode)).alias("p_sent"),
+        rouge.stem_sentences(rouge.raw_sentences("reference", unicode)).alias("r_sent"))
 
 
 def _overlaps() -> Column:
@@ -100,16 +101,16 @@ def score_rows(tokens: DataFrame, lsum: bool = True) -> DataFrame:
     return ov.select(*KEYS, *_rouge_n_cols(F.col("_ov")), _rouge_l_col(F.col("_ov")), *extra)
 
 
-def pair_scores(outputs: DataFrame, vocab: DataFrame) -> DataFrame:
+def pair_scores(outputs: DataFrame, vocab: DataFrame, unicode: bool = False) -> DataFrame:
     """All four per-pair F1 scores of every model output: decoding, tokenizing
     and scoring stay within each input partition."""
-    return score_rows(tokenized(decode_outputs(outputs, vocab)))
+    return score_rows(tokenized(decode_outputs(outputs, vocab), unicode))
 
 
-def evaluation_report(outputs: DataFrame, vocab: DataFrame) -> DataFrame:
+def evaluation_report(outputs: DataFrame, vocab: DataFrame, unicode: bool = False) -> DataFrame:
     """Per checkpoint: 100 x mean per-pair F1 of each ROUGE score and the mean
     generation length, rounded to 4 places."""
-    scores = pair_scores(outputs, vocab)
+    scores = pair_scores(outputs, vocab, unicode)
     means = scores.groupBy("model_id").agg(
         *[F.round(100 * F.avg(m), 4).alias(m) for m in ("rouge1", "rouge2", "rougeL", "rougeLsum")])
     return means.join(generation_length(outputs), "model_id")

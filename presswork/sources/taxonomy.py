@@ -30,7 +30,11 @@ def taxonomy_ranks(body: DataFrame) -> DataFrame:
     row with null sub_category and sub_rank. Everything is computed inside the
     document's row, so building the table needs no shuffle.
     """
-    cats = body.select(F.posexplode(F.json_object_keys("body")).alias("cat_rank", "category"), "body")
+    keys = F.json_object_keys("body")
+    # A body that is not a JSON object (unreadable, an array, null) fails the job
+    # instead of silently ranking every category as unknown; ``{}`` is fine.
+    checked = F.when(keys.isNull(), F.raise_error(F.lit("taxonomy body is not a JSON object"))).otherwise(keys)
+    cats = body.select(F.posexplode(checked).alias("cat_rank", "category"), "body")
     lists = F.from_json("body", "map<string,array<string>>")
     with_list = cats.select("category", "cat_rank", lists[F.col("category")].alias("subs"))
     names = F.array_distinct("subs")

@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-from presswork.functions import text, urls
+from presswork.functions import rouge, text, urls
 from presswork.functions.html import article_fields, page_links
 from presswork.operators import attempts, corpus, dedup, frontier, ranks, scoring, split
 from presswork.sources import jsonl, sinks
@@ -227,3 +227,31 @@ def test_json_arrays_are_valid_documents(spark, tmp_dir):
     docs = [json.loads(open(f, encoding="utf-8").read()) for f in files]
     assert [len(d) for d in sorted(docs, key=lambda d: d[0]["ingest_seq"])] == [3, 3, 1]
     assert [o["ingest_seq"] for d in sorted(docs, key=lambda d: d[0]["ingest_seq"]) for o in d] == list(range(1, 8))
+
+
+@pytest.mark.parametrize("body", ['{"a": ["x"', "[1, 2]", None])
+def test_unreadable_taxonomy_fails(spark, body):
+    df = spark.createDataFrame([(body,)], "body string")
+    with pytest.raises(Exception, match="not a JSON object"):
+        taxonomy_ranks(df).collect()
+
+
+def test_empty_taxonomy_ranks_nothing(spark):
+    assert tax(spark, {}).count() == 0
+    arts = spark.createDataFrame([art(2, url="x-5.html"), art(1, url="x-9.html")], ART)
+    out = corpus.curate(arts, tax(spark, {})).orderBy("position").collect()
+    assert [(r.cat_rank, r.url_id) for r in out] == [(999, 5), (999, 9)]
+
+
+def test_unicode_tokens_keep_accented_words_whole(spark):
+    # Made-up Vietnamese text, with one word in decomposed (NFD) form.
+    import unicodedata
+    text = "Việt Nam " + unicodedata.normalize("NFD", "đẹp") + " 2024"
+    df = spark.createDataFrame([(text,)], "t string")
+    plain, uni = df.select(rouge.raw_tokens("t"), rouge.raw_tokens("t", unicode=True)).first()
+    assert plain == ["vi", "t", "nam", "e", "p", "2024"]
+    assert uni == ["việt", "nam", unicodedata.normalize("NFD", "đẹp"), "2024"]
+    texts = spark.createDataFrame([("m", 1, "Việt Nam", "việt nam")],
+                                  "model_id string, pair_id bigint, prediction string, reference string")
+    row = scoring.rouge_n(scoring.tokenized(texts, unicode=True)).first()
+    assert (row.rouge1, row.rouge2) == (1.0, 1.0)
