@@ -79,3 +79,28 @@ def test_flagship_plan_stays_in_the_jvm_and_never_windows_all_rows(spark, sf01):
     for node in _nodes(plan):
         if node.nodeName() == "Window" and node.partitionSpec().isEmpty():
             assert not _reaches_rows(node.child()), "unpartitioned window over article rows"
+
+
+def _brute_force_split(df, key="pair_id", seed=42):
+    rows = df.select(key, F.xxhash64(F.lit(seed), F.col(key)).alias("h")).toPandas()
+    n_val = -(-len(rows) // 10)
+    first = rows.sort_values(["h", key]).head(n_val)[key]
+    return {k: ("validation" if k in set(first) else "train") for k in rows[key]}
+
+
+def test_split_matches_ranking_every_hash(spark, sf01):
+    from presswork.operators import split
+    pairs = spark.read.parquet(os.path.join(sf01, "summary_pairs.parquet"))
+    got = {r.pair_id: r.split for r in split.train_validation_split(pairs).select("pair_id", "split").collect()}
+    assert got == _brute_force_split(pairs)
+
+
+@pytest.mark.parametrize("n", [0, 1, 9, 10, 11, 257])
+def test_split_sizes_on_small_tables(spark, n):
+    from presswork.operators import split
+    # Made-up pairs; texts are irrelevant to membership, some are null.
+    rows = [(i * 7919, None if i % 5 == 0 else f"a{i}", "s") for i in range(n)]
+    df = spark.createDataFrame(rows, "pair_id bigint, article string, summary string")
+    got = {r.pair_id: r.split for r in split.train_validation_split(df, bucket_bits=4).collect()}
+    assert got == _brute_force_split(df)
+    assert sum(v == "validation" for v in got.values()) == -(-n // 10)
