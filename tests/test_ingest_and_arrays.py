@@ -155,3 +155,24 @@ def test_ingest_run_on_whole_tables_matches_pandas(spark, sf01):
     new, _ = ingest.ingest(t["url_queue"], t["news_articles"], t["page_fetches"])
     got = [(r.ingest_seq, r.entry_id, r.url, r.words) for r in new.orderBy("ingest_seq").collect()]
     assert got == want and len(want) > 0
+
+
+def test_ingest_run_writes_store_and_drained_queue(spark, sf01, tmp_dir):
+    import glob
+
+    from presswork.plans import frontier as frontier_jobs
+
+    pure = frontier_jobs.ingest_articles(spark, sf01)
+    written = frontier_jobs.ingest_articles(spark, sf01, tmp_dir)
+    key = ["ingest_seq", "entry_id", "url", "words"]
+    assert sorted(tuple(r) for r in written.select(*key).collect()) == sorted(
+        tuple(r) for r in pure.select(*key).collect())
+    store = sinks.read_jsonl_store(spark, f"{tmp_dir}/articles", frontier_jobs.NEW_ARTICLE_SCHEMA)
+    assert [r.ingest_seq for r in store.orderBy(sinks.ORDER_COL).collect()] == sorted(
+        r.ingest_seq for r in pure.collect())
+    snaps = glob.glob(f"{tmp_dir}/queue/snapshot-*")
+    assert len(snaps) == 1
+    queue = spark.read.parquet(os.path.join(sf01, "url_queue.parquet"))
+    left = spark.read.parquet(snaps[0])
+    stored = {(r.category, r.url) for r in pure.collect()}
+    assert left.count() == sum(1 for r in queue.collect() if (r.category, r.url) not in stored)
