@@ -70,3 +70,23 @@ def number_rows(
     return (joined
             .withColumn(name, (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("bigint"))
             .drop("_part", "_row", "_first", "_offset"))
+
+
+# Positions below this are picked with a top-k (each task keeps index + 1
+# rows); beyond it the rows are numbered globally.
+MAX_TOP_K = 100_000
+
+
+def row_at(df: DataFrame, order_by: Sequence[str | Column], index: int, max_top: int = MAX_TOP_K) -> DataFrame:
+    """The row at 0-based ``index`` in ``order_by`` order (a total order), or no
+    row when there are not that many. Small positions take the ``index + 1``
+    first rows with a top-k (no shuffle of the input; the window then runs over
+    those bounded rows only); larger ones use ``number_rows``."""
+    if index < 0:
+        return df.limit(0)
+    if index < max_top:
+        top = df.orderBy(*order_by).limit(index + 1)
+        w = Window.orderBy(*order_by)
+        return top.withColumn("_n", F.row_number().over(w)).where(F.col("_n") == index + 1).drop("_n")
+    numbered = number_rows(df, order_by, name="_n")
+    return numbered.where(F.col("_n") == index + 1).drop("_n")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from presswork.functions.tokens import tokenize_pairs, vocab_tokenizer_factory
 from presswork.operators import split
-from presswork.operators.ordering import number_rows
+from presswork.operators.ordering import row_at as row_at_position
 from presswork.session import Tables, new_work_dir, ship_package
 from presswork.sources import jsonl
 
@@ -75,8 +75,7 @@ def split_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def row_at(spark: SparkSession, tables_dir: str, index: int = CHECK_ROW) -> DataFrame:
     """The usable training pair at a 0-based position of the raw file."""
     usable = jsonl.usable_pairs(_pair_lines(spark, tables_dir)).select("line_id", "article", "summary")
-    numbered = number_rows(usable, ["line_id"], name="_n")
-    return numbered.where(F.col("_n") == index + 1).drop("_n")
+    return row_at_position(usable, ["line_id"], index)
 
 
 def training_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -104,3 +104,13 @@ def test_split_sizes_on_small_tables(spark, n):
     got = {r.pair_id: r.split for r in split.train_validation_split(df, bucket_bits=4).collect()}
     assert got == _brute_force_split(df)
     assert sum(v == "validation" for v in got.values()) == -(-n // 10)
+
+
+@pytest.mark.parametrize("index", [0, 3, 7, 8, 20])
+def test_row_at_top_k_and_numbered_paths_agree(spark, index):
+    from presswork.operators.ordering import row_at
+    # Made-up rows in scrambled order.
+    df = spark.createDataFrame([(i * 37 % 8, f"r{i}") for i in range(8)], "k bigint, v string").repartition(3)
+    want = sorted(r.k for r in df.collect())[index:index + 1]
+    assert [r.k for r in row_at(df, ["k"], index).collect()] == want
+    assert [r.k for r in row_at(df, ["k"], index, max_top=0).collect()] == want
