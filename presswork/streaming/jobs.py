@@ -4,7 +4,9 @@ Each job reads its source with ``readStream`` and processes micro-batches in
 ``foreachBatch``; results go to exactly-once batch folders (see ``batches``),
 so a restart from the checkpoint replays at most the last batch and that
 replay changes nothing. State lives in the output tables themselves rather
-than in a state store, so it never expires and never has to fit one task.
+than in a state store, so it never expires and never has to fit one task. A
+batch looks its keys up in that state by scanning it against the batch's
+broadcast keys, so the stored state is read but never shuffled.
 """
 
 from __future__ import annotations
@@ -14,6 +16,7 @@ from pyspark.sql import functions as F
 
 from presswork.operators import attempts, frontier
 from presswork.operators.dedup import drop_blank_urls, first_per_key
+from presswork.session import broadcast_bounded
 from presswork.streaming import batches
 
 ARTICLE_SCHEMA = ("ingest_seq bigint, category string, sub_category string, url string, title string, "
@@ -22,6 +25,22 @@ ATTEMPT_SCHEMA = ("attempt_id bigint, category string, sub_category string, kind
                   "attempted_at timestamp_ntz, ok boolean, error string")
 STATUS_SCHEMA = "category string, sub_category string, attempts bigint, abandoned_at bigint, kept bigint"
 FOUND_SCHEMA = "category string, url string, sub string, fetch_id bigint"
+# Keys of one micro-batch broadcast to the scan of the stored state; beyond
+# this many the join is left to a shuffle.
+MAX_BATCH_KEYS = 200_000
+
+
+def _batch_keys(rows: DataFrame) -> DataFrame:
+    """Distinct (category, url) of a micro-batch, broadcast when their count is
+    within ``MAX_BATCH_KEYS``."""
+    return broadcast_bounded(rows.select("category", "url").distinct(), MAX_BATCH_KEYS)
+
+
+def _stored_keys(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """The (category, url) pairs of ``stored`` that also occur in the batch
+    ``rows``: the store is scanned against the batch's broadcast keys instead
+    of being shuffled, and the result is at most the batch's size."""
+    return stored.join(_batch_keys(rows), ["category", "url"], "left_semi").distinct()
 
 
 def _source(spark: SparkSession, source_dir: str, files_per_batch: int):
@@ -39,10 +58,11 @@ def incremental_ingest(spark: SparkSession, source_dir: str, store: str, checkpo
     def ingest(batch: DataFrame, batch_id: int) -> None:
         if batches.is_published(spark, store, batch_id):
             return
-        firsts = first_per_key(drop_blank_urls(batch.select(*[c.split(" ")[0] for c in ARTICLE_SCHEMA.split(", ")])),
-                               ["category", "url"], ["ingest_seq"])
+        cols = [c.split(" ")[0] for c in ARTICLE_SCHEMA.split(", ")]
+        firsts = first_per_key(drop_blank_urls(batch.select(*cols)), ["category", "url"], ["ingest_seq"])
         stored = batches.read_batches(spark, store, ARTICLE_SCHEMA, before=batch_id).select("category", "url")
-        batches.publish(firsts.join(stored, ["category", "url"], "left_anti"), store, batch_id)
+        batches.publish(firsts.join(_stored_keys(stored, firsts), ["category", "url"], "left_anti"),
+                        store, batch_id)
 
     batches.run_available(lambda: _source(spark, source_dir, files_per_batch).writeStream.foreachBatch(ingest),
                           checkpoint)
@@ -64,7 +84,7 @@ def section_abandonment(spark: SparkSession, source_dir: str, out: str, checkpoi
             return
         batches.publish(batch.select(*cols), log_store, batch_id)
         logged = batches.read_batches(spark, log_store, ATTEMPT_SCHEMA).where(F.col("batch") <= batch_id)
-        touched = batch.select("category", "sub_category").distinct()
+        touched = broadcast_bounded(batch.select("category", "sub_category").distinct(), MAX_BATCH_KEYS)
         fresh = attempts.section_status(logged.join(touched, ["category", "sub_category"], "left_semi"), k)
         previous = _latest_status(spark, status_store, before=batch_id)
         kept = previous.join(touched, ["category", "sub_category"], "left_anti")
@@ -99,7 +119,8 @@ def frontier_discovery(spark: SparkSession, source_dir: str, out: str, checkpoin
         earliest = first_per_key(found.select("category", "url", "sub", "fetch_id"),
                                  ["category", "url"], ["fetch_id"])
         fresh = earliest.join(known, ["category", "url"], "left_anti")
-        seen = (batches.read_batches(spark, out, FOUND_SCHEMA, before=batch_id)
+        found_before = batches.read_batches(spark, out, FOUND_SCHEMA, before=batch_id)
+        seen = (found_before.join(_batch_keys(fresh), ["category", "url"], "left_semi")
                 .groupBy("category", "url").agg(F.min("fetch_id").alias("_seen")))
         better = (fresh.join(seen, ["category", "url"], "left")
                   .where(F.col("_seen").isNull() | (F.col("fetch_id") < F.col("_seen"))).drop("_seen"))
