@@ -137,10 +137,10 @@ def ingest_articles(spark: SparkSession, tables_dir: str, out_dir: str | None =
     after the store's maximum. Returns the new articles.
 
     With ``out_dir``, the new articles are appended to the JSON-lines article
-    store ``{out_dir}/articles``; the queue without the URLs stored in this run
-    (failed, rejected and over-quota URLs stay queued) is written as a Parquet
-    snapshot under ``{out_dir}/queue``, and the articles are read back from the
-    store, so the pages are parsed once.
+    store ``{out_dir}/articles``; the queue without every URL now stored in its
+    category (failed, rejected and over-quota URLs stay queued) is written as a
+    Parquet snapshot under ``{out_dir}/queue``; and the articles are read back
+    from the store, so the pages are parsed once.
     """
     ship_package(spark)
     t = Tables(spark, tables_dir)
@@ -150,8 +150,9 @@ def ingest_articles(spark: SparkSession, tables_dir: str, out_dir: str | None =
     out = out_dir.rstrip("/")
     batch = sinks.append_jsonl(new, f"{out}/articles", ["ingest_seq"])
     written = spark.read.schema(NEW_ARTICLE_SCHEMA).json(batch)
-    stored = written.select("category", "url")
-    t.url_queue.join(stored.distinct(), ["category", "url"], "left_anti").write.parquet(
+    stored = (t.news_articles.select("category", "url").unionByName(written.select("category", "url"))
+              .where(F.col("url").isNotNull()).distinct())
+    frontier.drain_frontier(t.url_queue, stored).write.parquet(
         f"{out}/queue/{batch.rsplit('/', 1)[-1].replace('batch-', 'snapshot-')}")
     return written
 

@@ -173,6 +173,8 @@ def test_ingest_run_writes_store_and_drained_queue(spark, sf01, tmp_dir):
     snaps = glob.glob(f"{tmp_dir}/queue/snapshot-*")
     assert len(snaps) == 1
     queue = spark.read.parquet(os.path.join(sf01, "url_queue.parquet"))
-    left = spark.read.parquet(snaps[0])
-    stored = {(r.category, r.url) for r in pure.collect()}
-    assert left.count() == sum(1 for r in queue.collect() if (r.category, r.url) not in stored)
+    before = spark.read.parquet(os.path.join(sf01, "news_articles.parquet"))
+    stored = {(r.category, r.url) for r in pure.collect()} | {(r.category, r.url) for r in before.collect()}
+    # Rows without a URL are never drained.
+    want = sorted(r.entry_id for r in queue.collect() if r.url is None or (r.category, r.url) not in stored)
+    assert sorted(r.entry_id for r in spark.read.parquet(snaps[0]).collect()) == want
