@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from presswork.session import broadcast_summary, checkpoint_dir
 
 # Offsets rows are (partition, group) pairs: at most partitions + groups - 1.
-MAX_BROADCAST_OFFSETS = 500_000
+MAX_BROADCAST_OFFSETS = 200_000
+
 
 def number_rows(
     df: DataFrame,
@@ -53,20 +54,17 @@ def number_rows(
         *groups, "_first",
         F.coalesce(F.sum("_n").over(w.rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"))
-    if not within:
-        # One row per partition: the size bound is the partition count.
-        offsets = F.broadcast(offsets)
-    else:
+    if within:
         # Materialized once (it is tiny), then broadcast behind a row-count
         # check, so the rows keep their range partitioning and order; beyond the
         # bound the planner's shuffle join is used.
         offsets = broadcast_summary(offsets, MAX_BROADCAST_OFFSETS)
-    if within:
         o = offsets.select(*[F.col(c).alias(f"_o_{c}") for c in groups], "_first", "_offset")
         cond = [tagged[c].eqNullSafe(o[f"_o_{c}"]) for c in groups]
         joined = tagged.join(o, cond, "left").drop(*[f"_o_{c}" for c in groups])
     else:
-        joined = tagged.join(offsets, groups, "inner")
+        # One row per partition: the size bound is the partition count.
+        joined = tagged.join(F.broadcast(offsets), groups, "inner")
     return (joined
             .withColumn(name, (F.col("_offset") + F.col("_row") - F.col("_first") + 1).cast("bigint"))
             .drop("_part", "_row", "_first", "_offset"))
