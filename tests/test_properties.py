@@ -114,3 +114,31 @@ def test_row_at_top_k_and_numbered_paths_agree(spark, index):
     want = sorted(r.k for r in df.collect())[index:index + 1]
     assert [r.k for r in row_at(df, ["k"], index).collect()] == want
     assert [r.k for r in row_at(df, ["k"], index, max_top=0).collect()] == want
+
+
+def _plan_text(df) -> str:
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_per_section_joins_never_shuffle_the_rows(spark, sf01):
+    from presswork.operators import attempts, frontier
+    log = spark.read.parquet(os.path.join(sf01, "attempt_log.parquet"))
+    queue = spark.read.parquet(os.path.join(sf01, "url_queue.parquet"))
+    for df in (attempts.failure_cutoff(log), attempts.section_status(log), frontier.sort_frontier(queue)):
+        plan = _plan_text(df)
+        assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan, plan
+
+
+def test_pair_scores_need_no_exchange(spark, sf01):
+    o = spark.read.parquet(os.path.join(sf01, "model_outputs.parquet"))
+    v = spark.read.parquet(os.path.join(sf01, "token_vocab.parquet"))
+    plan = _plan_text(scoring.pair_scores(o, v))
+    assert "Exchange" not in plan, plan
+
+
+def test_stream_state_lookup_scans_the_store_against_broadcast_batch_keys(spark, sf01):
+    from presswork.streaming import jobs
+    store = spark.read.parquet(os.path.join(sf01, "news_articles.parquet")).select("category", "url")
+    batch = store.limit(50)
+    plan = _plan_text(jobs._stored_keys(store, batch))
+    assert "BroadcastHashJoin" in plan and "LeftSemi" in plan and "SortMergeJoin" not in plan, plan
