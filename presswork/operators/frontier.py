@@ -138,18 +138,21 @@ def queue_problems(queue: DataFrame, sections: DataFrame) -> DataFrame:
     (same exact (category, url) at a smaller entry_id)."""
     listed = broadcast_bounded(sections.select(F.col("category").alias("_c"), F.col("sub_category").alias("_s"),
                                                F.lit(True).alias("_listed")).distinct(), MAX_BROADCAST_SECTIONS)
-    firsts = (queue.where(F.col("url").isNotNull()).groupBy("category", "url")
-              .agg(F.min("entry_id").alias("_first")))
+    # The first entry of each (category, url), trimmed map-side, is joined back
+    # on the unique entry_id, so a URL queued very many times never lands in
+    # one task.
+    firsts = (first_per_key(queue.where(F.col("url").isNotNull()), ["category", "url"], ["entry_id"])
+              .select("entry_id", F.lit(True).alias("_first")))
     flagged = (queue
                .join(listed, (F.col("category") == F.col("_c")) & (F.col("sub") == F.col("_s")), "left")
-               .join(firsts, ["category", "url"], "left"))
+               .join(firsts, "entry_id", "left"))
     url = F.col("url")
     problem = (F.when(url.isNull(), "null_url")
                .when(url == "", "empty_url")
                .when(url.rlike(r"(?U)^\s+$"), "blank_url")
                .when(url.rlike(r"(?U)^\s|\s$"), "padded_url")
                .when(F.col("_listed").isNull(), "unknown_section")
-               .when(F.col("entry_id") > F.col("_first"), "repeat"))
+               .when(F.col("_first").isNull(), "repeat"))
     return (flagged.select("entry_id", "category", "url", problem.alias("problem"))
             .where(F.col("problem").isNotNull()))
 
