@@ -142,3 +142,25 @@ def test_stream_state_lookup_scans_the_store_against_broadcast_batch_keys(spark,
     batch = store.limit(50)
     plan = _plan_text(jobs._stored_keys(store, batch))
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan and "SortMergeJoin" not in plan, plan
+
+
+def test_prepared_training_set_round_trips(spark, sf01, tmp_dir):
+    import json
+
+    from presswork.plans import training
+    lines = spark.read.parquet(os.path.join(sf01, "pair_lines.parquet")).toPandas()
+    usable = set()
+    for r in lines.itertuples():
+        try:
+            obj = json.loads(r.line)
+        except ValueError:
+            continue
+        if isinstance(obj, dict) and obj.get("article") is not None and obj.get("summary") is not None:
+            usable.add(r.line_id)
+    training.prepare_training_set(spark, sf01, tmp_dir)
+    written = spark.read.parquet(f"{tmp_dir}/pairs").toPandas()
+    assert set(written.pair_id) == usable and len(written) == len(usable)
+    assert (written.split == "validation").sum() == -(-len(usable) // 10)
+    assert all(1 <= len(x) <= 1024 and x[-1] == 2 for x in written.input_ids)
+    assert all(1 <= len(x) <= 256 and x[-1] == 2 for x in written.labels)
+    assert all(list(m) == [1] * len(x) for m, x in zip(written.attention_mask, written.input_ids))
