@@ -4,8 +4,6 @@ All rows are made up for the tests."""
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 from presswork.streaming import batches, jobs
 
 ART = ("ingest_seq bigint, category string, sub_category string, url string, title string, "
