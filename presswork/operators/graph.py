@@ -16,6 +16,10 @@ from pyspark.sql import functions as F
 
 from presswork.functions import html
 from presswork.operators.frontier import latest_fetch_per_url, page_links
+from presswork.session import broadcast_bounded
+
+# A BFS level up to this many pages is broadcast to the scan of the edges.
+MAX_BROADCAST_FRONTIER = 200_000
 
 
 def link_edges(pages: DataFrame) -> DataFrame:
@@ -40,7 +44,9 @@ def crawl_depth(fetches: DataFrame, max_rounds: int = 1000) -> DataFrame:
     levels = [frontier]
     for depth in range(1, max_rounds + 1):
         reached = reduce(DataFrame.unionByName, [lv.select("url") for lv in levels])
-        step = (frontier.join(edges, frontier["url"] == edges["src"])
+        # A bounded level is broadcast, so the edges are scanned, not shuffled.
+        side = broadcast_bounded(frontier, MAX_BROADCAST_FRONTIER)
+        step = (side.join(edges, F.col("url") == F.col("src"))
                 .select(F.col("dst").alias("url")).distinct()
                 .join(reached, "url", "left_anti")
                 .select("url", F.lit(depth).alias("depth"))
