@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswork.operators.ordering import number_rows
+from presswork.session import broadcast_summary
 
 ORDER_COL = "_order"
 MAX_ROWS_PER_ARRAY = 10_000
@@ -110,8 +111,9 @@ def write_json_arrays(df: DataFrame, out: str, order_by: list[str],
         numbered = number_rows(df, order_by, within=within, name="_pos")
         fields = [c for c in df.columns if c not in within]
     if within:
-        # One row per group; joined back by the planner's choice of strategy.
-        totals = numbered.groupBy(*within).agg(F.max("_pos").alias("_total"))
+        # One row per group, broadcast behind a row-count check, so the rows are
+        # never shuffled by group (one group may hold most of them).
+        totals = broadcast_summary(numbered.groupBy(*within).agg(F.max("_pos").alias("_total")))
         numbered = numbered.join(totals, within)
         n_shards = totals.agg(F.sum(F.ceil(F.col("_total") / max_rows))).first()[0] or 1
     else:
