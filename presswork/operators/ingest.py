@@ -67,16 +67,17 @@ def accepted_articles(attempts: DataFrame, quota: int = RUN_QUOTA) -> DataFrame:
 
 
 def ingest(queue: DataFrame, articles: DataFrame, fetches: DataFrame,
-           quota: int = RUN_QUOTA) -> tuple[DataFrame, DataFrame]:
+           quota: int = RUN_QUOTA, after_seq: int | None = None) -> tuple[DataFrame, DataFrame]:
     """One run over the whole queue: (new articles, remaining queue).
 
-    New articles carry ``ingest_seq`` values after the store's maximum, in
-    queue order. The remaining queue keeps, in order, every row whose URL is
-    still not stored in its category: failed, rejected and over-quota URLs and
-    rows without a URL.
+    New articles carry ``ingest_seq`` values after ``after_seq`` (default: the
+    maximum of ``articles``; pass the whole store's maximum when ``articles``
+    is a subset), in queue order. The remaining queue keeps, in order, every
+    row whose URL is still not stored in its category: failed, rejected and
+    over-quota URLs and rows without a URL.
     """
     kept = accepted_articles(crawl_attempts(queue, articles, fetches), quota)
-    top = articles.agg(F.max("ingest_seq")).first()[0] or 0
+    top = after_seq if after_seq is not None else (articles.agg(F.max("ingest_seq")).first()[0] or 0)
     numbered = number_rows(kept, ["entry_id"], name="_n")
     new = (numbered.withColumn("ingest_seq", (F.lit(top) + F.col("_n")).cast("bigint"))
            .select(*NEW_ARTICLE_COLUMNS))

@@ -88,19 +88,25 @@ def finalize_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return final
 
 
-def compact_categories(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def compact_categories(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                       categories: list[str] | None = None) -> DataFrame:
     """Per category: deduplicated, ordered article shard and the queue sorted
-    by article id, both written as new snapshots partitioned by category."""
+    by article id, both written as new snapshots partitioned by category.
+    ``categories`` restricts the run to those categories."""
     out = out_dir or new_work_dir(spark, "compact")
     t = Tables(spark, tables_dir)
-    compacted = corpus.compact(_articles(spark, tables_dir), scan_taxonomy(t.section_tree)).select(*CURATED_COLUMNS)
+    articles, queue_rows = _articles(spark, tables_dir), t.url_queue
+    if categories is not None:
+        articles = corpus.select_categories(articles, categories)
+        queue_rows = corpus.select_categories(queue_rows, categories)
+    compacted = corpus.compact(articles, scan_taxonomy(t.section_tree)).select(*CURATED_COLUMNS)
     # The numbering range-partitions on (category, order): each task writes a
     # consecutive run of one or more categories, so no category lands whole in
     # one task, and part-file names follow the order.
     (compacted.select(*ARTICLE_COLUMNS, "position")
      .sortWithinPartitions("category", "position")
      .write.partitionBy("category").json(f"{out}/articles", ignoreNullFields=False))
-    queue = frontier.sort_frontier(t.url_queue)
+    queue = frontier.sort_frontier(queue_rows)
     (queue.sortWithinPartitions("category", "position")
      .write.partitionBy("category").json(f"{out}/queue", ignoreNullFields=False))
     return compacted

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from presswork.functions import html, text
 from presswork.functions.urls import url_id as url_id_expr
 from presswork.operators import frontier, ingest
+from presswork.operators.corpus import select_categories
 from presswork.operators.ordering import number_rows
 from presswork.session import Tables, ship_package
 from presswork.sources import sinks
@@ -130,7 +131,8 @@ NEW_ARTICLE_SCHEMA = ("ingest_seq bigint, entry_id bigint, fetch_id bigint, cate
                       "date string, words int")
 
 
-def ingest_articles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def ingest_articles(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+                    categories: list[str] | None = None) -> DataFrame:
     """One ingest run over the whole queue: pending URLs are matched to their
     latest fetched article page, parsed, checked for recency and length, and at
     most five per section are stored, in queue order, with ingest_seq values
@@ -140,30 +142,41 @@ def ingest_articles(spark: SparkSession, tables_dir: str, out_dir: str | None =
     store ``{out_dir}/articles``; the queue without every URL now stored in its
     category (failed, rejected and over-quota URLs stay queued) is written as a
     Parquet snapshot under ``{out_dir}/queue``; and the articles are read back
-    from the store, so the pages are parsed once.
+    from the store, so the pages are parsed once. ``categories`` restricts the
+    run, and the queue it rewrites, to those categories.
     """
     ship_package(spark)
     t = Tables(spark, tables_dir)
-    new, _ = ingest.ingest(t.url_queue, t.news_articles, t.page_fetches)
+    queue, articles = t.url_queue, t.news_articles
+    if categories is not None:
+        queue, articles = select_categories(queue, categories), select_categories(articles, categories)
+    top = t.news_articles.agg(F.max("ingest_seq")).first()[0] or 0
+    new, _ = ingest.ingest(queue, articles, t.page_fetches, after_seq=top)
     if out_dir is None:
         return new
     out = out_dir.rstrip("/")
     batch = sinks.append_jsonl(new, f"{out}/articles", ["ingest_seq"])
     written = spark.read.schema(NEW_ARTICLE_SCHEMA).json(batch)
-    stored = (t.news_articles.select("category", "url").unionByName(written.select("category", "url"))
+    stored = (articles.select("category", "url").unionByName(written.select("category", "url"))
               .where(F.col("url").isNotNull()).distinct())
-    frontier.drain_frontier(t.url_queue, stored).write.parquet(
+    frontier.drain_frontier(queue, stored).write.parquet(
         f"{out}/queue/{batch.rsplit('/', 1)[-1].replace('batch-', 'snapshot-')}")
     return written
 
 
-def refresh_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
+def refresh_frontier(spark: SparkSession, tables_dir: str, categories: list[str] | None = None) -> DataFrame:
     """Links found on validated listing pages that their category has neither
-    queued nor stored, numbered with entry ids after the queue's maximum."""
+    queued nor stored, numbered with entry ids after the queue's maximum.
+    ``categories`` restricts the run to those categories' sections."""
     ship_package(spark)
     t = Tables(spark, tables_dir)
-    found = frontier.collect_urls(t.page_fetches, scan_valid_sections_table(t.section_checks))
-    fresh = frontier.new_urls(found, t.url_queue, t.news_articles)
+    sections = scan_valid_sections_table(t.section_checks)
+    queue, articles = t.url_queue, t.news_articles
+    if categories is not None:
+        sections = select_categories(sections, categories)
+        queue, articles = select_categories(queue, categories), select_categories(articles, categories)
+    found = frontier.collect_urls(t.page_fetches, sections)
+    fresh = frontier.new_urls(found, queue, articles)
     top = t.url_queue.agg(F.max("entry_id")).first()[0] or 0
     numbered = number_rows(fresh, ["fetch_id", "pos"], name="_n")
     return numbered.select("category", "sub", "url", (F.col("_n") + F.lit(top)).alias("entry_id"))

@@ -8,6 +8,7 @@ import os
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from presswork.operators import ingest
 from presswork.sources import sinks
@@ -178,3 +179,28 @@ def test_ingest_run_writes_store_and_drained_queue(spark, sf01, tmp_dir):
     # Rows without a URL are never drained.
     want = sorted(r.entry_id for r in queue.collect() if r.url is None or (r.category, r.url) not in stored)
     assert sorted(r.entry_id for r in spark.read.parquet(snaps[0]).collect()) == want
+
+
+def test_runs_restricted_to_categories_match_the_full_runs(spark, sf01, tmp_dir):
+    from presswork.plans import exports
+    from presswork.plans import frontier as frontier_jobs
+
+    cats = sorted(r.category for r in spark.read.parquet(os.path.join(sf01, "url_queue.parquet"))
+                  .select("category").distinct().collect())[:2]
+    full = frontier_jobs.ingest_articles(spark, sf01).where(F.col("category").isin(cats))
+    part = frontier_jobs.ingest_articles(spark, sf01, categories=cats)
+    key = ["entry_id", "category", "url", "words"]
+    assert sorted(tuple(r) for r in part.select(*key).collect()) == sorted(
+        tuple(r) for r in full.select(*key).collect())
+    top = spark.read.parquet(os.path.join(sf01, "news_articles.parquet")).agg(F.max("ingest_seq")).first()[0]
+    assert all(r.ingest_seq > top for r in part.collect())
+    ref_full = frontier_jobs.refresh_frontier(spark, sf01).where(F.col("category").isin(cats))
+    ref_part = frontier_jobs.refresh_frontier(spark, sf01, categories=cats)
+    cols = ["category", "sub", "url"]
+    assert ([tuple(r) for r in ref_part.orderBy("entry_id").select(*cols).collect()]
+            == [tuple(r) for r in ref_full.orderBy("entry_id").select(*cols).collect()])
+    comp_full = exports.compact_categories(spark, sf01, f"{tmp_dir}/a").where(F.col("category").isin(cats))
+    comp_part = exports.compact_categories(spark, sf01, f"{tmp_dir}/b", categories=cats)
+    cols = ["category", "position", "ingest_seq"]
+    assert sorted(tuple(r) for r in comp_part.select(*cols).collect()) == sorted(
+        tuple(r) for r in comp_full.select(*cols).collect())
