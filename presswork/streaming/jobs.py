@@ -74,21 +74,33 @@ def section_abandonment(spark: SparkSession, source_dir: str, out: str, checkpoi
     """Stream crawl attempts (in any arrival order) and keep a per-section
     status table: attempts, the attempt_id completing ``k`` failures in a row
     (by attempt_id) and the attempts kept up to it. Each batch recomputes only
-    the sections it touched and publishes a full status version."""
+    the sections it touched whose outcome can still change (a section already
+    abandoned before all of the batch's attempts just adds them to its count)
+    and publishes a full status version."""
     log_store = f"{out.rstrip('/')}/attempts"
     status_store = f"{out.rstrip('/')}/status"
     cols = [c.split(" ")[0] for c in ATTEMPT_SCHEMA.split(", ")]
+    section = ["category", "sub_category"]
 
     def update(batch: DataFrame, batch_id: int) -> None:
         if batches.is_published(spark, status_store, batch_id):
             return
         batches.publish(batch.select(*cols), log_store, batch_id)
         logged = batches.read_batches(spark, log_store, ATTEMPT_SCHEMA).where(F.col("batch") <= batch_id)
-        touched = broadcast_bounded(batch.select("category", "sub_category").distinct(), MAX_BATCH_KEYS)
-        fresh = attempts.section_status(logged.join(touched, ["category", "sub_category"], "left_semi"), k)
         previous = _latest_status(spark, status_store, before=batch_id)
-        kept = previous.join(touched, ["category", "sub_category"], "left_anti")
-        batches.publish(kept.unionByName(fresh.select(*kept.columns)), status_store, batch_id)
+        news = batch.groupBy(*section).agg(F.count(F.lit(1)).alias("_new"), F.min("attempt_id").alias("_first"))
+        # A section abandoned before every attempt of this batch only gains
+        # attempts; the rest of the touched sections are recomputed from the log.
+        settled = (news.join(previous, section)
+                   .where(F.col("abandoned_at").isNotNull() & (F.col("_first") > F.col("abandoned_at")))
+                   .select(*section, (F.col("attempts") + F.col("_new")).alias("attempts"), "abandoned_at", "kept"))
+        redo = broadcast_bounded(news.select(*section).join(settled.select(*section), section, "left_anti"),
+                                 MAX_BATCH_KEYS)
+        fresh = attempts.section_status(logged.join(redo, section, "left_semi"), k)
+        touched = broadcast_bounded(news.select(*section), MAX_BATCH_KEYS)
+        kept = previous.join(touched, section, "left_anti")
+        status = kept.unionByName(settled.select(*kept.columns)).unionByName(fresh.select(*kept.columns))
+        batches.publish(status, status_store, batch_id)
 
     batches.run_available(lambda: _source(spark, source_dir, files_per_batch).writeStream.foreachBatch(update),
                           checkpoint)

@@ -69,3 +69,25 @@ def test_discovery_keeps_earliest_fetch_sub(spark, tmp_dir):
     got = jobs.frontier_discovery(spark, f"{tmp_dir}/src", f"{tmp_dir}/found", f"{tmp_dir}/ckpt",
                                   queue, stored, sections).collect()
     assert [(r.url, r.sub) for r in got] == [("https://news.example.org/x-1.html", "sec-a")]
+
+
+def test_abandoned_section_gains_attempts_until_a_late_row_moves_the_cut(spark, tmp_dir):
+    schema = ("attempt_id bigint, category string, sub_category string, kind string, url string, "
+              "attempted_at timestamp_ntz, ok boolean, error string")
+
+    def row(i, ok, sub="s"):
+        return (i, "c", sub, "article", "u", None, ok, None)
+    # Batch 1 abandons "s" at 12; batch 2 only adds later attempts (and a new
+    # section "t"); batch 3 brings failures from before 12 that move the cut.
+    chunks = [[row(10, False), row(11, False), row(12, False)],
+              [row(13, True), row(14, None), row(20, False, "t")],
+              [row(5, False), row(6, False), row(7, False), row(15, False, "t")]]
+    src = f"{tmp_dir}/src"
+    for chunk in chunks:
+        spark.createDataFrame(chunk, schema).coalesce(1).write.mode("append").parquet(src)
+    got = {r.sub_category: (r.attempts, r.abandoned_at, r.kept)
+           for r in jobs.section_abandonment(spark, src, f"{tmp_dir}/out", f"{tmp_dir}/ckpt").collect()}
+    assert got == {"s": (8, 7, 3), "t": (2, None, 2)}
+    status = batches.read_batches(spark, f"{tmp_dir}/out/status", jobs.STATUS_SCHEMA)
+    second = {r.sub_category: (r.attempts, r.abandoned_at, r.kept) for r in status.where("batch = 1").collect()}
+    assert second == {"s": (5, 12, 3), "t": (1, None, 1)}
