@@ -99,3 +99,26 @@ def test_pair_scores_match_plain_python(spark, sf01):
     assert got.keys() == want.keys()
     for key, scores in want.items():
         assert got[key] == pytest.approx(scores, abs=1e-9), key
+
+
+def test_lead_baseline_report_matches_plain_python(spark, sf01):
+    from presswork.plans import scoring as scoring_jobs
+
+    arts = spark.read.parquet(os.path.join(sf01, "news_articles.parquet")).toPandas()
+    firsts = arts[arts.url.notna() & (arts.url != "")].sort_values("ingest_seq").groupby("url").head(1)
+    firsts = firsts[firsts.content.notna() & firsts.description.notna()]
+    per_cat = {}
+    for r in firsts.itertuples():
+        p, ref = _tokens(" ".join(r.content.split()[:50])), _tokens(r.description)
+        o1 = sum((_grams(p, 1) & _grams(ref, 1)).values())
+        o2 = sum((_grams(p, 2) & _grams(ref, 2)).values())
+        scores = (_f1(o1, len(p), len(ref)), _f1(o2, max(len(p) - 1, 0), max(len(ref) - 1, 0)),
+                  _f1(_table(p, ref)[-1][-1], len(p), len(ref)))
+        per_cat.setdefault(r.category, []).append(scores)
+    want = {c: (len(v), *[round(100 * sum(s[i] for s in v) / len(v), 4) for i in range(3)])
+            for c, v in per_cat.items()}
+    got = {r.category: (r.articles, r.rouge1, r.rouge2, r.rougeL)
+           for r in scoring_jobs.lead_baseline_report(spark, sf01).collect()}
+    assert got.keys() == want.keys()
+    for c, w in want.items():
+        assert got[c][0] == w[0] and got[c][1:] == pytest.approx(w[1:], abs=1e-3), c
