@@ -164,3 +164,25 @@ def test_prepared_training_set_round_trips(spark, sf01, tmp_dir):
     assert all(1 <= len(x) <= 1024 and x[-1] == 2 for x in written.input_ids)
     assert all(1 <= len(x) <= 256 and x[-1] == 2 for x in written.labels)
     assert all(list(m) == [1] * len(x) for m, x in zip(written.attention_mask, written.input_ids))
+
+
+def test_tokenized_pairs_round_trip_to_their_text(spark, sf01):
+    from presswork.plans import training
+    vocab = spark.read.parquet(os.path.join(sf01, "token_vocab.parquet")).toPandas()
+    pieces = {int(r.token_id): r.piece for r in vocab.itertuples() if not r.special}
+    pairs = spark.read.parquet(os.path.join(sf01, "summary_pairs.parquet")).toPandas().set_index("pair_id")
+    rows = training.tokenized_pairs(spark, sf01).toPandas()
+    usable = pairs[pairs.article.notna() & pairs.summary.notna()]
+    assert sorted(rows.pair_id) == sorted(usable.index)
+    checked = 0
+    for r in rows.itertuples():
+        for ids, text, limit in ((r.input_ids, usable.article[r.pair_id], 1024),
+                                 (r.labels, usable.summary[r.pair_id], 256)):
+            ids = list(ids)
+            assert ids[-1] == 2 and len(ids) <= limit
+            if 3 in ids or len(ids) == limit:
+                continue
+            decoded = "".join(pieces[i] for i in ids[:-1]).replace("▁", " ").strip(" ")
+            assert decoded == " ".join(text.split()), r.pair_id
+            checked += 1
+    assert checked > 0
