@@ -122,3 +122,15 @@ def test_lead_baseline_report_matches_plain_python(spark, sf01):
     assert got.keys() == want.keys()
     for c, w in want.items():
         assert got[c][0] == w[0] and got[c][1:] == pytest.approx(w[1:], abs=1e-3), c
+
+
+def test_decoded_texts_match_plain_python(spark, sf01):
+    outputs = spark.read.parquet(os.path.join(sf01, "model_outputs.parquet"))
+    vocab = spark.read.parquet(os.path.join(sf01, "token_vocab.parquet"))
+    pieces = {int(r.token_id): r.piece for r in vocab.toPandas().itertuples() if not r.special}
+    want = {(r.model_id, r.pair_id): (_decode(r.prediction_ids, pieces),
+                                      _decode([1 if x == -100 else x for x in r.labels], pieces))
+            for r in outputs.toPandas().itertuples()}
+    got = {(r.model_id, r.pair_id): (r.prediction, r.reference)
+           for r in scoring.decode_outputs(outputs, vocab).collect()}
+    assert got == want
