@@ -81,10 +81,11 @@ def finalize_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None =
     final = corpus.finalize(_articles(spark, tables_dir), scan_taxonomy(t.section_tree)).select(*CURATED_COLUMNS)
     sinks.write_jsonl(final.select(*ARTICLE_COLUMNS, "position"), f"{out}/master-jsonl", ["position"],
                       presorted=True)
+    total = final.count()
     sinks.write_json_arrays(final.select("position", *EXPORT_COLUMNS), f"{out}/master-json", ["position"],
-                            position="position")
+                            position="position", total=total)
     xlsx.export_xlsx(final.select("position", *EXPORT_COLUMNS), f"{out}/master-xlsx", ["position"],
-                     position="position").collect()
+                     position="position", total=total).collect()
     return final
 
 

@@ -92,13 +92,14 @@ def read_jsonl_store(spark: SparkSession, store: str, schema: str) -> DataFrame:
 
 def write_json_arrays(df: DataFrame, out: str, order_by: list[str],
                       max_rows: int = MAX_ROWS_PER_ARRAY, position: str | None = None,
-                      within: Sequence[str] = ()) -> str:
+                      within: Sequence[str] = (), total: int | None = None) -> str:
     """Write ``df`` as JSON array documents, one array of at most ``max_rows``
     objects per file, objects in ``order_by`` order within and across files.
     Each file is valid JSON on its own. Returns the folder written.
 
     ``position`` names a column that already numbers the rows 1..n in order
-    (it is then used instead of numbering again, and not written). With
+    (it is then used instead of numbering again, and not written); ``total``
+    may then give the row count, saving a pass that finds it. With
     ``within`` (for example ``["category"]``), each group gets its own series
     of arrays under ``{column}={value}/shard={k}``, numbered within the group,
     and the group columns are not repeated in the objects."""
@@ -117,7 +118,8 @@ def write_json_arrays(df: DataFrame, out: str, order_by: list[str],
         numbered = numbered.join(totals, within)
         n_shards = totals.agg(F.sum(F.ceil(F.col("_total") / max_rows))).first()[0] or 1
     else:
-        total = numbered.agg(F.max("_pos")).first()[0] or 0
+        if total is None:
+            total = numbered.agg(F.max("_pos")).first()[0] or 0
         numbered = numbered.withColumn("_total", F.lit(total))
         n_shards = max(1, -(-total // max_rows))
     obj = F.to_json(F.struct(*fields), {"ignoreNullFields": "false"})

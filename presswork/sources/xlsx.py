@@ -114,11 +114,13 @@ def _local(path: str) -> str:
 
 
 def export_xlsx(df: DataFrame, folder: str, order_by: list[str],
-                rows_per_workbook: int = ROWS_PER_WORKBOOK, position: str | None = None) -> DataFrame:
+                rows_per_workbook: int = ROWS_PER_WORKBOOK, position: str | None = None,
+                total: int | None = None) -> DataFrame:
     """Write the non-key columns of ``df`` as workbooks of at most
     ``rows_per_workbook`` rows, in ``order_by`` order; returns one row per
     workbook (shard, path, rows). The ``order_by`` columns are not exported.
-    ``position`` names a column that already numbers the rows 1..n in order."""
+    ``position`` names a column that already numbers the rows 1..n in order,
+    and ``total`` may then give n."""
     if not 0 < rows_per_workbook <= MAX_SHEET_ROWS:
         raise ValueError("rows_per_workbook must be between 1 and 1,048,575")
     columns = [c for c in df.columns if c not in order_by]
@@ -126,7 +128,9 @@ def export_xlsx(df: DataFrame, folder: str, order_by: list[str],
                 else number_rows(df, order_by, name="_pos"))
     shard = ((F.col("_pos") - 1) / rows_per_workbook).cast("bigint").alias("_shard")
     staged = numbered.select(shard, "_pos", *columns)
-    n_shards = max(1, -(-(numbered.agg(F.max("_pos")).first()[0] or 0) // rows_per_workbook))
+    if total is None:
+        total = numbered.agg(F.max("_pos")).first()[0] or 0
+    n_shards = max(1, -(-total // rows_per_workbook))
     target = _local(folder.rstrip("/"))
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
