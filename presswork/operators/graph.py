@@ -22,15 +22,18 @@ from presswork.session import broadcast_bounded
 MAX_BROADCAST_FRONTIER = 200_000
 
 
-def link_edges(pages: DataFrame) -> DataFrame:
-    """Distinct (src, dst) between pages: every non-empty, non-'#' href of a
-    page resolved against the page URL that equals another page's URL."""
+def link_edges(pages: DataFrame, pages_only: bool = True) -> DataFrame:
+    """Distinct (src, dst): every non-empty, non-'#' href of a page resolved
+    against the page URL, other than the page itself. With ``pages_only`` the
+    target must be another page's URL; without it, targets may be any URL."""
     links = page_links(pages.select("fetch_id", "url", "html"))
     usable = links.where((F.col("href") != "") & ~F.col("href").startswith("#"))
-    resolved = usable.select(F.col("url").alias("src"),
-                             html.resolve_udf(F.col("url"), F.col("href"))["url"].alias("dst"))
-    nodes = pages.select(F.col("url").alias("dst"))
-    return resolved.join(nodes, "dst", "left_semi").where(F.col("src") != F.col("dst")).distinct()
+    resolved = (usable.select(F.col("url").alias("src"),
+                              html.resolve_udf(F.col("url"), F.col("href"))["url"].alias("dst"))
+                .where(F.col("dst").isNotNull() & (F.col("src") != F.col("dst"))))
+    if pages_only:
+        resolved = resolved.join(pages.select(F.col("url").alias("dst")), "dst", "left_semi")
+    return resolved.distinct()
 
 
 def crawl_depth(fetches: DataFrame, max_rounds: int = 1000) -> DataFrame:
@@ -38,7 +41,10 @@ def crawl_depth(fetches: DataFrame, max_rounds: int = 1000) -> DataFrame:
     fewest link hops. Nodes are URLs with a successful fetch, read from their
     latest such fetch."""
     pages = latest_fetch_per_url(fetches)
-    edges = link_edges(pages).checkpoint(eager=True)
+    # Targets are not restricted to pages here: only pages have outgoing links,
+    # so a target that is not a page never leads further, and restricting the
+    # reached URLs at the end joins far fewer rows than restricting every link.
+    edges = link_edges(pages, pages_only=False).checkpoint(eager=True)
     frontier = (pages.where(F.col("kind") == "listing")
                 .select("url", F.lit(0).alias("depth")).checkpoint(eager=True))
     levels = [frontier]
@@ -55,4 +61,5 @@ def crawl_depth(fetches: DataFrame, max_rounds: int = 1000) -> DataFrame:
             break
         levels.append(step)
         frontier = step
-    return reduce(DataFrame.unionByName, levels)
+    reached = reduce(DataFrame.unionByName, levels)
+    return reached.join(pages.select("url"), "url", "left_semi")
