@@ -21,6 +21,8 @@ from presswork.operators.ordering import number_rows
 from presswork.session import broadcast_summary
 
 ORDER_COL = "_order"
+# Objects per JSON array document. A document is read back whole by one task,
+# so with long texts (tens of kilobytes per object) pass a smaller bound.
 MAX_ROWS_PER_ARRAY = 10_000
 
 
