@@ -4,10 +4,27 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from presswork.llm import simhash
+from presswork.llm import leaks, private_data, simhash, toxicity
 from presswork.session import read_table
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SimHash fingerprint and near-duplicate group of every document."""
     return simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+
+
+def toxicity_grades(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Expected toxicity severity of every document, from a model fitted on the labelled ones."""
+    docs = read_table(spark, tables_dir, "documents")
+    return toxicity.grade_documents(docs, toxicity.fit(docs, read_table(spark, tables_dir, "labels")))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Benchmark items found in documents, word for word or with other values."""
+    return leaks.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def private_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data and secrets in every document."""
+    docs = read_table(spark, tables_dir, "documents")
+    return private_data.report(docs, private_data.fit(docs))
