@@ -12,15 +12,3 @@ def unused_name(df: DataFrame, base: str) -> str:
         base = f"_{base}"
     return base
 
-
-def text_buffers(array) -> tuple[bytes, list[int]]:
-    """The UTF-8 bytes of an Arrow string array, end to end, and each text's bounds in them.
-
-    A null text counts as an empty one.
-    """
-    texts = ["" if t is None else t for t in array.to_pylist()]
-    parts = [t.encode("utf-8", "surrogatepass") for t in texts]
-    bounds = [0]
-    for p in parts:
-        bounds.append(bounds[-1] + len(p))
-    return b"".join(parts), bounds

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from presswork.llm import leaks, private_data, simhash, toxicity
+from presswork.llm import leaks, pieces, private_data, simhash, toxicity
 from presswork.session import read_table
 
 
@@ -28,3 +28,8 @@ def private_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data and secrets in every document."""
     docs = read_table(spark, tables_dir, "documents")
     return private_data.report(docs, private_data.fit(docs))
+
+
+def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, checked by decoding them."""
+    return pieces.encode_documents(read_table(spark, tables_dir, "documents"))

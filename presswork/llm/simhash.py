@@ -18,8 +18,9 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from presswork.llm.columns import unused_name
 from presswork.llm.components import components
-from presswork.session import checkpoint_dir, ship_package
+from presswork.session import broadcast_summary, checkpoint_dir, ship_package
 
 BITS = 64
 SEED = 42
@@ -149,10 +150,34 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 
 def group_fingerprints(marked: DataFrame, distance: int = 4) -> DataFrame:
-    """``marked`` (doc_id, fingerprint) -> each distinct fingerprint's ``component_id``."""
+    """``marked`` (doc_id, fingerprint) -> each distinct fingerprint's ``root`` (one for each group) and ``component_id``."""
     distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("first_id"))
     roots = components(link_fingerprints(distinct.select("fingerprint"), distance))
     rooted = (distinct.join(roots, distinct.fingerprint == roots.node, "left")
               .select("fingerprint", "first_id", F.coalesce("root", "fingerprint").alias("root")))
     least = rooted.groupBy("root").agg(F.min("first_id").alias("component_id"))
-    return rooted.join(least, "root").select("fingerprint", "component_id")
+    return rooted.join(least, "root").select("fingerprint", "root", "component_id")
+
+
+def keep_first(docs: DataFrame, width: int = 4, distance: int = 4) -> DataFrame:
+    """``docs`` (doc_id, text, ...) with one row of each near-duplicate group.
+
+    It is the row with the smallest id (null ids come last), then with the smallest
+    text hash; of rows that are equal in both, any one stays. Columns stay as they are.
+    """
+    spark = docs.sparkSession
+    checkpoint_dir(spark)
+    ship_package(spark)
+    row, text_key = unused_name(docs, "row_key"), unused_name(docs, "text_key")
+    keys = [F.coalesce("doc_id", F.lit((1 << 63) - 1)).alias(row), F.xxhash64("text").alias(text_key)]
+    prints = docs.select("doc_id", *keys, fingerprint(F.col("text"), width).alias("fingerprint")).checkpoint(eager=True)
+    grouped = prints.join(group_fingerprints(prints, distance), "fingerprint").select("root", F.struct(row, text_key).alias("own"))
+    best = grouped.groupBy("root").agg(F.min("own").alias("best"))
+    others = grouped.join(best, "root").where("own <> best").select("own.*").distinct()
+    kept = docs.select("*", *keys).join(broadcast_summary(others), [row, text_key], "left_anti")
+    repeated = prints.groupBy(row, text_key).count().where("count > 1").drop("count")
+    if not repeated.isEmpty():
+        again = broadcast_summary(repeated)
+        kept = kept.join(again, [row, text_key], "left_anti").unionByName(
+            kept.join(again, [row, text_key], "left_semi").dropDuplicates([row, text_key]))
+    return kept.select(*docs.columns)
