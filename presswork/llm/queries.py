@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from presswork.llm import leaks, pieces, private_data, simhash, toxicity
+from presswork.llm import leaks, pieces, private_data, repeats, simhash, toxicity
 from presswork.session import read_table
 
 
@@ -33,3 +34,9 @@ def private_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
 def piece_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SentencePiece ids of every document, checked by decoding them."""
     return pieces.encode_documents(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document repeat earlier ones, and a digest of those that stay."""
+    cut = repeats.drop_repeats(read_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
