@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presswork.llm import leaks, pieces, private_data, repeats, simhash, toxicity
+from presswork.llm import leaks, licences, pieces, private_data, repeats, simhash, toxicity
 from presswork.session import read_table
 
 
@@ -40,3 +40,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document repeat earlier ones, and a digest of those that stay."""
     cut = repeats.drop_repeats(read_table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def licence_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that every document names or declares."""
+    return licences.scan(read_table(spark, tables_dir, "documents"))
