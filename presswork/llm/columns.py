@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def unused_name(df: DataFrame, base: str) -> str:
@@ -12,3 +13,8 @@ def unused_name(df: DataFrame, base: str) -> str:
         base = f"_{base}"
     return base
 
+
+
+def let(value, use):
+    """Column ``use(value)`` that computes ``value`` once for each row, however often ``use`` refers to it."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))

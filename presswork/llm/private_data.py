@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presswork.llm import boosting
-from presswork.llm.columns import unused_name
+from presswork.llm.columns import let, unused_name
 
 # Runs are matched possessively and begin where a run begins (or the last match
 # ended), so that long runs of digits or letters take linear time.
@@ -55,21 +55,24 @@ def _matches(text, pattern: str, needs: str):
     ``before`` and ``after`` are the text between neighbouring matches. A text without
     what the pattern ``needs`` is not searched.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    between = F.split(text, pattern, -1)
-    parts = F.zip_with(found, F.slice(between, 1, F.size(found)), lambda m, b: F.struct(m.alias("m"), b.alias("b")))
-    after = F.slice(between, 2, F.size(found))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,span:string,before:string>>").alias("out"))
-
-    def step(state, part):
-        begin = state["at"] + F.length(part["b"])
-        end = begin + F.length(part["m"])
-        one = F.struct(begin.alias("start"), end.alias("end"), part["m"].alias("span"), F.right(part["b"], F.lit(24)).alias("before"))
-        return F.struct(end.alias("at"), F.concat(state["out"], F.array(one)).alias("out"))
-
-    placed = F.aggregate(parts, start, step, lambda s: s["out"])
-    whole = F.zip_with(placed, after, lambda p, a: F.struct(p["start"], p["end"], p["span"], p["before"], F.left(a, F.lit(1)).alias("after")))
-    return F.when(text.rlike(needs), whole).otherwise(F.array().cast("array<struct<start:int,end:int,span:string,before:string,after:string>>"))
+    placed = "array<struct<start:int,end:int,span:string,before:string,after:string>>"
+
+    def place(m):
+        ends = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+        parts = F.zip_with(m["found"], F.slice(m["between"], 1, F.size(m["found"])), lambda s, b: F.struct(s.alias("s"), b.alias("b")))
+
+        def step(state, part):
+            start = state["at"] + F.length(part["b"])
+            return F.struct((start + F.length(part["s"])).alias("at"), F.concat(state["starts"], F.array(start)).alias("starts"))
+
+        starts = F.aggregate(parts, ends, step, lambda state: state["starts"])
+        return F.transform(F.arrays_zip(starts.alias("start"), m["found"].alias("span"), F.slice(m["between"], 1, F.size(m["found"])).alias("b"),
+                                        F.slice(m["between"], 2, F.size(m["found"])).alias("a")), lambda x: F.struct(
+            x["start"].alias("start"), (x["start"] + F.length(x["span"])).alias("end"), x["span"].alias("span"),
+            F.right(x["b"], F.lit(24)).alias("before"), F.left(x["a"], F.lit(1)).alias("after")))
+
+    parts = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"), F.split(text, pattern, -1).alias("between"))
+    return F.when(text.rlike(needs), let(parts, place)).otherwise(F.array().cast(placed))
 
 
 def _span(kind: str, m):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presswork.llm import leaks, licences, pieces, private_data, repeats, simhash, toxicity
+from presswork.llm import leaks, licences, pieces, private_data, repeats, simhash, syncmers, toxicity
 from presswork.session import read_table
 
 
@@ -45,3 +45,8 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences that every document names or declares."""
     return licences.scan(read_table(spark, tables_dir, "documents"))
+
+
+def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, and how alike they are."""
+    return syncmers.compare_edits(read_table(spark, tables_dir, "documents"))
