@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presswork.llm import leaks, licences, pieces, private_data, repeats, simhash, syncmers, toxicity
+from presswork.llm import language, leaks, licences, pieces, private_data, quality, repeats, simhash, syncmers, toxicity
 from presswork.session import read_table
 
 
@@ -50,3 +50,17 @@ def licence_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited version, and how alike they are."""
     return syncmers.compare_edits(read_table(spark, tables_dir, "documents"))
+
+
+def languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted language of every document, from a network that never saw a quarter of them."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    part = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(4))
+    found = language.identify(docs, language.fit(docs.where(part != 2)))
+    return found.select("doc_id", F.coalesce(part == 2, F.lit(False)).alias("held_out"), "lang_pred", "score")
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quality of every document, learned from heuristics that vote on all of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    return quality.score_documents(docs, quality.fit(docs))
