@@ -26,7 +26,7 @@ from presswork.session import ship_package
 
 SPACE = "▁"
 #: Words whose ids a worker remembers at a time.
-REMEMBERED = 500_000
+REMEMBERED = 200_000
 
 
 @dataclass(frozen=True)
