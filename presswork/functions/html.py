@@ -42,7 +42,14 @@ def _attr(attrs, name):
     return value
 
 
-class _LinkParser(HTMLParser):
+class _PageParser(HTMLParser):
+    """Takes ``<![...`` for a comment, as browsers do in HTML; the base class stops at unknown ones."""
+
+    def parse_marked_section(self, i, report=1):
+        return self.parse_bogus_comment(i, report)
+
+
+class _LinkParser(_PageParser):
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.hrefs: list[str] = []
@@ -64,7 +71,7 @@ def page_links(html: str | None) -> list[str] | None:
     return parser.hrefs
 
 
-class _ArticleParser(HTMLParser):
+class _ArticleParser(_PageParser):
     """Collects the first h1 and title texts, meta description and date, the
     first time text and the texts of ``<p>`` elements inside ``<article>``."""
 
@@ -88,6 +95,8 @@ class _ArticleParser(HTMLParser):
             return
         if tag in _VOID:
             return
+        if tag == "p" and any(name == "p" for name, _ in self.stack):
+            self.handle_endtag("p")  # a paragraph ends where the next one begins
         buf = None
         if tag == "h1" and self.h1 is None:
             buf = self.h1 = []

@@ -10,6 +10,7 @@ lost executor only recomputes that round, and no round rewrites earlier ones.
 from __future__ import annotations
 
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,7 +37,7 @@ def link_edges(pages: DataFrame, pages_only: bool = True) -> DataFrame:
     return resolved.distinct()
 
 
-def crawl_depth(fetches: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def crawl_depth(fetches: DataFrame) -> DataFrame:
     """(url, depth) of every page reachable from a listing page; depth is the
     fewest link hops. Nodes are URLs with a successful fetch, read from their
     latest such fetch."""
@@ -48,7 +49,7 @@ def crawl_depth(fetches: DataFrame, max_rounds: int = 1000) -> DataFrame:
     frontier = (pages.where(F.col("kind") == "listing")
                 .select("url", F.lit(0).alias("depth")).checkpoint(eager=True))
     levels = [frontier]
-    for depth in range(1, max_rounds + 1):
+    for depth in count(1):
         reached = reduce(DataFrame.unionByName, [lv.select("url") for lv in levels])
         # A bounded level is broadcast, so the edges are scanned, not shuffled.
         side = broadcast_bounded(frontier, MAX_BROADCAST_FRONTIER)

@@ -56,10 +56,9 @@ def append_json_array(spark: SparkSession, tables_dir: str, out_dir: str | None
     documents beside the first; read back every document."""
     out = out_dir or new_work_dir(spark, "json-arrays-append")
     arts = _articles(spark, tables_dir)
-    first = sinks.write_json_arrays(arts, out, ["ingest_seq"])
-    second = sinks.write_json_arrays(arts, out, ["ingest_seq"])
-    return (sinks.read_json_arrays(spark, first, ARTICLE_SCHEMA)
-            .unionByName(sinks.read_json_arrays(spark, second, ARTICLE_SCHEMA)))
+    sinks.write_json_arrays(arts, out, ["ingest_seq"], append=True)
+    sinks.write_json_arrays(arts, out, ["ingest_seq"], append=True)
+    return sinks.read_json_arrays(spark, out, ARTICLE_SCHEMA)
 
 
 def export_xlsx(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -106,10 +105,10 @@ def compact_categories(spark: SparkSession, tables_dir: str, out_dir: str | None
     # one task, and part-file names follow the order.
     (compacted.select(*ARTICLE_COLUMNS, "position")
      .sortWithinPartitions("category", "position")
-     .write.partitionBy("category").json(f"{out}/articles", ignoreNullFields=False))
+     .write.partitionBy("category").json(sinks.new_snapshot(f"{out}/articles"), ignoreNullFields=False))
     queue = frontier.sort_frontier(queue_rows)
     (queue.sortWithinPartitions("category", "position")
-     .write.partitionBy("category").json(f"{out}/queue", ignoreNullFields=False))
+     .write.partitionBy("category").json(sinks.new_snapshot(f"{out}/queue"), ignoreNullFields=False))
     return compacted
 
 

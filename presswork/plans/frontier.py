@@ -43,9 +43,10 @@ def approx_distinct_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def new_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Article fetch URLs not yet queued or stored for their category."""
+    """Links found on validated listing pages, neither queued nor stored for the page's category."""
+    ship_package(spark)
     t = Tables(spark, tables_dir)
-    found = frontier.article_fetch_urls(t.page_fetches)
+    found = frontier.collect_urls(t.page_fetches, scan_valid_sections_table(t.section_checks))
     return frontier.new_urls(found, t.url_queue, t.news_articles).select("category", "url")
 
 
@@ -142,7 +143,8 @@ def ingest_articles(spark: SparkSession, tables_dir: str, out_dir: str | None =
     store ``{out_dir}/articles``; the queue without every URL now stored in its
     category (failed, rejected and over-quota URLs stay queued) is written as a
     Parquet snapshot under ``{out_dir}/queue``; and the articles are read back
-    from the store, so the pages are parsed once. ``categories`` restricts the
+    from the store, so the pages are parsed once. A later run into the same folder
+    stores none of them again and continues their numbers. ``categories`` restricts the
     run, and the queue it rewrites, to those categories.
     """
     ship_package(spark)
@@ -150,14 +152,20 @@ def ingest_articles(spark: SparkSession, tables_dir: str, out_dir: str | None =
     queue, articles = t.url_queue, t.news_articles
     if categories is not None:
         queue, articles = select_categories(queue, categories), select_categories(articles, categories)
-    top = t.news_articles.agg(F.max("ingest_seq")).first()[0] or 0
-    new, _ = ingest.ingest(queue, articles, t.page_fetches, after_seq=top)
+    known, seqs = articles.select("category", "url"), t.news_articles.select("ingest_seq")
+    if out_dir is not None:
+        # What earlier runs stored there is known too.
+        earlier = sinks.read_jsonl_store(spark, f"{out_dir.rstrip('/')}/articles", NEW_ARTICLE_SCHEMA)
+        known = known.unionByName(earlier.select("category", "url")).checkpoint(eager=True)
+        seqs = seqs.unionByName(earlier.select("ingest_seq"))
+    top = seqs.agg(F.max("ingest_seq")).first()[0] or 0
+    new, _ = ingest.ingest(queue, known, t.page_fetches, after_seq=top)
     if out_dir is None:
         return new
     out = out_dir.rstrip("/")
     batch = sinks.append_jsonl(new, f"{out}/articles", ["ingest_seq"])
     written = spark.read.schema(NEW_ARTICLE_SCHEMA).json(batch)
-    stored = (articles.select("category", "url").unionByName(written.select("category", "url"))
+    stored = (known.unionByName(written.select("category", "url"))
               .where(F.col("url").isNotNull()).distinct())
     frontier.drain_frontier(queue, stored).write.parquet(
         f"{out}/queue/{batch.rsplit('/', 1)[-1].replace('batch-', 'snapshot-')}")

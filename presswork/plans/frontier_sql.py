@@ -32,13 +32,6 @@ SELECT c.category,
 FROM cats c
 """
 
-NEW_ARTICLE_URLS_SQL = f"""
-WITH found AS (SELECT {first_segment_sql('url')} AS category, url FROM page_fetches WHERE kind = 'article'),
-known AS ({KNOWN_URLS_SQL})
-SELECT f.category, f.url FROM found f
-WHERE NOT EXISTS (SELECT 1 FROM known k WHERE k.category = f.category AND k.url = f.url)
-"""
-
 PENDING_URLS_SQL = """
 SELECT q.entry_id, q.category, q.sub, q.url FROM url_queue q
 WHERE q.url IS NOT NULL

@@ -3,6 +3,8 @@ pair table ``summary_pairs`` and the model vocabulary ``token_vocab``."""
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,11 @@ CHECK_ROW = 50
 
 
 def _article_lines(spark, tables_dir) -> DataFrame:
-    return Tables(spark, tables_dir).article_lines
+    """The stored-article lines; a missing table is an empty store."""
+    tables = Tables(spark, tables_dir)
+    if not jsonl.path_exists(spark, tables.path("article_lines")):
+        return spark.createDataFrame([], "line_id bigint, shard string, line string")
+    return tables.article_lines
 
 
 def _pair_lines(spark, tables_dir) -> DataFrame:
@@ -33,9 +39,9 @@ def article_url_set(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_jsonl_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All stored-article lines parsed; fails on the first blank or bad line."""
+    """All lines of each sound article shard; one ``failed`` row, with its first bad line, for any other."""
     rows = jsonl.strict(_article_lines(spark, tables_dir))
-    return rows.select("line_id", *ARTICLE_OUT)
+    return rows.select("line_id", "shard", "failed", *ARTICLE_OUT)
 
 
 def scan_jsonl_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -59,12 +65,17 @@ def scan_category_shards(spark: SparkSession, tables_dir: str, categories: list[
     return good.select("line_id", F.col("shard").alias("shard_category"), *ARTICLE_OUT)
 
 
-def quarantine_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every blank, malformed or incomplete raw line, with its source and reason."""
+def quarantine_bad_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every blank, malformed or incomplete raw line, with its source and reason.
+
+    The raw lines are kept with them in a Parquet table, a new folder in ``out_dir``.
+    """
     a = jsonl.bad_line_reasons(_article_lines(spark, tables_dir), jsonl.ARTICLE_FIELDS, ["url"], "article_lines")
     p = jsonl.bad_line_reasons(_pair_lines(spark, tables_dir), jsonl.PAIR_FIELDS,
                                ["article", "summary"], "pair_lines")
-    return a.unionByName(p).select("source", "line_id", "reason")
+    table = f"{out_dir.rstrip('/')}/{uuid.uuid4().hex}" if out_dir else new_work_dir(spark, "quarantine")
+    a.unionByName(p).write.parquet(table)
+    return spark.read.parquet(table).select("source", "line_id", "reason")
 
 
 def split_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 ARTICLE_FIELDS = ("category string, sub_category string, url string, title string, "
                   "description string, content string, date string, words int")
 PAIR_FIELDS = "article string, summary string"
-_CORRUPT = "_corrupt"
+# A field that only the mark after each line has.
+_MARK = "_after_the_line"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -35,16 +36,21 @@ def is_blank(line: Column) -> Column:
 def parse_lines(lines: DataFrame, fields: str, line: str = "line") -> DataFrame:
     """Add ``_blank``, ``_bad`` (not one JSON object) and the parsed ``fields``.
 
-    Parsing is Spark's JSON reader in PERMISSIVE mode with a corrupt-record
-    column; a line must also start with ``{`` to count as one object.
+    The line is read as the first element of a JSON array whose second one is a
+    mark: text after the object, or a second object, spoils the array or moves
+    the mark. Fields are read as text and then cast, so a value of another type
+    becomes null and leaves the rest of the record as it is.
     """
-    schema = f"{fields}, {_CORRUPT} string"
-    parsed = F.from_json(F.col(line), schema, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": _CORRUPT})
-    names = [f.strip().split(" ")[0] for f in fields.split(",")]
+    typed = [f.strip().split(" ") for f in fields.split(",")]
+    record = ",".join(f"{name}:string" for name, _ in typed)
+    framed = F.concat(F.lit("["), F.col(line), F.lit(f',{{"{_MARK}":"1"}}]'))
+    parsed = F.from_json(framed, f"array<struct<{record},{_MARK}:string>>", {"allowSingleQuotes": "false"})
     blank = is_blank(F.col(line))
-    bad = ~blank & (parsed.isNull() | parsed[_CORRUPT].isNotNull() | ~F.col(line).rlike(r"^\s*\{"))
-    out = lines.withColumn("_p", parsed).withColumn("_blank", blank).withColumn("_bad", bad)
-    return out.select(*lines.columns, "_blank", "_bad", *[F.col(f"_p.{n}").alias(n) for n in names])
+    one = (F.size("_p") == 2) & F.get("_p", F.lit(1))[_MARK].isNotNull() & F.col(line).rlike(r"^\s*\{")
+    out = (lines.withColumn("_p", parsed).withColumn("_blank", blank)
+           .withColumn("_bad", ~F.col("_blank") & ~F.coalesce(one, F.lit(False))))
+    return out.select(*lines.columns, "_blank", "_bad", *[
+        F.get("_p", F.lit(0))[name].try_cast(kind).alias(name) for name, kind in typed])
 
 
 def lenient(lines: DataFrame, fields: str = ARTICLE_FIELDS) -> tuple[DataFrame, DataFrame]:
@@ -57,12 +63,17 @@ def lenient(lines: DataFrame, fields: str = ARTICLE_FIELDS) -> tuple[DataFrame,
 
 
 def strict(lines: DataFrame, fields: str = ARTICLE_FIELDS) -> DataFrame:
-    """All lines parsed; raises naming the first blank or malformed line_id."""
+    """All lines of the shards that parse throughout, with ``failed`` false.
+
+    A shard with a blank or malformed line gives one row instead: ``failed`` true, the
+    first such ``line_id``, and null fields.
+    """
     parsed = parse_lines(lines, fields)
-    first_bad = parsed.where(F.col("_blank") | F.col("_bad")).agg(F.min("line_id")).first()[0]
-    if first_bad is not None:
-        raise ValueError(f"line {first_bad} is blank or not one JSON object")
-    return parsed.drop("_blank", "_bad", "line")
+    broken = parsed.where(F.col("_blank") | F.col("_bad")).groupBy("shard").agg(F.min("line_id").alias("line_id"))
+    shard = F.col("shard").eqNullSafe(F.col("_shard"))
+    whole = parsed.join(broken.select(F.col("shard").alias("_shard")), shard, "left_anti")
+    return (whole.drop("_blank", "_bad", "line").withColumn("failed", F.lit(False))
+            .unionByName(broken.withColumn("failed", F.lit(True)), allowMissingColumns=True))
 
 
 def usable_pairs(lines: DataFrame) -> DataFrame:

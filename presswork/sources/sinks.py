@@ -57,6 +57,11 @@ def _ordered(df: DataFrame, order_by: list[str]) -> DataFrame:
     return df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
 
 
+def new_snapshot(store: str) -> str:
+    """The folder for a snapshot that replaces what the store holds once it is written."""
+    return f"{store.rstrip('/')}/snapshot-{_stamp()}"
+
+
 def write_jsonl(df: DataFrame, store: str, order_by: list[str], presorted: bool = False) -> str:
     """Replace the store's content with ``df`` as JSON lines in ``order_by``
     order: nulls written as null, text as unescaped UTF-8. Returns the snapshot.
@@ -64,7 +69,7 @@ def write_jsonl(df: DataFrame, store: str, order_by: list[str], presorted: bool
     ``presorted`` says that ``df`` is already range-partitioned and sorted in
     that order (as ``number_rows`` leaves it), so it is written without another
     shuffle."""
-    snap = f"{store.rstrip('/')}/snapshot-{_stamp()}"
+    snap = new_snapshot(store)
     (df if presorted else _ordered(df, order_by)).write.json(snap, ignoreNullFields=False)
     return snap
 
@@ -77,16 +82,23 @@ def append_jsonl(df: DataFrame, store: str, order_by: list[str]) -> str:
     return batch
 
 
+def current_parts(spark: SparkSession, store: str) -> list[str]:
+    """The folders that make up the store now, oldest first: the newest snapshot
+    and the batches appended after it."""
+    stamp = lambda path: path.rsplit("/", 1)[-1].split("-", 1)[1]
+    newest = _committed_children(spark, store, "snapshot-")[-1:]
+    later = [b for b in _committed_children(spark, store, "batch-") if not newest or stamp(b) > stamp(newest[0])]
+    return newest + later
+
+
 def read_jsonl_store(spark: SparkSession, store: str, schema: str) -> DataFrame:
-    """The store's content: its newest snapshot plus every batch appended, with
+    """The store's content: its newest snapshot plus every batch appended since, with
     ``_order`` giving line order (batch, file, line)."""
-    snaps = _committed_children(spark, store, "snapshot-")
-    batches = _committed_children(spark, store, "batch-")
-    paths = (snaps[-1:] if snaps else []) + batches
+    paths = current_parts(spark, store)
     if not paths:
         return spark.createDataFrame([], f"{schema}, {ORDER_COL} bigint")
     raw = (spark.read.schema(schema).json(paths)
-           .withColumn("_f", F.col("_metadata.file_path"))
+           .withColumn("_f", F.regexp_replace("_metadata.file_path", r"^.*/(?:snapshot|batch)-", ""))
            .withColumn("_b", F.col("_metadata.file_block_start"))
            .withColumn("_m", F.monotonically_increasing_id()))
     return number_rows(raw, ["_f", "_b", "_m"], name=ORDER_COL).drop("_f", "_b", "_m")
@@ -94,10 +106,11 @@ def read_jsonl_store(spark: SparkSession, store: str, schema: str) -> DataFrame:
 
 def write_json_arrays(df: DataFrame, out: str, order_by: list[str],
                       max_rows: int = MAX_ROWS_PER_ARRAY, position: str | None = None,
-                      within: Sequence[str] = (), total: int | None = None) -> str:
+                      within: Sequence[str] = (), total: int | None = None, append: bool = False) -> str:
     """Write ``df`` as JSON array documents, one array of at most ``max_rows``
     objects per file, objects in ``order_by`` order within and across files.
-    Each file is valid JSON on its own. Returns the folder written.
+    Each file is valid JSON on its own. The arrays replace those that ``out`` had,
+    or with ``append`` stand after them. Returns the folder written.
 
     ``position`` names a column that already numbers the rows 1..n in order
     (it is then used instead of numbering again, and not written); ``total``
@@ -105,7 +118,7 @@ def write_json_arrays(df: DataFrame, out: str, order_by: list[str],
     ``within`` (for example ``["category"]``), each group gets its own series
     of arrays under ``{column}={value}/shard={k}``, numbered within the group,
     and the group columns are not repeated in the objects."""
-    folder = f"{out.rstrip('/')}/arrays-{_stamp()}"
+    folder = f"{out.rstrip('/')}/{'batch' if append else 'snapshot'}-{_stamp()}"
     within = list(within)
     if position:
         numbered = df.withColumnRenamed(position, "_pos")
@@ -139,5 +152,6 @@ def write_json_arrays(df: DataFrame, out: str, order_by: list[str],
 
 
 def read_json_arrays(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """All array documents under ``folder`` read back and flattened."""
-    return spark.read.schema(schema).json(f"{folder.rstrip('/')}/shard=*/*.txt", multiLine=True)
+    """The array documents of one written ``folder``, or all that a whole output now has, flattened."""
+    parts = current_parts(spark, folder) or [folder.rstrip("/")]
+    return spark.read.schema(schema).json([f"{p}/shard=*/*.txt" for p in parts], multiLine=True)

@@ -31,7 +31,8 @@ def is_published(spark: SparkSession, store: str, batch_id: int) -> bool:
 
 def publish(df: DataFrame, store: str, batch_id: int) -> bool:
     """Write ``df`` as batch ``batch_id`` of ``store`` unless that batch is
-    already published; returns whether this call published it."""
+    already published; returns whether this call published it. Raises when the
+    batch can't be published, so that the stream stops and repeats it."""
     spark = df.sparkSession
     if is_published(spark, store, batch_id):
         return False
@@ -40,7 +41,11 @@ def publish(df: DataFrame, store: str, batch_id: int) -> bool:
     fs, src = _fs(spark, staging)
     _, dst = _fs(spark, batch_path(store, batch_id))
     fs.mkdirs(dst.getParent())
-    return bool(fs.rename(src, dst))
+    if not fs.rename(src, dst):
+        if not is_published(spark, store, batch_id):
+            raise OSError(f"batch {batch_id} could not be published to {store}")
+        return False
+    return True
 
 
 def read_batches(spark: SparkSession, store: str, schema: str, before: int | None = None) -> DataFrame:

@@ -203,8 +203,7 @@ def test_strict_and_lenient_scans(spark):
     good, rejects = jsonl.lenient(lines)
     assert [r.line_id for r in good.collect()] == [1]
     assert [r.line_id for r in rejects.collect()] == [2]
-    with pytest.raises(ValueError, match="line 2"):
-        jsonl.strict(lines)
+    assert [(r.shard, r.line_id, r.failed) for r in jsonl.strict(lines).collect()] == [("s", 2, True)]
 
 
 def test_jsonl_store_round_trip_keeps_nulls_and_text(spark, tmp_dir):

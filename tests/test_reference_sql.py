@@ -9,7 +9,6 @@ CASES = [
     (frontier.frontier_url_set, frontier_sql.QUEUED_URLS_SQL),
     (frontier.known_urls, frontier_sql.KNOWN_URLS_SQL),
     (frontier.crawl_progress, frontier_sql.CRAWL_PROGRESS_SQL),
-    (frontier.new_urls, frontier_sql.NEW_ARTICLE_URLS_SQL),
     (frontier.pending_urls, frontier_sql.PENDING_URLS_SQL),
     (frontier.drain_frontier, frontier_sql.DRAINED_QUEUE_SQL),
     (frontier.extend_frontier, frontier_sql.EXTENDED_QUEUE_SQL),

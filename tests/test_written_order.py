@@ -21,7 +21,7 @@ def test_master_lines_are_in_position_order(spark, sf01, tmp_dir):
 def test_compacted_category_files_are_in_position_order(spark, sf01, tmp_dir):
     exports.compact_categories(spark, sf01, tmp_dir)
     for kind in ("articles", "queue"):
-        folders = glob.glob(f"{tmp_dir}/{kind}/category=*")
+        folders = glob.glob(f"{tmp_dir}/{kind}/snapshot-*/category=*")
         assert folders
         for folder in folders:
             positions = []
