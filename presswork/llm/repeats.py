@@ -21,10 +21,13 @@ from presswork.session import checkpoint_dir, ship_package
 
 #: Words of a window that counts as repeated, and of the anchors that delimit factors.
 WINDOW, ANCHOR = 50, 12
+#: Stands for a missing id; no document may have it as its own.
+NO_ID = -(1 << 63)
 #: An odd number, and its inverse modulo 2**64.
 BASE = 0x9E3779B97F4A7C15
 INVERSE = pow(BASE, -1, 1 << 64)
-FACTORS = "doc_id bigint, text_key bigint, start int, anchor bigint, factor bigint, windows array<int>"
+FACTORS = "doc_id bigint, text_key bigint, start int, size int, anchor bigint, factor bigint"
+WINDOWS = "doc_id bigint, text_key bigint, start int, anchor bigint, window bigint"
 
 
 class _Powers:
@@ -48,26 +51,39 @@ def words_of(text: str | None) -> list[bytes]:
     return (text or "").encode("utf-8", "surrogatepass").split()
 
 
-def parse(words: list[bytes], powers: _Powers, window: int = WINDOW, anchor: int = ANCHOR):
-    """(starts, anchors, factors, windows): where factors begin, their anchor's and own hash, and each window's hash.
+class Parsed:
+    """Hashes of any stretch of a text's words."""
 
-    A factor is a run of windows with the same smallest anchor hash.
-    """
-    n = len(words)
-    up, down = powers.upto(n + 1)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, n)
-    sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * up[:n])))
-    of = lambda begin, end: _mixed((sums[end] - sums[begin]) * down[begin])
-    grams = _mixed((sums[anchor:] - sums[:-anchor]) * down[:n - anchor + 1])
-    least, width, span = grams, 1, window - anchor + 1
-    while 2 * width <= span:
-        least, width = np.minimum(least[:-width], least[width:]), 2 * width
-    if span > width:
-        least = np.minimum(least[:width - span], least[span - width:])
-    starts = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
-    ends = np.r_[starts[1:], len(least)] + window - 1
-    windows = _mixed((sums[window:] - sums[:-window]) * down[:n - window + 1])
-    return starts, least[starts], of(starts, ends), windows.astype(np.uint32)
+    def __init__(self, words: list[bytes], powers: _Powers):
+        up, self.down = powers.upto(len(words) + 1)
+        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+        self.sums = np.concatenate((np.zeros(1, np.uint64), np.cumsum(hashes * up[:len(words)])))
+
+    def hashes(self, begins: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        return _mixed((self.sums[ends] - self.sums[begins]) * self.down[begins])
+
+    def factors(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Where the factors begin, how many windows begin in each, and their anchors' and own hashes.
+
+        A factor is a run of windows with the same smallest anchor hash.
+        """
+        begins = np.arange(len(self.sums) - ANCHOR)
+        least, width, span = self.hashes(begins, begins + ANCHOR), 1, WINDOW - ANCHOR + 1
+        while 2 * width <= span:
+            least, width = np.minimum(least[:-width], least[width:]), 2 * width
+        if span > width:
+            least = np.minimum(least[:width - span], least[span - width:])
+        starts = np.flatnonzero(np.r_[True, least[1:] != least[:-1]])
+        ends = np.r_[starts[1:], len(least)]
+        return starts, ends - starts, least[starts], self.hashes(starts, ends + WINDOW - 1)
+
+
+def _batch(ids, keys, rows: list[int], found: list[tuple], names: str) -> pa.RecordBatch:
+    """One row for each element of the arrays ``found``, with the id and key of the text that they come from."""
+    at = pa.array(np.repeat(rows, [len(f[0]) for f in found]))
+    values = [np.concatenate(x) for x in zip(*found)]
+    columns = [pa.array(v.view(np.int64) if v.dtype == np.uint64 else v.astype(np.int32)) for v in values]
+    return pa.RecordBatch.from_arrays([ids.take(at), keys.take(at), *columns], [c.split()[0] for c in names.split(", ")])
 
 
 def factors(docs: DataFrame) -> DataFrame:
@@ -76,43 +92,49 @@ def factors(docs: DataFrame) -> DataFrame:
         powers = _Powers()
         for batch in batches:
             ids, keys, texts = batch.columns
-            rows, found = [], []
-            for i, text in enumerate(texts):
-                words = words_of(text.as_py())
-                if len(words) >= WINDOW:
-                    rows.append(i)
-                    found.append(parse(words, powers))
-            if not found:
-                continue
-            starts, anchors, own, windows = (np.concatenate(x) for x in zip(*found))
-            sizes = [len(f[0]) for f in found]
-            before = np.repeat(np.cumsum([0] + [len(f[3]) for f in found[:-1]]), sizes)
-            lists = pa.ListArray.from_arrays(pa.array(np.r_[starts + before, len(windows)].astype(np.int32)), pa.array(windows.view(np.int32)))
-            at = pa.array(np.repeat(rows, sizes))
-            yield pa.RecordBatch.from_arrays(
-                [ids.take(at), keys.take(at), pa.array(starts.astype(np.int32)), pa.array(anchors.view(np.int64)),
-                 pa.array(own.view(np.int64)), lists], ["doc_id", "text_key", "start", "anchor", "factor", "windows"])
+            long = [(i, words) for i, t in enumerate(texts) if len(words := words_of(t.as_py())) >= WINDOW]
+            if long:
+                yield _batch(ids, keys, [i for i, _ in long], [Parsed(w, powers).factors() for _, w in long], FACTORS)
 
     return docs.select("doc_id", "text_key", "text").mapInArrow(parsed, FACTORS)
 
 
-def repeated_windows(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text_key, text) -> (doc_id, text_key, start, end): words that windows cover
-    whose sequence also starts in a document with a smaller id.
+def windows(marked: DataFrame) -> DataFrame:
+    """``marked`` (doc_id, text_key, text, marks: factors as start, size, anchor) -> the windows that begin in them."""
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        powers = _Powers()
+        for batch in batches:
+            ids, keys, texts, marks = batch.columns
+            found = []
+            for text, mark in zip(texts, marks):
+                starts, sizes, anchors = (mark.values.field(i).to_numpy() for i in range(3))
+                begins = np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
+                own = Parsed(words_of(text.as_py()), powers).hashes(begins, begins + WINDOW)
+                found.append((begins, np.repeat(anchors, sizes).view(np.uint64), own))
+            if found:
+                yield _batch(ids, keys, list(range(len(found))), found, WINDOWS)
+
+    return marked.select("doc_id", "text_key", "text", "marks").mapInArrow(hashed, WINDOWS)
+
+
+def repeated_windows(docs: DataFrame, dealt: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text_key, text), and the same rows dealt out by both keys -> (doc_id, text_key, start, end): words that
+    windows cover whose sequence also starts in a document with a smaller id.
     """
     checkpoint_dir(docs.sparkSession)
-    every = factors(docs)
+    every = factors(docs.where(F.col("doc_id") != NO_ID))
     heads = (every.groupBy("anchor").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"),
                                          F.min("factor").alias("one"), F.max("factor").alias("other"))
              .where("first_id < last_id").select("anchor", "first_id", (F.col("one") == F.col("other")).alias("same")))
-    shared = every.join(heads, "anchor").checkpoint(eager=True)
+    shared = every.drop("factor").join(heads, "anchor").checkpoint(eager=True)
     whole = shared.where("same AND first_id < doc_id").select(
-        "doc_id", "text_key", "start", (F.col("start") + F.size("windows") + (WINDOW - 1)).alias("end"))
-    border = shared.where("NOT same").select("doc_id", "text_key", "start", "anchor", F.posexplode("windows").alias("place", "window"))
+        "doc_id", "text_key", "start", (F.col("start") + F.col("size") + (WINDOW - 1)).alias("end"))
+    marks = (shared.where("NOT same").groupBy("doc_id", "text_key")
+             .agg(F.collect_set(F.struct("start", "size", "anchor")).alias("marks")))
+    border = windows(dealt.join(marks, ["doc_id", "text_key"]))
     earliest = border.groupBy("anchor", "window").agg(F.min("doc_id").alias("first_id"), F.max("doc_id").alias("last_id"))
     parts = border.join(earliest.where("first_id < last_id"), ["anchor", "window"]).where("first_id < doc_id").select(
-        "doc_id", "text_key", (F.col("start") + F.col("place")).alias("start"),
-        (F.col("start") + F.col("place") + WINDOW).alias("end"))
+        "doc_id", "text_key", "start", (F.col("start") + WINDOW).alias("end"))
     return whole.unionByName(parts)
 
 
@@ -141,8 +163,10 @@ def drop_repeats(docs: DataFrame) -> DataFrame:
             out.append({"n_words": len(words), "n_removed": len(words) - len(kept), "kept": b" ".join(kept).decode("utf-8", "surrogatepass")})
         return pa.array(out, pa.struct([("n_words", pa.int64()), ("n_removed", pa.int64()), ("kept", pa.string())]))
 
-    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    spans = (repeated_windows(keyed.where("doc_id IS NOT NULL")).distinct().groupBy("doc_id", "text_key")
+    keyed = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), F.xxhash64("text").alias("text_key"), "text")
+    # Every join with the texts reads this one exchange.
+    dealt = keyed.repartition("doc_id", "text_key")
+    spans = (repeated_windows(keyed, dealt).distinct().groupBy("doc_id", "text_key")
              .agg(F.collect_list(F.struct("start", "end")).alias("spans")))
-    return (keyed.join(spans, ["doc_id", "text_key"], "left").select("doc_id", cut("text", "spans").alias("cut"))
-            .select("doc_id", "cut.*"))
+    return (dealt.join(spans, ["doc_id", "text_key"], "left").select("doc_id", cut("text", "spans").alias("cut"))
+            .select(F.when(F.col("doc_id") != NO_ID, F.col("doc_id")).alias("doc_id"), "cut.*"))

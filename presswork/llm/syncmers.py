@@ -21,6 +21,8 @@ RUN, KEPT = 5, 64
 #: An anchor is one number: its hash above, its place in the low bits.
 PLACE_BITS = 20
 PLACES = (1 << PLACE_BITS) - 1
+#: Stands for a missing id; no document may have it as its own.
+NO_ID = -(1 << 63)
 #: Words by which places may drift between texts of which one was edited in between.
 DRIFT = 16
 
@@ -108,18 +110,20 @@ def compare_edits(docs: DataFrame) -> DataFrame:
     """
     checkpoint_dir(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
-    keyed = docs.select("doc_id", F.coalesce("doc_id", F.lit(-(1 << 63))).alias("row_id"), text.alias("text"), F.xxhash64(text).alias("text_key"))
+    keyed = docs.select(F.coalesce("doc_id", F.lit(NO_ID)).alias("row_id"), text.alias("text"), F.xxhash64(text).alias("text_key"))
     links = neighbours(keyed.select("row_id", "text_key", F.length("text").alias("n_chars")))
-    # Dealt once by id: the texts are read as followers, then as the documents themselves.
-    dealt = with_fingerprint(keyed, "text", "print").repartition("row_id")
-    starts = (dealt.select(F.col("row_id").alias("next_id"), F.col("text_key").alias("next_key"), "text", F.col("print").alias("next_print"))
-              .join(links, ["next_id", "next_key"])
+    # Dealt out once: the texts are read as followers, then as the documents themselves.
+    dealt = keyed.select("row_id", "text_key", "text").repartition("row_id", "text_key")
+    followers = dealt.select(F.col("row_id").alias("next_id"), F.col("text_key").alias("next_key"), "text").join(links, ["next_id", "next_key"])
+    starts = (with_fingerprint(followers, "text", "next_print")
               .select("row_id", "text_key", "need", F.left("text", F.col("need")).alias("start"), "next_print")
               .dropDuplicates(["row_id", "text_key"]))
     both = dealt.join(starts, ["row_id", "text_key"]).select(
-        "doc_id", F.length("text").alias("n_chars"), "print", "next_print",
-        F.concat(F.left("text", F.length("text") - F.col("need")), "start").alias("edited"))
-    marked = with_fingerprint(both, "edited", "edited_print")
+        F.when(F.col("row_id") != NO_ID, F.col("row_id")).alias("doc_id"), "text", "next_print", "need", "start")
+    edited = F.concat(F.left("text", F.length("text") - F.col("need")), "start")
+    own = with_fingerprint(both, "text", "print").select(
+        "doc_id", F.length("text").alias("n_chars"), "print", "next_print", edited.alias("edited"))
+    marked = with_fingerprint(own, "edited", "edited_print")
     return marked.select("doc_id", F.col("n_chars").cast("long").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
                          written("print").alias("fingerprint"), written("edited_print").alias("edited_fingerprint"),
                          likeness("print", "edited_print").alias("near_edited"), likeness("print", "next_print").alias("near_next"))
