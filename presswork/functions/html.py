@@ -22,9 +22,16 @@ ARTICLE_TYPE = T.StructType([
     T.StructField("content", T.StringType()),
     T.StructField("date", T.StringType()),
 ])
-RESOLVED_TYPE = T.StructType([
+TARGETS_TYPE = T.ArrayType(T.StructType([
+    T.StructField("pos", T.IntegerType()),
     T.StructField("url", T.StringType()),
     T.StructField("host", T.StringType()),
+]))
+FOUND_TYPE = T.StructType([
+    T.StructField("template", T.StringType()),
+    T.StructField("title", T.BooleanType()),
+    T.StructField("description", T.BooleanType()),
+    T.StructField("date", T.BooleanType()),
 ])
 
 # Elements that never have content, so they are never pushed as open elements.
@@ -71,14 +78,36 @@ def page_links(html: str | None) -> list[str] | None:
     return parser.hrefs
 
 
+class _CanonicalParser(_PageParser):
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.hrefs: list[str | None] = []
+
+    def handle_starttag(self, tag, attrs):
+        if tag == "link" and "canonical" in (_attr(attrs, "rel") or "").lower().split():
+            self.hrefs.append(_attr(attrs, "href"))
+
+
+def canonical_url(html: str | None, base: str | None) -> str | None:
+    """The page's first canonical link, resolved against ``base``; None without one or with an empty one."""
+    if html is None:
+        return None
+    parser = _CanonicalParser()
+    parser.feed(html)
+    parser.close()
+    href = parser.hrefs[0] if parser.hrefs else None
+    return (resolve(base, href) or {}).get("url") if href else None
+
+
 class _ArticleParser(_PageParser):
-    """Collects the first h1 and title texts, meta description and date, the
+    """Collects the template that ``<body>`` names, the first h1 and title texts, meta description and date, the
     first time text and the texts of ``<p>`` elements inside ``<article>``."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.stack: list[tuple[str, list[str] | None]] = []
         self.article_depth = 0
+        self.template = None
         self.h1 = None
         self.title = None
         self.time = None
@@ -95,6 +124,8 @@ class _ArticleParser(_PageParser):
             return
         if tag in _VOID:
             return
+        if tag == "body" and self.template is None:
+            self.template = _attr(attrs, "data-template")
         if tag == "p" and any(name == "p" for name, _ in self.stack):
             self.handle_endtag("p")  # a paragraph ends where the next one begins
         buf = None
@@ -143,11 +174,17 @@ def article_fields(html: str | None) -> dict | None:
     joined by newlines ('' when there are none). date: meta datePublished, else
     the first ``<time>``.
     """
-    if html is None:
-        return None
+    return None if html is None else _fields(_parsed(html))
+
+
+def _parsed(html: str) -> _ArticleParser:
     p = _ArticleParser()
     p.feed(html)
     p.close()
+    return p
+
+
+def _fields(p: _ArticleParser) -> dict:
     paras = [_text(b) for b in p.paragraphs]
     title = _text(p.h1) if p.h1 is not None else _text(p.title)
     description = p.meta_description if p.meta_description is not None else (
@@ -169,19 +206,44 @@ def resolve(base: str | None, href: str | None) -> dict | None:
     return {"url": url, "host": host}
 
 
-@F.pandas_udf(LINK_TYPE)
-def links_udf(html: pd.Series) -> pd.Series:
+def link_targets(html: str | None, base: str | None) -> list[dict]:
+    """Place, resolved URL and host of every link with an href that is neither empty nor a fragment."""
+    return [{"pos": pos, **target} for pos, href in enumerate(page_links(html) or [])
+            if href and not href.startswith("#") and (target := resolve(base, href))]
+
+
+def found_fields(html: str) -> dict:
+    """The page's template, and whether its title, description and date are there and not blank."""
+    p = _parsed(html)
+    fields = _fields(p)
+    return {"template": p.template, **{k: bool((fields[k] or "").strip()) for k in ("title", "description", "date")}}
+
+
+def _links(html: pd.Series) -> pd.Series:
     return html.map(page_links)
 
 
-@F.pandas_udf(ARTICLE_TYPE)
-def article_udf(html: pd.Series) -> pd.DataFrame:
-    rows = [article_fields(h) or {"title": None, "description": None, "content": None, "date": None}
-            for h in html]
-    return pd.DataFrame(rows, columns=["title", "description", "content", "date"])
+def _targets(html: pd.Series, base: pd.Series) -> pd.Series:
+    return pd.Series([link_targets(h, b) for h, b in zip(html, base)], dtype=object)
+
+
+def _canonical(html: pd.Series, base: pd.Series) -> pd.Series:
+    return pd.Series([canonical_url(h, b) for h, b in zip(html, base)], dtype=object)
+
+
+def _articles(html: pd.Series) -> pd.DataFrame:
+    rows = [article_fields(h) or {} for h in html]
+    return pd.DataFrame(rows, columns=ARTICLE_TYPE.names, dtype=object)
+
+
+def _found(html: pd.Series) -> pd.DataFrame:
+    return pd.DataFrame([found_fields(h) for h in html], columns=FOUND_TYPE.names)
 
 
-@F.pandas_udf(RESOLVED_TYPE)
-def resolve_udf(base: pd.Series, href: pd.Series) -> pd.DataFrame:
-    rows = [resolve(b, h) or {"url": None, "host": None} for b, h in zip(base, href)]
-    return pd.DataFrame(rows, columns=["url", "host"])
+# Marked as non-deterministic so that the planner never copies them into a filter,
+# which would parse every page twice.
+links_udf = F.pandas_udf(_links, LINK_TYPE).asNondeterministic()
+targets_udf = F.pandas_udf(_targets, TARGETS_TYPE).asNondeterministic()
+canonical_udf = F.pandas_udf(_canonical, T.StringType()).asNondeterministic()
+article_udf = F.pandas_udf(_articles, ARTICLE_TYPE).asNondeterministic()
+found_udf = F.pandas_udf(_found, FOUND_TYPE).asNondeterministic()

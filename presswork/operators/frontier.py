@@ -10,6 +10,8 @@ split.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -116,6 +118,14 @@ def drain_frontier(queue: DataFrame, processed: DataFrame) -> DataFrame:
     return queue.join(processed, ["category", "url"], "left_anti")
 
 
+def run_counts(queue: DataFrame, saved: DataFrame, left: DataFrame) -> DataFrame:
+    """Per category: queue rows before a run, articles it stored, and queue rows left."""
+    steps = {"queued": queue, "stored": saved, "remaining": left}
+    marked = [df.select("category", F.lit(name).alias("step")) for name, df in steps.items()]
+    return (reduce(DataFrame.unionByName, marked).groupBy("category")
+            .agg(*[F.count_if(F.col("step") == name).alias(name) for name in steps]))
+
+
 def extend_frontier(queue: DataFrame, new_rows: DataFrame) -> DataFrame:
     """The old queue in entry_id order, then the new rows in fetch_id order,
     numbered by ``position``; new rows carry a null ``sub``."""
@@ -168,6 +178,11 @@ def latest_fetch_per_url(fetches: DataFrame) -> DataFrame:
     return first_per_key(ok, ["url"], [F.desc("fetched_at"), F.desc("fetch_id")])
 
 
+def fetches_of(fetches: DataFrame, queue: DataFrame) -> DataFrame:
+    """The fetches whose URL is in ``queue``, so that no other page's HTML is moved."""
+    return fetches.join(queue.select("url").distinct(), "url", "left_semi")
+
+
 def attach_pages(pending: DataFrame, pages: DataFrame) -> DataFrame:
     """Each pending queue row with its page (or nulls); ``failed`` when no page."""
     return (pending.join(pages.select("url", "fetch_id", "html"), "url", "left")
@@ -193,17 +208,16 @@ def listing_pages(fetches: DataFrame, valid_sections: DataFrame) -> DataFrame:
     return pages.join(broadcast_bounded(sections, MAX_BROADCAST_SECTIONS), ["category", "sub"], "left_semi")
 
 
-def same_host_links(links: DataFrame, host: str = SITE_HOST) -> DataFrame:
-    """Links resolved against their page URL and kept when on ``host``; empty and
-    '#' hrefs are skipped first."""
-    usable = links.where((F.col("href") != "") & ~F.col("href").startswith("#"))
-    resolved = usable.withColumn("_r", html.resolve_udf(F.col("url"), F.col("href")))
-    return (resolved.where(F.col("_r.host") == host)
-            .withColumn("url", F.col("_r.url")).drop("_r"))
+def link_targets(pages: DataFrame, *carry: str) -> DataFrame:
+    """One row per usable link of each page: fetch_id, url (of the page), the ``carry``
+    columns, pos, and the link's resolved ``target`` and ``host``."""
+    keep = ["fetch_id", "url", *carry]
+    found = pages.select(*keep, html.targets_udf("html", "url").alias("_links"))
+    return (found.select(*keep, F.explode("_links").alias("_link"))
+            .select(*keep, "_link.pos", F.col("_link.url").alias("target"), "_link.host"))
 
 
 def collect_urls(fetches: DataFrame, valid_sections: DataFrame, host: str = SITE_HOST) -> DataFrame:
     """Same-host links of validated listing pages, tagged with their section."""
-    pages = listing_pages(fetches, valid_sections)
-    links = page_links(pages, "category", "sub")
-    return same_host_links(links, host).select("fetch_id", "pos", "category", "sub", "url")
+    links = link_targets(listing_pages(fetches, valid_sections), "category", "sub")
+    return links.where(F.col("host") == host).select("fetch_id", "pos", "category", "sub", F.col("target").alias("url"))

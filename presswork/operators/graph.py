@@ -15,8 +15,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presswork.functions import html
-from presswork.operators.frontier import latest_fetch_per_url, page_links
+from presswork.operators.frontier import latest_fetch_per_url, link_targets
 from presswork.session import broadcast_bounded
 
 # A BFS level up to this many pages is broadcast to the scan of the edges.
@@ -27,10 +26,7 @@ def link_edges(pages: DataFrame, pages_only: bool = True) -> DataFrame:
     """Distinct (src, dst): every non-empty, non-'#' href of a page resolved
     against the page URL, other than the page itself. With ``pages_only`` the
     target must be another page's URL; without it, targets may be any URL."""
-    links = page_links(pages.select("fetch_id", "url", "html"))
-    usable = links.where((F.col("href") != "") & ~F.col("href").startswith("#"))
-    resolved = (usable.select(F.col("url").alias("src"),
-                              html.resolve_udf(F.col("url"), F.col("href"))["url"].alias("dst"))
+    resolved = (link_targets(pages).select(F.col("url").alias("src"), F.col("target").alias("dst"))
                 .where(F.col("dst").isNotNull() & (F.col("src") != F.col("dst"))))
     if pages_only:
         resolved = resolved.join(pages.select(F.col("url").alias("dst")), "dst", "left_semi")

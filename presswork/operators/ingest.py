@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from presswork.functions import html, text
 from presswork.operators.dedup import first_per_key
-from presswork.operators.frontier import drain_frontier, latest_fetch_per_url, pending_urls
+from presswork.operators.frontier import drain_frontier, fetches_of, latest_fetch_per_url, pending_urls
 from presswork.operators.ordering import number_rows
 
 # Articles accepted per section in one run.
@@ -42,7 +42,7 @@ def crawl_attempts(queue: DataFrame, articles: DataFrame, fetches: DataFrame) ->
     year, and ``outcome``: ``failed`` (no usable page), ``rejected`` (too old,
     undated or of the wrong length) or ``accepted``."""
     pending = pending_urls(queue, articles)
-    pages = latest_fetch_per_url(fetches.where(F.col("kind") == "article"))
+    pages = latest_fetch_per_url(fetches_of(fetches.where(F.col("kind") == "article"), pending))
     joined = pending.join(pages.select("url", "fetch_id", "html"), "url", "left")
     parsed = joined.select(
         "entry_id", "category", F.col("sub").alias("sub_category"), "url", "fetch_id",

@@ -13,8 +13,8 @@ from presswork.functions.urls import url_id as url_id_expr
 from presswork.operators import frontier, ingest
 from presswork.operators.corpus import select_categories
 from presswork.operators.ordering import number_rows
-from presswork.session import Tables, ship_package
-from presswork.sources import sinks
+from presswork.session import Tables, new_work_dir, ship_package
+from presswork.sources import queues, sinks
 from presswork.sources.taxonomy import scan_taxonomy, taxonomy_sections
 from presswork.sources.taxonomy import scan_valid_sections as scan_valid_sections_table
 
@@ -56,12 +56,15 @@ def pending_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
     return frontier.pending_urls(t.url_queue, t.news_articles).select("entry_id", "category", "sub", "url")
 
 
-def drain_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The queue without URLs stored or fetched for their category."""
+def drain_frontier(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The queue without URLs stored or fetched for their category.
+
+    It becomes the next snapshot of ``{out_dir}/queue``, which later runs there go on from.
+    """
     t = Tables(spark, tables_dir)
+    store = f"{out_dir.rstrip('/') if out_dir else new_work_dir(spark, 'drain')}/queue"
     processed = frontier.processed_urls(t.news_articles, t.page_fetches)
-    return (frontier.drain_frontier(t.url_queue, processed)
-            .select("entry_id", "category", "sub", "url", "queued_at"))
+    return queues.publish(frontier.drain_frontier(queues.current(spark, store, t.url_queue), processed), store)
 
 
 def extend_frontier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -100,7 +103,8 @@ def attach_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pending queue rows with the HTML of their latest successful fetch."""
     t = Tables(spark, tables_dir)
     pending = frontier.pending_urls(t.url_queue, t.news_articles)
-    return frontier.attach_pages(pending, frontier.latest_fetch_per_url(t.page_fetches))
+    pages = frontier.latest_fetch_per_url(frontier.fetches_of(t.page_fetches, pending))
+    return frontier.attach_pages(pending, pages)
 
 
 def extract_links(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -139,55 +143,61 @@ def ingest_articles(spark: SparkSession, tables_dir: str, out_dir: str | None =
     most five per section are stored, in queue order, with ingest_seq values
     after the store's maximum. Returns the new articles.
 
-    With ``out_dir``, the new articles are appended to the JSON-lines article
-    store ``{out_dir}/articles``; the queue without every URL now stored in its
-    category (failed, rejected and over-quota URLs stay queued) is written as a
-    Parquet snapshot under ``{out_dir}/queue``; and the articles are read back
-    from the store, so the pages are parsed once. A later run into the same folder
-    stores none of them again and continues their numbers. ``categories`` restricts the
-    run, and the queue it rewrites, to those categories.
+    With ``out_dir``, the run starts from the queue and the articles that earlier runs
+    left there. It appends the new articles to the JSON-lines store ``{out_dir}/articles``,
+    and then publishes the queue without every URL now stored in its category (failed,
+    rejected and over-quota URLs stay) as the next snapshot of ``{out_dir}/queue``, and
+    its counts per category under ``{out_dir}/counts``. ``categories`` restricts
+    the run to those categories; the others' queue rows stay as they are.
     """
     ship_package(spark)
     t = Tables(spark, tables_dir)
-    queue, articles = t.url_queue, t.news_articles
-    if categories is not None:
-        queue, articles = select_categories(queue, categories), select_categories(articles, categories)
-    known, seqs = articles.select("category", "url"), t.news_articles.select("ingest_seq")
-    if out_dir is not None:
-        # What earlier runs stored there is known too.
-        earlier = sinks.read_jsonl_store(spark, f"{out_dir.rstrip('/')}/articles", NEW_ARTICLE_SCHEMA)
-        known = known.unionByName(earlier.select("category", "url")).checkpoint(eager=True)
-        seqs = seqs.unionByName(earlier.select("ingest_seq"))
-    top = seqs.agg(F.max("ingest_seq")).first()[0] or 0
-    new, _ = ingest.ingest(queue, known, t.page_fetches, after_seq=top)
     if out_dir is None:
-        return new
+        queue, articles = t.url_queue, t.news_articles
+        top = articles.agg(F.max("ingest_seq")).first()[0] or 0
+        if categories is not None:
+            queue, articles = select_categories(queue, categories), select_categories(articles, categories)
+        return ingest.ingest(queue, articles, t.page_fetches, after_seq=top)[0]
     out = out_dir.rstrip("/")
+    queue = queues.current(spark, f"{out}/queue", t.url_queue)
+    earlier = sinks.read_jsonl_store(spark, f"{out}/articles", NEW_ARTICLE_SCHEMA)
+    known = (t.news_articles.select("category", "url", "ingest_seq")
+             .unionByName(earlier.select("category", "url", "ingest_seq")).checkpoint(eager=True))
+    top = known.agg(F.max("ingest_seq")).first()[0] or 0
+    asked = queue if categories is None else select_categories(queue, categories)
+    new, _ = ingest.ingest(asked, known, t.page_fetches, after_seq=top)
     batch = sinks.append_jsonl(new, f"{out}/articles", ["ingest_seq"])
     written = spark.read.schema(NEW_ARTICLE_SCHEMA).json(batch)
-    stored = (known.unionByName(written.select("category", "url"))
-              .where(F.col("url").isNotNull()).distinct())
-    frontier.drain_frontier(queue, stored).write.parquet(
-        f"{out}/queue/{batch.rsplit('/', 1)[-1].replace('batch-', 'snapshot-')}")
+    stored = frontier.stored_urls(known.select("category", "url").unionByName(written.select("category", "url")))
+    if categories is not None:
+        stored = select_categories(stored, categories)
+    left = queues.publish(frontier.drain_frontier(queue, stored), f"{out}/queue")
+    counts = frontier.run_counts(asked, written, left if categories is None else select_categories(left, categories))
+    counts.write.json(f"{out}/counts/{batch.rsplit('/', 1)[-1]}")
     return written
 
 
-def refresh_frontier(spark: SparkSession, tables_dir: str, categories: list[str] | None = None) -> DataFrame:
+def refresh_frontier(spark: SparkSession, tables_dir: str, categories: list[str] | None = None,
+                     out_dir: str | None = None) -> DataFrame:
     """Links found on validated listing pages that their category has neither
-    queued nor stored, numbered with entry ids after the queue's maximum.
-    ``categories`` restricts the run to those categories' sections."""
+    queued nor stored, with entry ids after the queue's maximum.
+
+    The next snapshot of ``{out_dir}/queue`` holds the queue as it was, and these after it.
+    ``categories`` restricts the run to those categories' sections.
+    """
     ship_package(spark)
     t = Tables(spark, tables_dir)
-    sections = scan_valid_sections_table(t.section_checks)
-    queue, articles = t.url_queue, t.news_articles
+    store = f"{out_dir.rstrip('/') if out_dir else new_work_dir(spark, 'refresh')}/queue"
+    queue, sections = queues.current(spark, store, t.url_queue), scan_valid_sections_table(t.section_checks)
     if categories is not None:
         sections = select_categories(sections, categories)
-        queue, articles = select_categories(queue, categories), select_categories(articles, categories)
-    found = frontier.collect_urls(t.page_fetches, sections)
-    fresh = frontier.new_urls(found, queue, articles)
-    top = t.url_queue.agg(F.max("entry_id")).first()[0] or 0
-    numbered = number_rows(fresh, ["fetch_id", "pos"], name="_n")
-    return numbered.select("category", "sub", "url", (F.col("_n") + F.lit(top)).alias("entry_id"))
+    fresh = frontier.new_urls(frontier.collect_urls(t.page_fetches, sections), queue, t.news_articles)
+    top = queue.agg(F.max("entry_id")).first()[0] or 0
+    rows = number_rows(fresh, ["fetch_id", "pos"], name="_n").select(
+        (F.col("_n") + F.lit(top)).alias("entry_id"), "category", "sub", "url",
+        F.current_timestamp().cast("timestamp_ntz").alias("queued_at"))
+    extended = queues.publish(queue.unionByName(rows), store)
+    return extended.where(F.col("entry_id") > top).select("category", "sub", "url", "entry_id")
 
 
 def scan_valid_sections(spark: SparkSession, tables_dir: str) -> DataFrame:
