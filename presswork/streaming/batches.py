@@ -48,23 +48,20 @@ def publish(df: DataFrame, store: str, batch_id: int) -> bool:
     return True
 
 
+def published(spark: SparkSession, store: str, before: int | None = None) -> list[int]:
+    """The ids of all published batches (optionally only those below ``before``), ascending."""
+    fs, p = _fs(spark, store)
+    names = [st.getPath().getName() for st in fs.listStatus(p)] if fs.exists(p) else []
+    ids = sorted(int(n.split("=", 1)[1]) for n in names if n.startswith("batch="))
+    return ids if before is None else [i for i in ids if i < before]
+
+
 def read_batches(spark: SparkSession, store: str, schema: str, before: int | None = None) -> DataFrame:
     """Rows of all published batches (optionally only those below ``before``),
     with their ``batch`` id."""
-    fs, p = _fs(spark, store)
-    empty = spark.createDataFrame([], f"{schema}, batch bigint")
-    if not fs.exists(p):
-        return empty
-    ids = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith("batch="):
-            ids.append(int(name.split("=", 1)[1]))
-    if before is not None:
-        ids = [i for i in ids if i < before]
-    if not ids:
-        return empty
-    paths = [batch_path(store, i) for i in sorted(ids)]
+    paths = [batch_path(store, i) for i in published(spark, store, before)]
+    if not paths:
+        return spark.createDataFrame([], f"{schema}, batch bigint")
     df = spark.read.schema(schema).parquet(*paths)
     return df.withColumn("batch", F.regexp_extract(F.col("_metadata.file_path"), r"batch=(\d+)", 1).cast("bigint"))
 
