@@ -4,7 +4,8 @@ import re
 import pytest
 import xxhash
 
-from presswork.llm import components, queries, simhash
+from presswork.llm import queries, simhash
+from presswork.operators import components
 from tests.llm.helpers import documents, groups_of
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
