@@ -10,18 +10,19 @@ own model pass a ``tokenizer_factory`` instead.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from presswork.sources.files import load_model, save_model
+
 WORD_START = "▁"
 BOS_ID, PAD_ID, EOS_ID, UNK_ID = 0, 1, 2, 3
 MAX_INPUT_TOKENS = 1024
 MAX_TARGET_TOKENS = 256
-# A model vocabulary; beyond this it is not shipped to executors.
-MAX_VOCAB = 2_000_000
 
 
 class GreedyPieceTokenizer:
@@ -57,32 +58,29 @@ class GreedyPieceTokenizer:
         return ids[: limit - 1] + [self.eos_id]
 
 
-def vocab_tokenizer_factory(vocab: DataFrame) -> Callable[[], GreedyPieceTokenizer]:
-    """A picklable factory for the greedy tokenizer of a (fixed-size) vocabulary
-    table. The piece map is checked against ``MAX_VOCAB`` before it is shipped."""
-    regular = vocab.where(~F.col("special")).select("piece", "token_id")
-    if regular.limit(MAX_VOCAB + 1).count() > MAX_VOCAB:
-        raise ValueError("vocabulary too large to ship to executors")
-    pieces = {r["piece"]: int(r["token_id"]) for r in regular.toLocalIterator()}
-    bc = vocab.sparkSession.sparkContext.broadcast(pieces)
+def _pieces_file(vocab: DataFrame) -> str:
+    """The regular (non-special) pieces, written where every task can read them."""
+    return save_model(vocab.where(~F.col("special")).select("piece", "token_id"), "vocabulary")
+
+
+def _tokenizer(path: str) -> GreedyPieceTokenizer:
+    pieces = load_model(path)
+    return GreedyPieceTokenizer(dict(zip(pieces["piece"].to_pylist(), pieces["token_id"].to_pylist())))
 
-    def factory() -> GreedyPieceTokenizer:
-        return GreedyPieceTokenizer(bc.value)
-    return factory
+
+def _decoder(path: str) -> dict[int, str]:
+    pieces = load_model(path)
+    return dict(zip(pieces["token_id"].to_pylist(), pieces["piece"].to_pylist()))
+
+
+def vocab_tokenizer_factory(vocab: DataFrame) -> Callable[[], GreedyPieceTokenizer]:
+    """A picklable factory for the greedy tokenizer of a vocabulary table."""
+    return partial(_tokenizer, _pieces_file(vocab))
 
 
 def vocab_decoder_factory(vocab: DataFrame) -> Callable[[], dict[int, str]]:
-    """A picklable factory for the id -> piece map of the regular (non-special)
-    pieces, checked against ``MAX_VOCAB`` before it is broadcast."""
-    regular = vocab.where(~F.col("special")).select("token_id", "piece")
-    if regular.limit(MAX_VOCAB + 1).count() > MAX_VOCAB:
-        raise ValueError("vocabulary too large to ship to executors")
-    pieces = {int(r["token_id"]): r["piece"] for r in regular.toLocalIterator()}
-    bc = vocab.sparkSession.sparkContext.broadcast(pieces)
-
-    def factory() -> dict[int, str]:
-        return bc.value
-    return factory
+    """A picklable factory for the id -> piece map of a vocabulary's regular pieces."""
+    return partial(_decoder, _pieces_file(vocab))
 
 
 def decode_ids(ids: Column, decoder_factory: Callable[[], dict[int, str]]) -> Column:

@@ -8,6 +8,8 @@ length bounds, repeated n-gram blocking, early stopping) are passed through.
 
 from __future__ import annotations
 
+import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -42,3 +44,28 @@ class LeadWords:
 
     def __call__(self, texts: list[str], options: dict) -> list[str]:
         return [" ".join(t.split()[: self.n]) for t in texts]
+
+
+class CentralSentences:
+    """Extractive summaries from the whole text: the sentences with the words that it uses most.
+
+    Sentences join, best first, as long as ``n`` words are not exceeded (a longer best one stays
+    whole), and stand in the order of the text.
+    """
+
+    def __init__(self, n: int = 50):
+        self.n = n
+
+    def __call__(self, texts: list[str], options: dict) -> list[str]:
+        return [self.summary(t) for t in texts]
+
+    def summary(self, text: str) -> str:
+        sentences = [s.split() for s in re.split(r"(?<=[.!?])\s+|\n+", text) if s.strip()]
+        counts = Counter(w.lower() for s in sentences for w in set(s))
+        weight = [sum(counts[w.lower()] for w in s) / len(s) for s in sentences]
+        chosen, room = [], self.n
+        for i in sorted(range(len(sentences)), key=lambda i: -weight[i]):
+            if not chosen or len(sentences[i]) <= room:
+                chosen.append(i)
+                room -= len(sentences[i])
+        return " ".join(w for i in sorted(chosen) for w in sentences[i])

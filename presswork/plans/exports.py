@@ -6,6 +6,8 @@ checkpoint folder), and returns what it wrote, read back."""
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from presswork.operators.corpus import ARTICLE_COLUMNS, EXPORT_COLUMNS
 from presswork.plans.corpus import CURATED_COLUMNS
 from presswork.session import Tables, new_work_dir, ship_package
 from presswork.sources import sinks, xlsx
+from presswork.sources.jsonl import path_exists
 from presswork.sources.taxonomy import scan_taxonomy, taxonomy_sections
 
 ARTICLE_SCHEMA = ("ingest_seq bigint, category string, sub_category string, url string, title string, "
@@ -62,11 +65,16 @@ def append_json_array(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 def export_xlsx(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the articles to workbooks with the export columns, read back."""
+    """Export the articles to workbooks with the export columns, read back.
+    Without an article table, that is logged and nothing is written."""
     ship_package(spark)
     out = out_dir or new_work_dir(spark, "xlsx")
+    source = Tables(spark, tables_dir).path("news_articles")
+    if not path_exists(spark, source):
+        logging.getLogger(__name__).warning("nothing to export: %s is missing", source)
+        return spark.createDataFrame([], EXPORT_SCHEMA)
     arts = _articles(spark, tables_dir).select("ingest_seq", *EXPORT_COLUMNS)
-    xlsx.export_xlsx(arts, out, ["ingest_seq"]).collect()
+    xlsx.export_xlsx(arts, out, ["ingest_seq"])
     return xlsx.read_xlsx(spark, out, EXPORT_SCHEMA).select(*EXPORT_COLUMNS)
 
 
@@ -84,7 +92,7 @@ def finalize_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None =
     sinks.write_json_arrays(final.select("position", *EXPORT_COLUMNS), f"{out}/master-json", ["position"],
                             position="position", total=total)
     xlsx.export_xlsx(final.select("position", *EXPORT_COLUMNS), f"{out}/master-xlsx", ["position"],
-                     position="position", total=total).collect()
+                     position="position", total=total)
     return final
 
 

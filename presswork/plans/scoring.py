@@ -3,11 +3,14 @@ padded label ids) and ``token_vocab`` (the model's subword pieces)."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presswork.operators import scoring
-from presswork.session import Tables, ship_package
+from presswork.operators import beam, corpus, inference, scoring, split, summarizer
+from presswork.session import Tables, new_work_dir, ship_package
+from presswork.sources.files import save_model
 
 
 def _inputs(spark, tables_dir):
@@ -79,13 +82,11 @@ def lead_baseline_report(spark: SparkSession, tables_dir: str, words: int = 50)
     """ROUGE of a lead-``words`` extractive baseline against stored descriptions,
     per category of the curated corpus: how much of each description the opening
     of the article already covers."""
-    from presswork.operators import corpus, inference
-
     ship_package(spark)
     arts = Tables(spark, tables_dir).news_articles
     rows = corpus.curated_rows(arts).where(F.col("content").isNotNull() & F.col("description").isNotNull())
     texts = rows.select(F.col("category").alias("model_id"), F.col("ingest_seq").alias("pair_id"),
-                        inference.summarize(F.col("content"), _lead_factory(words)).alias("prediction"),
+                        inference.summarize(F.col("content"), partial(inference.LeadWords, words)).alias("prediction"),
                         F.col("description").alias("reference"))
     per_pair = scoring.score_rows(scoring.tokenized(texts), lsum=False)
     return (per_pair.groupBy(F.col("model_id").alias("category"))
@@ -97,20 +98,34 @@ def summarize_articles(spark: SparkSession, tables_dir: str, model_factory=None,
                        words: int = 50) -> DataFrame:
     """Summaries of every curated article with content (first stored row per
     URL), produced in batches on the executors by ``model_factory`` (built
-    once per task; generation options pass through). Without a model, the
-    lead-``words`` extractive baseline is used."""
-    from presswork.operators import corpus, inference
-
+    once per task; generation options pass through). Without a model, the article's
+    central sentences, about ``words`` words, are its summary."""
     ship_package(spark)
     rows = corpus.curated_rows(Tables(spark, tables_dir).news_articles).where(F.col("content").isNotNull())
-    model = model_factory or _lead_factory(words)
+    model = model_factory or partial(inference.CentralSentences, words)
     return rows.select("ingest_seq", "category", "url",
                        inference.summarize(F.col("content"), model, options).alias("summary"))
 
 
-def _lead_factory(words: int):
-    from presswork.operators.inference import LeadWords
+def summarize_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A summary of every article of ``summary_pairs`` by beam search in the next-word model ``summary_model``.
+
+    The model is written to the shared folder, and each task reads it from there.
+    """
+    ship_package(spark)
+    t = Tables(spark, tables_dir)
+    model = partial(beam.NextWordModel, save_model(t.summary_model, "summary-model"))
+    return t.summary_pairs.where(F.col("article").isNotNull()).select(
+        "pair_id", inference.summarize(F.col("article"), model).alias("summary"))
 
-    def factory():
-        return LeadWords(words)
-    return factory
+
+def train_summarizer(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fit the span summarizer on nine tenths of the pairs, and summarize the held-out articles
+    with the epoch that does best on them. Every epoch's model is kept in ``out_dir``."""
+    ship_package(spark)
+    pairs = Tables(spark, tables_dir).summary_pairs.where("article IS NOT NULL AND summary IS NOT NULL")
+    parted = split.train_validation_split(pairs)
+    held_out = parted.where("split = 'validation'")
+    best = summarizer.fit(parted.where("split = 'train'"), held_out, out_dir or new_work_dir(spark, "summarizer"))
+    place, words = summarizer.load(spark, best)
+    return held_out.select("pair_id", summarizer.span_summary(F.col("article"), F.lit(place), F.lit(words)).alias("summary"))

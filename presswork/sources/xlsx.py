@@ -1,53 +1,72 @@
-"""Spreadsheet export: one minimal Office Open XML workbook per shard, written by
-the executors, with a header row and no index column.
-
-Cells hold inline strings or numbers, so no shared-string table has to be
-built for a whole workbook; a null is an absent cell. Text is cut at 32,767
-characters (the format's cell limit) and characters that XML 1.0 cannot carry
-are dropped. Workbooks are written through the local file API of each
-executor, so the target folder must be mounted on every executor.
+"""Spreadsheet export: one Office Open XML workbook per shard, written by the
+executors, with a header row and no index column.
+
+Cells hold inline strings or numbers, so no shared-string table has to be built for a
+whole workbook, and rows are written as they arrive; a null is an absent cell. A cell
+takes 32,767 characters: longer text goes on in the second sheet, whose rows name the
+row and column that they continue. Characters that XML can't carry are written in the
+format's own ``_x0000_`` notation.
+
+An export is a snapshot folder that counts once it is complete, and replaces the one before.
+Workbooks go through Arrow's file systems, so local, HDFS and object-store paths work.
 """
 
 from __future__ import annotations
 
 import io
-import os
 import re
+import tempfile
+import uuid
 import zipfile
-from collections.abc import Iterator
-from xml.sax.saxutils import escape
+from collections.abc import Iterable, Iterator
+from itertools import groupby
+from xml.sax.saxutils import escape, unescape
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswork.operators.ordering import number_rows
+from presswork.sources.sinks import current_parts, new_snapshot
 
 MAX_SHEET_ROWS = 1_048_575
 ROWS_PER_WORKBOOK = 50_000
 MAX_CELL_CHARS = 32_767
-_BAD_XML = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f￾￿]")
+SHEETS = ("Sheet1", "Continued")
+# What XML can't carry or would change, and underscores that would read as the notation for it.
+_SPECIAL = re.compile("[\x00-\x08\x0b-\x1f\ufffe\uffff]|_(?=x[0-9A-Fa-f]{4}_)")
+_NOTED = re.compile("_x([0-9A-Fa-f]{4})_")
 _NS = "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
 _REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
 _PKG = "http://schemas.openxmlformats.org/package/2006/relationships"
-
-_CONTENT_TYPES = (
-    '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
-    '<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
-    '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
-    '<Default Extension="xml" ContentType="application/xml"/>'
-    '<Override PartName="/xl/workbook.xml" '
-    'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.sheet.main+xml"/>'
-    '<Override PartName="/xl/worksheets/sheet1.xml" '
-    'ContentType="application/vnd.openxmlformats-officedocument.spreadsheetml.worksheet+xml"/>'
-    '</Types>')
-_ROOT_RELS = (f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><Relationships xmlns="{_PKG}">'
-              f'<Relationship Id="rId1" Type="{_REL}/officeDocument" Target="xl/workbook.xml"/></Relationships>')
-_WORKBOOK = (f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><workbook xmlns="{_NS}" xmlns:r="{_REL}">'
-             '<sheets><sheet name="Sheet1" sheetId="1" r:id="rId1"/></sheets></workbook>')
-_WORKBOOK_RELS = (f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><Relationships xmlns="{_PKG}">'
-                  f'<Relationship Id="rId1" Type="{_REL}/worksheet" Target="worksheets/sheet1.xml"/>'
-                  '</Relationships>')
+_MIME = "application/vnd.openxmlformats-officedocument.spreadsheetml"
+_XML = '<?xml version="1.0" encoding="UTF-8" standalone="yes"?>'
+
+
+def _each_sheet(part: str) -> str:
+    return "".join(part.format(n=n, name=name) for n, name in enumerate(SHEETS, start=1))
+
+
+_PARTS = {
+    "[Content_Types].xml": (
+        f'{_XML}<Types xmlns="http://schemas.openxmlformats.org/package/2006/content-types">'
+        '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
+        '<Default Extension="xml" ContentType="application/xml"/>'
+        f'<Override PartName="/xl/workbook.xml" ContentType="{_MIME}.sheet.main+xml"/>'
+        + _each_sheet(f'<Override PartName="/xl/worksheets/sheet{{n}}.xml" ContentType="{_MIME}.worksheet+xml"/>')
+        + '</Types>'),
+    "_rels/.rels": (
+        f'{_XML}<Relationships xmlns="{_PKG}">'
+        f'<Relationship Id="rId1" Type="{_REL}/officeDocument" Target="xl/workbook.xml"/></Relationships>'),
+    "xl/workbook.xml": (
+        f'{_XML}<workbook xmlns="{_NS}" xmlns:r="{_REL}"><sheets>'
+        + _each_sheet('<sheet name="{name}" sheetId="{n}" r:id="rId{n}"/>') + '</sheets></workbook>'),
+    "xl/_rels/workbook.xml.rels": (
+        f'{_XML}<Relationships xmlns="{_PKG}">'
+        + _each_sheet(f'<Relationship Id="rId{{n}}" Type="{_REL}/worksheet" Target="worksheets/sheet{{n}}.xml"/>')
+        + '</Relationships>'),
+}
 
 
 def _letter(i: int) -> str:
@@ -59,68 +78,88 @@ def _letter(i: int) -> str:
     return s
 
 
-def _cell(ref: str, v) -> str:
-    if v is None or (isinstance(v, float) and v != v):
-        return ""
-    if isinstance(v, (int, float)) and not isinstance(v, bool):
-        return f'<c r="{ref}"><v>{int(v) if float(v).is_integer() else v}</v></c>'
-    text = _BAD_XML.sub("", str(v))[:MAX_CELL_CHARS]
-    return f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{escape(text)}</t></is></c>'
-
-
-def workbook_bytes(columns: list[str], rows) -> bytes:
-    """A one-sheet workbook: header row, then one row per item of ``rows``."""
-    letters = [_letter(i) for i in range(len(columns))]
-    sheet = io.StringIO()
-    sheet.write(f'<?xml version="1.0" encoding="UTF-8" standalone="yes"?><worksheet xmlns="{_NS}"><sheetData>')
-    sheet.write('<row r="1">' + "".join(_cell(f"{letters[i]}1", c) for i, c in enumerate(columns)) + "</row>")
-    for n, row in enumerate(rows, start=2):
-        sheet.write(f'<row r="{n}">' + "".join(_cell(f"{letters[i]}{n}", v) for i, v in enumerate(row)) + "</row>")
-    sheet.write("</sheetData></worksheet>")
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
-        zf.writestr("[Content_Types].xml", _CONTENT_TYPES)
-        zf.writestr("_rels/.rels", _ROOT_RELS)
-        zf.writestr("xl/workbook.xml", _WORKBOOK)
-        zf.writestr("xl/_rels/workbook.xml.rels", _WORKBOOK_RELS)
-        zf.writestr("xl/worksheets/sheet1.xml", sheet.getvalue())
-    return buf.getvalue()
+def _row(number: int, values: Iterable) -> str:
+    cells = []
+    for i, v in enumerate(values):
+        ref = f"{_letter(i)}{number}"
+        if v is None or v != v:
+            continue
+        if isinstance(v, str):
+            text = escape(_SPECIAL.sub(lambda m: f"_x{ord(m[0]):04X}_", v))
+            cells.append(f'<c r="{ref}" t="inlineStr"><is><t xml:space="preserve">{text}</t></is></c>')
+        else:
+            cells.append(f'<c r="{ref}"><v>{int(v) if float(v).is_integer() else v}</v></c>')
+    return f'<row r="{number}">{"".join(cells)}</row>'
+
+
+def _pieces(text: str) -> list[str]:
+    """The text in pieces that fit a cell, which counts characters beyond U+FFFF twice."""
+    size = MAX_CELL_CHARS if max(text, default="") <= "\uffff" else MAX_CELL_CHARS // 2
+    return [text[i:i + size] for i in range(0, len(text), size)] or [""]
+
+
+def write_workbook(target, columns: list[str], rows: Iterable[Iterable]) -> int:
+    """Write a header and ``rows``, one at a time, as a workbook to the open file ``target``; returns their number."""
+    start, end = f'{_XML}<worksheet xmlns="{_NS}"><sheetData>'.encode(), b"</sheetData></worksheet>"
+    count, more = 0, 1
+    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf, tempfile.TemporaryFile() as continued:
+        for name, content in _PARTS.items():
+            zf.writestr(name, content)
+        with zf.open("xl/worksheets/sheet1.xml", "w", force_zip64=True) as sheet:
+            sheet.write(start + _row(1, columns).encode())
+            for count, row in enumerate(rows, start=1):
+                cells = []
+                for column, value in zip(columns, row):
+                    if isinstance(value, str) and len(value) > MAX_CELL_CHARS // 2:
+                        value, *rest = _pieces(value)
+                        for more, piece in enumerate(rest, start=more + 1):
+                            continued.write(_row(more, [count + 1, column, piece]).encode())
+                    cells.append(value)
+                sheet.write(_row(count + 1, cells).encode())
+            sheet.write(end)
+        continued.seek(0)
+        with zf.open("xl/worksheets/sheet2.xml", "w", force_zip64=True) as sheet:
+            sheet.write(start + _row(1, ["row", "column", "text"]).encode())
+            while block := continued.read(1 << 20):
+                sheet.write(block)
+            sheet.write(end)
+    return count
 
 
 _ROW = re.compile(r'<row r="(\d+)">(.*?)</row>', re.S)
 _CELL = re.compile(r'<c r="([A-Z]+)\d+"( t="inlineStr")?>(?:<is><t[^>]*>(.*?)</t></is>|<v>(.*?)</v>)</c>', re.S)
 
 
-def read_workbook(data: bytes) -> tuple[list[str], list[list]]:
-    """Header and rows of a workbook written by ``workbook_bytes``."""
-    from xml.sax.saxutils import unescape
-    with zipfile.ZipFile(io.BytesIO(data)) as zf:
-        xml = zf.read("xl/worksheets/sheet1.xml").decode("utf-8")
-    header: list[str] = []
-    rows: list[list] = []
-    for r, body in _ROW.findall(xml):
-        cells = {}
-        for col, is_str, text, num in _CELL.findall(body):
-            cells[col] = unescape(text) if is_str else (int(num) if re.fullmatch(r"-?\d+", num) else float(num))
-        if r == "1":
-            header = [cells[_letter(i)] for i in range(len(cells))]
-        else:
-            rows.append([cells.get(_letter(i)) for i in range(len(header))])
-    return header, rows
+def _read_sheet(zf: zipfile.ZipFile, name: str) -> dict[int, dict[str, object]]:
+    """Row number -> column letter -> value."""
+    def value(is_text, text, number):
+        if is_text:
+            return _NOTED.sub(lambda m: chr(int(m[1], 16)), unescape(text))
+        return int(number) if re.fullmatch(r"-?\d+", number) else float(number)
+
+    return {int(r): {col: value(*cell) for col, *cell in _CELL.findall(body)}
+            for r, body in _ROW.findall(zf.read(f"xl/worksheets/{name}.xml").decode("utf-8"))}
 
 
-def _local(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def read_workbook(data: bytes) -> tuple[list[str], list[list]]:
+    """Header and rows of a workbook written by ``write_workbook``."""
+    with zipfile.ZipFile(io.BytesIO(data)) as zf:
+        rows, continued = _read_sheet(zf, "sheet1"), _read_sheet(zf, "sheet2")
+    columns = {name: letter for letter, name in rows.pop(1).items()}
+    del continued[1]
+    for more in continued.values():
+        rows[more["A"]][columns[more["B"]]] += more["C"]
+    return list(columns), [[row.get(letter) for letter in columns.values()] for row in rows.values()]
 
 
-def export_xlsx(df: DataFrame, folder: str, order_by: list[str],
+def export_xlsx(df: DataFrame, out: str, order_by: list[str],
                 rows_per_workbook: int = ROWS_PER_WORKBOOK, position: str | None = None,
-                total: int | None = None) -> DataFrame:
+                total: int | None = None) -> str:
     """Write the non-key columns of ``df`` as workbooks of at most
-    ``rows_per_workbook`` rows, in ``order_by`` order; returns one row per
-    workbook (shard, path, rows). The ``order_by`` columns are not exported.
-    ``position`` names a column that already numbers the rows 1..n in order,
-    and ``total`` may then give n."""
+    ``rows_per_workbook`` rows, in ``order_by`` order, in place of those that ``out``
+    had. Returns the folder written, where a Parquet table lists the workbooks
+    (shard, path, rows). The ``order_by`` columns are not exported. ``position`` names a
+    column that already numbers the rows 1..n in order, and ``total`` may then give n."""
     if not 0 < rows_per_workbook <= MAX_SHEET_ROWS:
         raise ValueError("rows_per_workbook must be between 1 and 1,048,575")
     columns = [c for c in df.columns if c not in order_by]
@@ -131,39 +170,28 @@ def export_xlsx(df: DataFrame, folder: str, order_by: list[str],
     if total is None:
         total = numbered.agg(F.max("_pos")).first()[0] or 0
     n_shards = max(1, -(-total // rows_per_workbook))
-    target = _local(folder.rstrip("/"))
+    folder = new_snapshot(out)
 
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.makedirs(target, exist_ok=True)
-        current, rows, done = None, [], []
-
-        def flush():
-            if current is None:
-                return
-            path = os.path.join(target, f"part-{int(current):05d}.xlsx")
-            tmp = f"{path}.{os.getpid()}.tmp"
-            with open(tmp, "wb") as fh:
-                fh.write(workbook_bytes(columns, rows))
-            os.replace(tmp, path)
-            done.append((int(current), path, len(rows)))
-
-        for pdf in batches:
-            for rec in pdf.itertuples(index=False):
-                if rec[0] != current:
-                    flush()
-                    current, rows = rec[0], []
-                rows.append([None if (isinstance(v, float) and v != v) else v for v in rec[2:]])
-        flush()
-        yield pd.DataFrame(done, columns=["shard", "path", "rows"])
+        where, inner = fs.FileSystem.from_uri(folder)
+        records = (rec for pdf in batches for rec in pdf.itertuples(index=False, name=None))
+        for number, rows in groupby(records, key=lambda rec: rec[0]):
+            path, attempt = f"{inner}/part-{number:05d}.xlsx", f"{inner}/_{uuid.uuid4().hex}"
+            where.create_dir(inner, recursive=True)
+            with where.open_output_stream(attempt) as target:
+                count = write_workbook(target, columns, (rec[2:] for rec in rows))
+            where.move(attempt, path)
+            yield pd.DataFrame([(number, path, count)], columns=["shard", "path", "rows"])
 
     # Whole workbooks per task; never more tasks than the configured shuffle width.
     tasks = min(n_shards, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return (staged.repartition(tasks, "_shard").sortWithinPartitions("_shard", "_pos")
-            .mapInPandas(write, "shard bigint, path string, rows long"))
+    (staged.repartition(tasks, "_shard").sortWithinPartitions("_shard", "_pos")
+     .mapInPandas(write, "shard bigint, path string, rows long").write.parquet(folder))
+    return folder
 
 
 def read_xlsx(spark: SparkSession, folder: str, schema: str) -> DataFrame:
-    """Rows of every workbook under ``folder``, parsed on the executors."""
+    """Rows of every workbook of the newest export to ``folder``, parsed on the executors."""
     import json
 
     from pyspark.sql import types as T
@@ -179,7 +207,7 @@ def read_xlsx(spark: SparkSession, folder: str, schema: str) -> DataFrame:
             out.append(json.dumps([dict(zip(header, r)) for r in rows], ensure_ascii=False))
         return pd.Series(out)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(current_parts(spark, folder)[-1])
     parsed = files.select("path", F.from_json(parse("content"), T.ArrayType(struct)).alias("_rows"))
     return parsed.select("path", F.posexplode("_rows").alias("_row", "r")).select("path", "_row", *[
         F.col(f"r.{n}").alias(n) for n in names])

@@ -72,13 +72,14 @@ def test_progress_has_a_row_for_every_category(spark):
     assert got == {("c", 2, 1, 3, 1), ("n", 0, 0, 0, 0), ("s", 0, 1, 1, 0), ("z", 0, 0, 0, 0)}
 
 
-def test_summaries_are_the_lead_words_of_each_curated_article(spark, sf01):
+def test_each_curated_article_is_summarized_whole(spark, sf01):
+    from presswork.operators.inference import CentralSentences
     from presswork.plans import scoring as scoring_jobs
 
     arts = spark.read.parquet(os.path.join(sf01, "news_articles.parquet")).toPandas()
     firsts = (arts[arts.url.notna() & (arts.url != "")].sort_values("ingest_seq")
               .groupby("url").head(1))
-    want = {r.ingest_seq: " ".join(r.content.split()[:50]) for r in firsts.itertuples() if r.content is not None}
+    want = {r.ingest_seq: CentralSentences(50).summary(r.content) for r in firsts.itertuples() if r.content is not None}
     got = {r.ingest_seq: r.summary for r in scoring_jobs.summarize_articles(spark, sf01).collect()}
     assert got == want
 
