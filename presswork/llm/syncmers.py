@@ -51,10 +51,10 @@ def with_fingerprint(docs: DataFrame, text_col: str, name: str) -> DataFrame:
         return F.when((first == low) | (last == low), whole)
 
     found = lows.select(*others, F.sort_array(F.array_compact(F.transform("_lows", anchor))).alias("_anchors"))
-    few = found.select(*others, F.slice("_anchors", 1, 4 * KEPT).alias("_anchors"))
+    # Repeats go before the cut: a phrase that returns often would otherwise take the places of other anchors.
     once = F.filter("_anchors", lambda a, i: (i == 0) | (_hash(a) != _hash(F.get("_anchors", i - 1))))
     own = F.array(F.xxhash64(text).bitwiseAND(F.lit(~PLACES)))
-    return few.select(*others, F.when(F.size("_anchors") > 0, F.slice(once, 1, KEPT)).otherwise(own).alias(name))
+    return found.select(*others, F.when(F.size("_anchors") > 0, F.slice(once, 1, KEPT)).otherwise(own).alias(name))
 
 
 def _hash(anchor):

@@ -50,3 +50,12 @@ def test_anchors_match_their_definition(spark):
     places = {i for i in range(116) if min(h[i:i + 4]) in (h[i], h[i + 3])}
     got = {a & syncmers.PLACES for a in table.first()["print"]}
     assert got <= places and len(got) == min(len({tuple(words[i:i + 5]) for i in places}), syncmers.KEPT)
+
+
+def test_repeated_phrases_take_no_places_from_other_anchors(spark):
+    tail = " ".join(f"w{i}" for i in range(60))
+    texts = [tail, "so it goes on and on " * 400 + tail]
+    docs = documents(spark, list(enumerate(texts)))
+    alone, after = (r["print"] for r in syncmers.with_fingerprint(docs, "text", "print").orderBy("doc_id").collect())
+    hashes = lambda anchors: {a >> syncmers.PLACE_BITS for a in anchors}
+    assert len(after) < syncmers.KEPT and hashes(alone) < hashes(after)
