@@ -4,7 +4,9 @@ Texts become templates: every number, name and unit is a typed slot, and all
 other words are in lower case. Windows of the documents' templates are looked up
 among those of the benchmark. Where they agree, the slots tell a question from a
 chance likeness: each value of the benchmark must stand for one value
-throughout the passage. Everything is a DataFrame expression.
+throughout the passage, and windows where it does not are not counted. Equal
+numbers of different things (2 pens, 2 dollars) may change apart from each other.
+Everything is a DataFrame expression.
 """
 
 from __future__ import annotations
@@ -27,9 +29,16 @@ UNITS = ["mm", "cm", "km", "kg", "mg", "ml", "metres", "meters", "kilometres", "
          "months", "years", "dollars", "euros", "cents", "percent", "degrees"]
 #: The slots, which take part in no ordinary word: names, units, and any number.
 NAME, UNIT, NUMBER = "\u02b9", "\u02ba", "0"
+#: Stands for a point or comma inside a number. It is a letter, so the number stays one word.
+POINT = "\u02ec"
 BETWEEN_WORDS = r"[^\p{L}\p{N}]+"
 
 
+def whole_numbers(text):
+    """The text with ``POINT`` for each point or comma between two digits."""
+    return F.regexp_replace(text, r"[.,](?<=[0-9].)(?=[0-9])", POINT)
+
+
 def words(text):
     """The text's words and numbers in order, without empty ones at either end."""
     return F.split(F.regexp_replace(text, r"^[^\p{L}\p{N}]+|[^\p{L}\p{N}]+$", ""), BETWEEN_WORDS)
@@ -39,7 +48,7 @@ def template(text):
     """The text with typed slots: names (capitals inside a sentence), units after a number, numbers."""
     named = F.regexp_replace(text, r"(?=\p{Lu}\p{Ll})(?<=[\p{L}\p{N},;:] )[\p{L}\p{N}]+", NAME)
     measured = F.regexp_replace(named, rf"([0-9]) (?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f"$1 {UNIT}")
-    return F.lower(F.regexp_replace(measured, "[0-9]+", NUMBER))
+    return F.lower(F.regexp_replace(measured, f"[0-9][0-9{POINT}]*", NUMBER))
 
 
 def _is_slot(word):
@@ -65,9 +74,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
     """
     checkpoint_dir(docs.sparkSession)
     keyed = (docs.where(F.col(text_col).isNotNull())
-             .select(F.col(id_col).alias("doc_id"), F.col(text_col).alias("text"))
+             .select(F.col(id_col).alias("doc_id"), whole_numbers(F.col(text_col)).alias("text"))
              .withColumn("text_key", F.xxhash64("text")))
     items = (benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").distinct()
+             .select("item_id", whole_numbers(F.col("text")).alias("text"))
              .select("item_id", words(F.col("text")).alias("asked"), words(template(F.col("text"))).alias("shape")))
     short = WIDTH - STRIDE + 1
     sought = items.select(_windows("shape", short)).select("window").distinct()
@@ -94,21 +104,26 @@ def _score(texts: DataFrame, items: DataFrame) -> DataFrame:
     asked = items.groupBy("item_id").agg(F.first("asked").alias("asked"), F.first("shape").alias("item_shape"))
     slots = (passages.join(texts.select("text_key", "given"), "text_key").join(asked, "item_id")
              .select("text_key", "item_id", "places", _filled_slots().alias("slots")))
-    consistent = F.size("slots") == F.size(F.array_distinct(F.col("slots.asked")))
-    return (slots.where(consistent).groupBy("text_key", "item_id")
+    clashing = F.filter("slots", lambda s: F.exists("slots", lambda x: (x["value"] == s["value"]) & (x["given"] != s["given"])))
+    clear = F.filter("places", lambda p: ~F.exists("clashes", lambda at: at.between(p + 1, p + WIDTH)))
+    consistent = (slots.withColumn("clashes", F.transform(clashing, lambda s: s["at"]))
+                  .select("text_key", "item_id", "slots", clear.alias("places")).where(F.size("places") > 0))
+    return (consistent.groupBy("text_key", "item_id")
             .agg(F.size(F.array_distinct(F.flatten(F.collect_set("places")))).alias("found"),
-                 F.every(F.forall("slots", lambda s: s["asked"] == s["given"])).alias("verbatim"))
+                 F.every(F.forall("slots", lambda s: s["value"]["asked"] == s["given"])).alias("verbatim"))
             .join(sizes, "item_id")
             .select("text_key", "item_id", (F.col("found") / F.col("item_windows")).alias("coverage"), "verbatim"))
 
 
 def _filled_slots():
-    """The different (asked, given) values of the slots that a passage's windows cover."""
+    """(at, value, given) of the slots that a passage's windows cover; a number's value includes the word after it."""
     covered = F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p + 1, p + WIDTH))))
     slots = F.filter(covered, lambda i: _is_slot(F.element_at("item_shape", i)))
-    return F.array_distinct(F.transform(slots, lambda i: F.struct(
-        F.lower(F.element_at("asked", i)).alias("asked"),
-        F.lower(F.element_at("given", (i + F.col("shift")).cast("int"))).alias("given"))))
+    counted = lambda i: F.when(F.element_at("item_shape", i).startswith(NUMBER), F.lower(F.get("asked", i)))
+    return F.transform(slots, lambda i: F.struct(
+        i.alias("at"),
+        F.struct(F.lower(F.element_at("asked", i)).alias("asked"), F.coalesce(counted(i), F.lit("")).alias("counted")).alias("value"),
+        F.lower(F.element_at("given", (i + F.col("shift")).cast("int"))).alias("given")))
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

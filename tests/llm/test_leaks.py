@@ -19,6 +19,20 @@ def test_values_may_change_but_must_be_consistent(spark):
     assert found(spark, texts, [(1, twice)]) == {(0, 1): False, (2, 1): True}
 
 
+def test_equal_numbers_of_different_things_may_change_apart(spark):
+    pens = "Tom buys 2 pens for 2 dollars at the shop"
+    prices = "The two tickets cost 1.50 and 2.50 when they are bought at the door"
+    items = [(1, pens), (2, prices)]
+    texts = [pens.replace("2 pens", "3 pens").replace("2 dollars", "5 dollars"),
+             prices.replace("1.50", "3.25").replace("2.50", "4.75"), prices.replace("1.50", "12"), prices]
+    assert found(spark, texts, items) == {(0, 1): False, (1, 2): False, (2, 2): False, (3, 2): True}
+
+
+def test_a_clash_discounts_only_the_windows_around_it(spark):
+    item = "Take 5 apples and put 5 apples back " + "then look for the way home through the dark wood behind the old mill"
+    assert found(spark, [item.replace("5", "8", 1)], [(1, item)]) == {(0, 1): False}
+
+
 def test_matches_plain_search_for_whole_items(spark, sf01):
     texts = spark.read.parquet(f"{sf01}/documents.parquet").collect()
     items = spark.read.parquet(f"{sf01}/benchmark.parquet").collect()
