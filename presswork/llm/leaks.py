@@ -55,11 +55,35 @@ def _is_slot(word):
     return word.isin(NAME, UNIT) | word.startswith(NUMBER)
 
 
-def _windows(shape: str, width: int, stride: int = 1):
-    """(place from 0, hash) of every ``stride``-th window of ``width`` words."""
-    starts = F.when(F.size(shape) >= width, F.sequence(F.lit(1), F.size(shape) - (width - 1), F.lit(stride)))
-    hashes = F.transform(starts, lambda i: F.xxhash64(F.slice(shape, i, width)))
-    return F.posexplode(hashes).alias("place", "window")
+def _is_plain(word):
+    return (word != "") & ~_is_slot(word)
+
+
+def _starts(shape: str, width, stride: int = 1):
+    """Where (from 1) every ``stride``-th window of ``width`` words begins."""
+    return F.when(F.size(shape) >= width, F.sequence(F.lit(1), F.size(shape) - width + 1, F.lit(stride))).otherwise(
+        F.array().cast("array<int>"))
+
+
+def _hashes(shape: str, width, stride: int = 1):
+    return F.transform(_starts(shape, width, stride), lambda i: F.xxhash64(F.slice(shape, i, width)))
+
+
+def _widths(windows: DataFrame) -> list[int]:
+    return sorted(r.width for r in windows.select("width").distinct().collect())
+
+
+def _shaped_items(benchmark: DataFrame) -> DataFrame:
+    """(item_id, asked, shape, width, starts): the words, and where windows with ``LITERALS`` plain words begin.
+
+    An item shorter than ``WIDTH`` is one window of its own length.
+    """
+    items = (benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").distinct()
+             .select("item_id", whole_numbers(F.col("text")).alias("text"))
+             .select("item_id", words(F.col("text")).alias("asked"), words(template(F.col("text"))).alias("shape"))
+             .withColumn("width", F.least(F.size("shape"), F.lit(WIDTH))))
+    literal = lambda i: F.size(F.filter(F.slice("shape", i, F.col("width")), _is_plain)) >= LITERALS
+    return items.withColumn("starts", F.filter(_starts("shape", F.col("width")), literal))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -68,44 +92,65 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     ``coverage`` is the share of the item's windows found in the document, in
     passages whose slots are filled consistently; ``verbatim`` tells whether all slots
-    have the benchmark's values. Null and empty texts hold nothing, and items
-    without a window of ``LITERALS`` plain words are not searched for. Repeated
-    documents are reported once for each id; other columns are not read.
+    have the benchmark's values. Items that are short or have few plain words are also
+    found by their exact words, however few: an item of one word is held wherever
+    that word stands. Items of slots only are not searched for, and null and empty
+    texts hold nothing. Repeated documents are reported once for each id; other
+    columns are not read.
     """
     checkpoint_dir(docs.sparkSession)
     keyed = (docs.where(F.col(text_col).isNotNull())
              .select(F.col(id_col).alias("doc_id"), whole_numbers(F.col(text_col)).alias("text"))
              .withColumn("text_key", F.xxhash64("text")))
-    items = (benchmark.where("item_id IS NOT NULL AND text IS NOT NULL").select("item_id", "text").distinct()
-             .select("item_id", whole_numbers(F.col("text")).alias("text"))
-             .select("item_id", words(F.col("text")).alias("asked"), words(template(F.col("text"))).alias("shape")))
-    short = WIDTH - STRIDE + 1
-    sought = items.select(_windows("shape", short)).select("window").distinct()
+    items = _shaped_items(benchmark)
+    index = items.select("item_id", "width", F.inline(F.transform("starts", lambda i: F.struct(
+        (i - 1).alias("item_place"), F.xxhash64(F.slice("shape", i, F.col("width"))).alias("window")))))
+    small = index.where(F.col("width") < WIDTH)
+    widths, part = _widths(small), WIDTH - STRIDE + 1
+    sought = items.select(F.explode(_hashes("shape", part)).alias("window")).union(small.select("window")).distinct()
     shaped = keyed.select("text_key", F.split(template(F.col("text")), BETWEEN_WORDS).alias("shape"))
-    maybe = (shaped.select("text_key", _windows("shape", short, STRIDE))
+    looked_up = F.concat(_hashes("shape", part, STRIDE), *(_hashes("shape", w) for w in widths))
+    maybe = (shaped.select("text_key", F.explode(looked_up).alias("window"))
              .join(broadcast_bounded(sought), "window", "left_semi").select("text_key").distinct())
     near = keyed.join(broadcast_summary(maybe), "text_key", "left_semi")
     texts = (near.groupBy("text_key").agg(F.first("text").alias("text"))
              .select("text_key", words(F.col("text")).alias("given"), words(template(F.col("text"))).alias("shape")))
-    scored = _score(texts, items).where(F.col("coverage") >= coverage)
-    return (near.select("doc_id", "text_key").distinct().join(scored, "text_key")
-            .select("doc_id", "item_id", "coverage", "verbatim"))
+    scored = _score(texts, items, index, [*widths, WIDTH]).where(F.col("coverage") >= coverage)
+    found = near.select("doc_id", "text_key").distinct().join(scored, "text_key")
+    exact = items.where(((F.col("width") < WIDTH) | (F.size("starts") == 0)) & F.exists("shape", _is_plain))
+    if exact_widths := _widths(exact):
+        found = (found.unionByName(_word_for_word(keyed, exact, exact_widths)).groupBy("doc_id", "text_key", "item_id")
+                 .agg(F.max("coverage").alias("coverage"), F.every("verbatim").alias("verbatim")))
+    return found.select("doc_id", "item_id", "coverage", "verbatim")
+
+
+def _word_for_word(keyed: DataFrame, items: DataFrame, widths: list[int]) -> DataFrame:
+    """(doc_id, text_key, item_id, coverage, verbatim) of texts that hold every window of an item's exact words."""
+    index = (items.select("item_id", "width", F.transform("asked", F.lower).alias("asked"))
+             .select("item_id", F.posexplode(_hashes("asked", F.col("width"))).alias("item_place", "window")))
+    sizes = index.groupBy("item_id").agg(F.countDistinct("item_place").alias("item_windows"))
+    given = keyed.select("doc_id", "text_key", words(F.lower("text")).alias("given"))
+    return (given.select("doc_id", "text_key", F.explode(F.concat(*(_hashes("given", w) for w in widths))).alias("window"))
+            .join(broadcast_bounded(index), "window").groupBy("doc_id", "text_key", "item_id")
+            .agg(F.size(F.collect_set("item_place")).alias("found"))
+            .join(sizes, "item_id").where("found = item_windows")
+            .select("doc_id", "text_key", "item_id", F.lit(1.0).alias("coverage"), F.lit(True).alias("verbatim")))
 
 
-def _score(texts: DataFrame, items: DataFrame) -> DataFrame:
+def _score(texts: DataFrame, items: DataFrame, index: DataFrame, widths: list[int]) -> DataFrame:
     """(text_key, item_id, coverage, verbatim) of texts that share whole windows with an item."""
-    literal = F.size(F.filter(F.slice("shape", F.col("place") + 1, WIDTH), lambda w: ~_is_slot(w))) >= LITERALS
-    index = (items.select("item_id", "shape", _windows("shape", WIDTH)).where(literal)
-             .select("window", "item_id", F.col("place").alias("item_place")))
-    passages = (texts.select("text_key", _windows("shape", WIDTH)).join(broadcast_bounded(index), "window")
+    placed = F.flatten(F.array(*(F.transform(_hashes("shape", w), lambda h, i: F.struct(i.alias("place"), h.alias("window")))
+                                 for w in widths)))
+    passages = (texts.select("text_key", F.inline(placed)).join(broadcast_bounded(index), "window")
                 .groupBy("text_key", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
                 .agg(F.collect_set("item_place").alias("places")))
     sizes = index.groupBy("item_id").agg(F.countDistinct("item_place").alias("item_windows"))
-    asked = items.groupBy("item_id").agg(F.first("asked").alias("asked"), F.first("shape").alias("item_shape"))
+    asked = items.groupBy("item_id").agg(*(F.first(c).alias(name) for c, name in
+                                           (("asked", "asked"), ("shape", "item_shape"), ("width", "width"))))
     slots = (passages.join(texts.select("text_key", "given"), "text_key").join(asked, "item_id")
-             .select("text_key", "item_id", "places", _filled_slots().alias("slots")))
+             .select("text_key", "item_id", "width", "places", _filled_slots().alias("slots")))
     clashing = F.filter("slots", lambda s: F.exists("slots", lambda x: (x["value"] == s["value"]) & (x["given"] != s["given"])))
-    clear = F.filter("places", lambda p: ~F.exists("clashes", lambda at: at.between(p + 1, p + WIDTH)))
+    clear = F.filter("places", lambda p: ~F.exists("clashes", lambda at: at.between(p + 1, p + F.col("width"))))
     consistent = (slots.withColumn("clashes", F.transform(clashing, lambda s: s["at"]))
                   .select("text_key", "item_id", "slots", clear.alias("places")).where(F.size("places") > 0))
     return (consistent.groupBy("text_key", "item_id")
@@ -117,7 +162,7 @@ def _score(texts: DataFrame, items: DataFrame) -> DataFrame:
 
 def _filled_slots():
     """(at, value, given) of the slots that a passage's windows cover; a number's value includes the word after it."""
-    covered = F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p + 1, p + WIDTH))))
+    covered = F.array_distinct(F.flatten(F.transform("places", lambda p: F.sequence(p + 1, p + F.col("width")))))
     slots = F.filter(covered, lambda i: _is_slot(F.element_at("item_shape", i)))
     counted = lambda i: F.when(F.element_at("item_shape", i).startswith(NUMBER), F.lower(F.get("asked", i)))
     return F.transform(slots, lambda i: F.struct(

@@ -33,6 +33,15 @@ def test_a_clash_discounts_only_the_windows_around_it(spark):
     assert found(spark, [item.replace("5", "8", 1)], [(1, item)]) == {(0, 1): False}
 
 
+def test_short_items_and_items_of_few_plain_words(spark):
+    capital, total, sums = "What is the capital of France?", "What is 12 plus 30?", "Add 1 2 3 4 5 6 7 8 9 10 11"
+    items = [(1, capital), (2, total), (3, sums), (4, "12 30")]
+    filler = "nothing of interest stands in these words at all. "
+    texts = [filler + capital, "Question: " + capital.lower(), filler + capital.replace("France", "Spain"), filler + total,
+             total.replace("12", "13"), filler + sums + " 12", sums[:-3], "12 30", filler]
+    assert found(spark, texts, items) == {(0, 1): True, (1, 1): True, (2, 1): False, (3, 2): True, (5, 3): True}
+
+
 def test_matches_plain_search_for_whole_items(spark, sf01):
     texts = spark.read.parquet(f"{sf01}/documents.parquet").collect()
     items = spark.read.parquet(f"{sf01}/benchmark.parquet").collect()
