@@ -18,9 +18,6 @@ from presswork.session import checkpoint_dir
 
 #: Words of a run, and anchors that a fingerprint keeps.
 RUN, KEPT = 5, 64
-#: An anchor is one number: its hash above, its place in the low bits.
-PLACE_BITS = 20
-PLACES = (1 << PLACE_BITS) - 1
 #: Stands for a missing id; no document may have it as its own.
 NO_ID = -(1 << 63)
 #: Words by which places may drift between texts of which one was edited in between.
@@ -33,7 +30,7 @@ def _from(column: str, first: int, less: int):
 
 
 def with_fingerprint(docs: DataFrame, text_col: str, name: str) -> DataFrame:
-    """``docs`` with the text's fingerprint as an array of anchors in a new column ``name``.
+    """``docs`` with the text's fingerprint in a new column ``name``: its anchors' ``hashes``, and their ``places``.
 
     A text with fewer words than a run, or null, has one anchor: its own hash.
     Texts that are equal have equal fingerprints.
@@ -47,44 +44,46 @@ def with_fingerprint(docs: DataFrame, text_col: str, name: str) -> DataFrame:
 
     def anchor(low, i):
         first, middle, last = (F.get("_pairs", i + n) for n in (0, 2, RUN - 2))
-        whole = F.xxhash64(first, middle, last).bitwiseAND(F.lit(~PLACES)).bitwiseOR(F.least(i, F.lit(PLACES)).cast("long"))
-        return F.when((first == low) | (last == low), whole)
+        return F.when((first == low) | (last == low), _anchor(F.xxhash64(first, middle, last), i))
 
     found = lows.select(*others, F.sort_array(F.array_compact(F.transform("_lows", anchor))).alias("_anchors"))
     # Repeats go before the cut: a phrase that returns often would otherwise take the places of other anchors.
-    once = F.filter("_anchors", lambda a, i: (i == 0) | (_hash(a) != _hash(F.get("_anchors", i - 1))))
-    own = F.array(F.xxhash64(text).bitwiseAND(F.lit(~PLACES)))
-    return found.select(*others, F.when(F.size("_anchors") > 0, F.slice(once, 1, KEPT)).otherwise(own).alias(name))
+    once = F.filter("_anchors", lambda a, i: (i == 0) | (a["hash"] != F.get("_anchors", i - 1)["hash"]))
+    own = F.array(_anchor(F.xxhash64(text), F.lit(0)))
+    kept = found.select(*others, F.when(F.size("_anchors") > 0, F.slice(once, 1, KEPT)).otherwise(own).alias("_kept"))
+    return kept.select(*others, F.struct(F.col("_kept")["hash"].alias("hashes"), F.col("_kept")["place"].alias("places")).alias(name))
 
 
-def _hash(anchor):
-    return F.shiftright(anchor, PLACE_BITS)
+def _anchor(own_hash, place):
+    return F.struct(own_hash.alias("hash"), place.alias("place"))
 
 
 def likeness(one: str, other: str):
     """Column from 0 to 1: the share of the smallest anchors of both fingerprints that both have, in like places."""
-    place = lambda a: a.bitwiseAND(F.lit(PLACES))
+    one, other = F.col(one), F.col(other)
 
     def compare(h):
         smallest = F.slice(F.array_sort(F.array_union(h["one"], h["other"])), 1, KEPT)
         return let(F.struct(h["other"].alias("other"), F.size(smallest).alias("n"), F.array_max(smallest).alias("top")), share)
 
     def share(h):
-        at = lambda a: F.array_position(h["other"], _hash(a)).cast("int")
-        met = F.transform(F.filter(one, lambda a: _hash(a) <= h["top"]), lambda a: F.struct(place(a).alias("here"), at(a).alias("at")))
-        shifts = F.transform(F.filter(met, lambda m: m["at"] > 0), lambda m: place(F.get(other, m["at"] - 1)) - m["here"])
+        at = lambda a: F.when(a <= h["top"], F.array_position(h["other"], a).cast("int"))
+        met = F.transform(one["hashes"], lambda a, i: F.struct(F.get(one["places"], i).alias("here"), at(a).alias("at")))
+        shifts = F.transform(F.filter(met, lambda m: m["at"] > 0), lambda m: F.get(other["places"], m["at"] - 1) - m["here"])
         return let(shifts, most_alike) / h["n"]
 
     def most_alike(shifts):
         near = F.transform(shifts, lambda s: F.size(F.filter(shifts, lambda x: F.abs(x - s) <= DRIFT)))
         return F.coalesce(F.array_max(near), F.lit(0))
 
-    return let(F.struct(F.transform(one, _hash).alias("one"), F.transform(other, _hash).alias("other")), compare)
+    return let(F.struct(one["hashes"].alias("one"), other["hashes"].alias("other")), compare)
 
 
 def written(fingerprint: str):
-    """Column: the fingerprint as text, 16 hex digits for each anchor."""
-    return F.array_join(F.transform(fingerprint, lambda a: F.lower(F.lpad(F.hex(a), 16, "0"))), "")
+    """Column: the fingerprint as text, for each anchor 16 hex digits of its hash and 8 of its place."""
+    digits = lambda x, n: F.lpad(F.hex(x), n, "0")
+    anchors = F.col(fingerprint)
+    return F.lower(F.array_join(F.zip_with(anchors["hashes"], anchors["places"], lambda h, p: F.concat(digits(h, 16), digits(p, 8))), ""))
 
 
 def neighbours(docs: DataFrame) -> DataFrame:

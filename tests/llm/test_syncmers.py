@@ -48,7 +48,7 @@ def test_anchors_match_their_definition(spark):
         "i", "xxhash64(xxhash64(a), xxhash64(b)) AS h").orderBy("i").collect()
     h = [r.h for r in pairs]
     places = {i for i in range(116) if min(h[i:i + 4]) in (h[i], h[i + 3])}
-    got = {a & syncmers.PLACES for a in table.first()["print"]}
+    got = set(table.first()["print"]["places"])
     assert got <= places and len(got) == min(len({tuple(words[i:i + 5]) for i in places}), syncmers.KEPT)
 
 
@@ -57,5 +57,12 @@ def test_repeated_phrases_take_no_places_from_other_anchors(spark):
     texts = [tail, "so it goes on and on " * 400 + tail]
     docs = documents(spark, list(enumerate(texts)))
     alone, after = (r["print"] for r in syncmers.with_fingerprint(docs, "text", "print").orderBy("doc_id").collect())
-    hashes = lambda anchors: {a >> syncmers.PLACE_BITS for a in anchors}
-    assert len(after) < syncmers.KEPT and hashes(alone) < hashes(after)
+    assert len(after["hashes"]) < syncmers.KEPT and set(alone["hashes"]) < set(after["hashes"])
+
+
+def test_places_in_very_long_texts(spark):
+    tail, before = " ".join(f"w{i}" for i in range(60)), 1_100_000
+    docs = documents(spark, [(0, tail), (1, "la " * before + tail)])
+    alone, after = (dict(zip(r["print"]["hashes"], r["print"]["places"]))
+                    for r in syncmers.with_fingerprint(docs, "text", "print").orderBy("doc_id").collect())
+    assert len(alone) > 10 and {h: after[h] for h in alone} == {h: place + before for h, place in alone.items()}
