@@ -1,8 +1,8 @@
-"""Passages that repeat across documents, by relative Lempel-Ziv parsing.
+"""Passages that repeat across documents, found through factors that their content delimits.
 
-A document is parsed from left to right into factors: stretches of words that a
-rule on their content alone delimits, so that equal passages fall into equal
-factors wherever they stand. All factors are indexed. A factor found whole in an
+A document is cut into factors: stretches of words that a rule on their content
+alone delimits, so that equal passages fall into equal factors wherever they
+stand. They are not longest matches: a repeated window may lie across two of those. All factors are indexed. A factor found whole in an
 earlier document is a copy; where an earlier document only has part of it, the
 windows of that stretch are compared one by one, as long passages end there.
 """
