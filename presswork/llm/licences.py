@@ -133,47 +133,63 @@ class Automaton:
             runs.append((len(words), size, state))
         return named, runs
 
-    def covered(self, runs: list[tuple[int, int, int]]) -> dict[str, float]:
-        """Label -> the largest share of one of its templates that a chain of runs covers."""
-        best: dict[str, float] = {}
-        chains: dict[int, tuple[int, int, int]] = {}  # template -> (end in the text, end in the template, words covered)
+    def chains(self, runs: list[tuple[int, int, int]]) -> list[tuple[str, int, int, float]]:
+        """(label, start, end, share of the template that is covered) of each chain of runs, by template and place."""
+        found: list[tuple[int, int, int, int]] = []  # (template, start, end, words covered)
+        latest: dict[int, tuple[int, int, int, int]] = {}  # template -> (start, end, end in the template, words covered)
         for end, size, state in runs:
             for place, at in self.states[state].ends.items():
-                text_end, template_end, words = chains.get(place, (-SKIPPED - 1, 0, 0))
+                start, text_end, template_end, words = latest.get(place, (0, -SKIPPED - 1, 0, 0))
                 fresh = min(size, end - text_end, at - template_end)
                 if end - size - text_end > SKIPPED or at - size - template_end > SKIPPED or fresh <= 0:
-                    words, fresh = 0, size
-                chains[place] = (end, at, words + fresh)
-                share = min(1.0, (words + fresh) / self.sizes[place])
-                best[self.labels[place]] = max(share, best.get(self.labels[place], 0.0))
-        return best
+                    if words:
+                        found.append((place, start, text_end, words))
+                    start, words, fresh = end - size, 0, size
+                latest[place] = (start, end, at, words + fresh)
+        found += [(place, start, end, words) for place, (start, end, _, words) in latest.items()]
+        return [(self.labels[place], start, end, min(1.0, words / self.sizes[place])) for place, start, end, words in sorted(found)]
 
 
 def scan(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text) -> per row its words, the places of short licence names and the licences found.
+    """``docs`` (doc_id, text) -> (doc_id, n_words, names, spans): where licences are named and declared in each row's text.
 
-    ``n_base`` counts the places, ``first_word`` and ``last_word`` are the smallest and largest
-    (from 0; null without any), ``base_labels`` their licences. ``labels`` also holds
-    those whose template is covered, and ``score`` is the largest share covered.
-    Null texts have no words.
+    ``names`` are the short licence names as (label, start). ``spans`` are the stretches that
+    follow a template, as (label, start, end, share of the template that they cover); a
+    notice that follows several templates has a span for each. Places count words from
+    0, and ``end`` is the word after the last. Null texts have no words.
     """
     ship_package(docs.sparkSession)
     automaton = Automaton(TEMPLATES, PHRASES)
-    kind = pa.struct([("n_words", pa.int64()), ("n_base", pa.int64()), ("first_word", pa.int64()), ("last_word", pa.int64()),
-                      ("base_labels", pa.string()), ("labels", pa.string()), ("score", pa.float64())])
+    name = pa.struct([("label", pa.string()), ("start", pa.int64())])
+    span = pa.struct([("label", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("share", pa.float64())])
+    kind = pa.struct([("n_words", pa.int64()), ("names", pa.list_(name)), ("spans", pa.list_(span))])
 
-    @F.arrow_udf("n_words bigint, n_base bigint, first_word bigint, last_word bigint, base_labels string, labels string, score double")
+    @F.arrow_udf("n_words bigint, names array<struct<label: string, start: bigint>>, "
+                 "spans array<struct<label: string, start: bigint, end: bigint, share: double>>")
     def licences(texts: pa.Array) -> pa.Array:
         out = []
         for text in texts:
             words = words_of(text.as_py())
             named, runs = automaton.read(words)
-            shares = automaton.covered(runs)
-            places, short = [p for p, _ in named], {label for _, label in named}
-            found = short | {label for label, share in shares.items() if share >= COVERED}
-            out.append({"n_words": len(words), "n_base": len(named), "first_word": min(places, default=None),
-                        "last_word": max(places, default=None), "base_labels": ",".join(sorted(short)),
-                        "labels": ",".join(sorted(found)), "score": max(shares.values(), default=0.0)})
+            out.append({"n_words": len(words), "names": [{"label": label, "start": start} for start, label in named],
+                        "spans": [dict(zip(("label", "start", "end", "share"), chain)) for chain in automaton.chains(runs)]})
         return pa.array(out, kind)
 
     return docs.select("doc_id", licences("text").alias("found")).select("doc_id", "found.*")
+
+
+def summarize(scanned: DataFrame) -> DataFrame:
+    """What ``scan`` found, in one value for each question.
+
+    ``n_base`` counts the short names, ``first_word`` and ``last_word`` are their smallest and largest
+    places (null without any), ``base_labels`` their licences. ``labels`` also holds
+    those whose template is covered, and ``score`` is the largest share covered.
+    """
+    names, spans = F.col("names"), F.col("spans")
+    declared = F.filter(spans, lambda s: s["share"] >= COVERED)["label"]
+    listed = lambda labels: F.array_join(F.array_sort(labels), ",")
+    return scanned.select(
+        "doc_id", "n_words", F.size(names).cast("long").alias("n_base"), F.array_min(names["start"]).alias("first_word"),
+        F.array_max(names["start"]).alias("last_word"), listed(F.array_distinct(names["label"])).alias("base_labels"),
+        listed(F.array_union(names["label"], declared)).alias("labels"),
+        F.coalesce(F.array_max(spans["share"]), F.lit(0.0)).alias("score"))

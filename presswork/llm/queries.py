@@ -44,7 +44,7 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def licence_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences that every document names or declares."""
-    return licences.scan(read_table(spark, tables_dir, "documents"))
+    return licences.summarize(licences.scan(read_table(spark, tables_dir, "documents")))
 
 
 def edit_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -32,12 +32,21 @@ def test_changed_templates_are_chained(spark):
     bsd = next(t for label, t in licences.TEMPLATES if label == "bsd")
     texts = {0: f"Header. {bsd}: then more", 1: bsd.replace("binary", "compiled"), 2: bsd[:40], 3: None, 4: "",
              5: "MIT mit-license,MIT License the apache license general public license", 6: "the of and " * 40_000, 7: "é MIT License"}
-    rows = licences.scan(documents(spark, list(texts.items()))).collect()
+    rows = licences.summarize(licences.scan(documents(spark, list(texts.items())))).collect()
     check(rows, texts)
     assert {r.doc_id for r in rows if "bsd" in r.labels} == {0, 1}
     assert licences.scan(documents(spark, [])).collect() == []
 
 
+def test_spans_tell_where_notices_stand(spark):
+    bsd = next(t for label, t in licences.TEMPLATES if label == "bsd")
+    size = len(licences.words_of(bsd))
+    text = f"Two words {bsd} " + "and then other things " * 5 + bsd.replace("binary", "compiled")
+    row = licences.scan(documents(spark, [(1, text)])).first()
+    whole, changed = ((s.start, s.end, s.share) for s in row.spans if s.label == "bsd")
+    assert whole == (2, 2 + size, 1.0) and changed == (22 + size, 22 + 2 * size, (size - 1) / size)
+
+
 def test_runs_are_the_longest_that_templates_hold():
     automaton = licences.Automaton([("a", "x y x y z"), ("b", "y z w x")], {"y z": "p", "z": "q"})
     held = [t.split() for t in ("x y x y z", "y z w x")]
