@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presswork.llm import language, leaks, licences, pieces, private_data, quality, repeats, simhash, syncmers, toxicity
+from presswork.llm import (collocations, copies, divergence, language, leaks, licences, pieces, private_data, quality,
+                           repeats, simhash, syncmers, toxicity)
 from presswork.session import read_table
 
 
@@ -64,3 +65,19 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality of every document, learned from heuristics that vote on all of them."""
     docs = read_table(spark, tables_dir, "documents")
     return quality.score_documents(docs, quality.fit(docs))
+
+
+def exact_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Which document of each group of equal texts stays, with the texts' digests."""
+    marked = copies.mark_copies(read_table(spark, tables_dir, "documents"))
+    return marked.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words stand together far more often than chance."""
+    return collocations.collocations(read_table(spark, tables_dir, "documents"))
+
+
+def source_vocabulary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of a language differ in vocabulary, and the terms typical of each."""
+    return divergence.compare_sources(read_table(spark, tables_dir, "documents"))
