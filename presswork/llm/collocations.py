@@ -60,7 +60,6 @@ class TrieBuilder:
         self.check = np.full(len(langs) + 1, -1, np.int64)
         self.taken = np.ones(len(langs) + 1, bool)
         self.letter = np.zeros(len(langs) + 1, np.int64)
-        self.first_free = len(langs) + 1
 
     def _reserve(self, size: int) -> None:
         if size > len(self.taken):
@@ -70,31 +69,42 @@ class TrieBuilder:
             self.taken = np.append(self.taken, np.zeros(more, bool))
             self.letter = np.append(self.letter, np.zeros(more, np.int64))
 
-    def _place(self, letters: np.ndarray) -> int:
-        """The first base at which all the letters' slots are free."""
-        begin = max(self.first_free, int(letters[0]))
+    def _place(self, letters: np.ndarray, begin: int) -> int:
+        """The first base, with its first child from slot ``begin`` on, at which all the letters' slots are free."""
+        begin, ahead = max(begin, int(letters[0])), letters - letters[0]
         while True:
-            self._reserve(begin + 256 + self.width)
-            free = begin + np.flatnonzero(~self.taken[begin:begin + 256])
-            fits = free[~self.taken[(free - letters[0])[:, None] + letters].any(axis=1)] if len(free) else free
+            self._reserve(begin + 1024 + self.width)
+            fits, tried = begin + np.flatnonzero(~self.taken[begin:begin + 1024]), 1
+            while tried < len(ahead) and len(fits):  # few places stand the first letters, so the rest is cheap
+                fits = fits[~self.taken[fits[:, None] + ahead[tried:2 * tried]].any(axis=1)]
+                tried *= 2
             if len(fits):
                 return int(fits[0] - letters[0])
-            begin += 256
+            begin += 1024
+
+    def _take(self, parents, letters: np.ndarray, slots: np.ndarray) -> None:
+        self.base[parents], self.check[slots] = slots - letters, parents
+        self.taken[slots], self.letter[slots] = True, letters
 
     def add(self, parents: np.ndarray, letters: np.ndarray) -> np.ndarray:
-        """New slots of the children ``letters`` of states that had none so far."""
+        """New slots of the children ``letters`` of states that had none so far.
+
+        The largest families go first, and each search begins where the last one
+        ended. Only children then fill the holes.
+        """
         order = np.lexsort((letters, parents))
         heads = np.flatnonzero(np.diff(parents[order], prepend=-1))
-        slots = np.empty(len(parents), np.int64)
-        families = np.split(order, heads[1:]) if len(order) else []
-        for family in sorted(families, key=len, reverse=True):
-            parent, children = parents[family[0]], letters[family]
-            base = self._place(children)
-            slots[family] = places = base + children
-            self.base[parent], self.check[places] = base, parent
-            self.taken[places], self.letter[places] = True, children
-            while self.first_free < len(self.taken) and self.taken[self.first_free]:
-                self.first_free += 1
+        sizes, slots, begin = np.diff(heads, append=len(order)), np.empty(len(parents), np.int64), 0
+        for i in sorted(np.flatnonzero(sizes > 1), key=lambda i: -sizes[i]):
+            family = order[heads[i]:heads[i] + sizes[i]]
+            base = self._place(letters[family], begin)
+            slots[family] = base + letters[family]
+            begin = int(slots[family[0]])
+            self._take(np.full(len(family), parents[family[0]]), letters[family], slots[family])
+        only = order[heads[sizes == 1]]
+        self._reserve(self.width + int(self.taken.sum()) + len(only))
+        slots[only] = self.width + np.flatnonzero(~self.taken[self.width:])[:len(only)]
+        self._take(parents[only], letters[only], slots[only])
         return slots
 
     def build(self) -> Trie:
