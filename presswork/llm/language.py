@@ -20,11 +20,16 @@ from presswork.session import ship_package
 
 #: Units of each direction, bytes that the network reads at a stretch, and stretches at a time.
 UNITS, STRETCH, TOGETHER = 8, 128, 1024
-#: Documents of each language to learn from, characters of each, and training steps.
-PER_LANGUAGE, SNIPPET, STEPS = 400, 400, 250
+#: Documents of each language to learn from, stretches of each, their characters, and training steps.
+PER_LANGUAGE, STRETCHES, SNIPPET, STEPS = 400, 32, 64, 250
 LETTER = re.compile(r"[^\W\d_]")
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; signs such as ½ and ² are none."""
+    return any(m[0].isalpha() for m in LETTER.finditer(text))
+
+
 @dataclass
 class Network:
     """``enter`` (2, 3 units, 256) holds what each byte adds to the gates, ``carry`` (2, 3 units, units) what
@@ -144,14 +149,18 @@ def pooled(net: Network, texts: list[bytes]) -> np.ndarray:
 def fit(docs: DataFrame) -> Network:
     """``docs`` (doc_id, text, lang) -> a network trained on a bounded sample.
 
-    It takes at most ``PER_LANGUAGE`` documents of each language, and of each a
-    stretch of ``SNIPPET`` characters from a place that a hash picks.
+    It takes at most ``PER_LANGUAGE`` documents of each language. ``STRETCHES`` stretches,
+    spread evenly over the whole text, stand for each; a text that is no longer than
+    these together is taken as it is.
     """
     known = docs.where("lang IS NOT NULL AND length(trim(text)) > 0")
     chosen = sample_per_class(known.select("doc_id", F.col("lang").alias("label")), PER_LANGUAGE)
-    begin = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - SNIPPET, F.lit(1))).cast("int") + 1
-    rows = (known.select("doc_id", "lang", F.substring("text", begin, F.lit(SNIPPET)).alias("text"))
-            .join(F.broadcast(chosen.select("doc_id")), "doc_id").select("lang", "text").collect())
+    last = F.length("text") - SNIPPET
+    spread = F.transform(F.sequence(F.lit(0), F.lit(STRETCHES - 1)), lambda i: F.substring(
+        "text", F.floor(last * i / (STRETCHES - 1)).cast("int") + 1, F.lit(SNIPPET)))
+    parts = F.when(F.length("text") <= STRETCHES * SNIPPET, F.array("text")).otherwise(spread)
+    rows = (known.join(F.broadcast(chosen.select("doc_id")), "doc_id")
+            .select("lang", F.explode(parts).alias("text")).collect())
     return train(sorted((r.lang, r.text) for r in rows))
 
 
@@ -168,7 +177,7 @@ def identify(docs: DataFrame, net: Network) -> DataFrame:
     def languages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             texts = [t or "" for t in batch.to_pylist()]
-            said = [i for i, t in enumerate(texts) if net.languages and LETTER.search(t)]
+            said = [i for i, t in enumerate(texts) if net.languages and has_letter(t)]
             out = [{"lang_pred": "und", "score": 0.0} for _ in texts]
             for begin in range(0, len(said), 500):
                 some = said[begin:begin + 500]

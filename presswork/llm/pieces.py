@@ -19,14 +19,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presswork.session import ship_package
 
 SPACE = "▁"
-#: Words whose ids a worker remembers at a time.
-REMEMBERED = 200_000
+#: Words whose ids, and pairs whose weights, a worker remembers at a time. Longer words are not remembered.
+REMEMBERED, LONGEST = 100_000, 40
+#: Bytes of text that are encoded before their ids are handed on.
+AT_ONCE = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -92,7 +95,9 @@ class Paths(dict):
                 ids += [self.t.ids[p] for p in self.shortest(text)]
             else:
                 ids += [self.t.byte_ids[b] for b in text.encode("utf-8", "surrogatepass")]
-        self[word] = found = array("i", ids).tobytes()
+        found = array("i", ids).tobytes()
+        if len(word) <= LONGEST:
+            self[word] = found
         return found
 
     def _edge(self, piece: str, side: int) -> list[tuple[str, float, float]]:
@@ -185,33 +190,76 @@ def encode_text(text: str | None, paths: Paths) -> bytes:
     return b"".join(map(paths.__getitem__, words))
 
 
+def _runs_of_rows(texts: pa.Array) -> Iterator[pa.Array]:
+    """The column in runs of rows with about ``AT_ONCE`` bytes of text, so that only few results wait in memory."""
+    ends, begin = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(zero_copy_only=False)), 0
+    while begin < len(texts):
+        done = ends[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(ends, done + AT_ONCE, "right")))
+        yield texts.slice(begin, end - begin)
+        begin = end
+
+
+def _id_lists(encoded: list[bytes]) -> pa.ListArray:
+    bounds = np.concatenate(([0], np.cumsum([len(e) // 4 for e in encoded]))).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, pa.array(np.frombuffer(b"".join(encoded), "<i4")))
+
+
 def encode(text, transducer: Transducer):
     """Column: the ids of the whole text, as the model's own library gives them; none for null and empty texts."""
     @F.arrow_udf("array<int>")
     def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         paths = _paths(transducer)
-        for texts in batches:
-            encoded = [encode_text(t.as_py(), paths) for t in texts]
-            bounds = np.concatenate(([0], np.cumsum([len(e) // 4 for e in encoded]))).astype(np.int32)
-            yield pa.ListArray.from_arrays(bounds, pa.array(np.frombuffer(b"".join(encoded), "<i4")))
+        for batch in batches:
+            for texts in _runs_of_rows(batch):
+                yield _id_lists([encode_text(t.as_py(), paths) for t in texts])
 
     return ids(text)
 
 
+def _spellings(transducer: Transducer) -> list[bytes]:
+    """What each id writes."""
+    written = [b"" if i in transducer.silent else t.replace(SPACE, " ").encode() for i, t in enumerate(transducer.texts)]
+    for b, i in enumerate(transducer.byte_ids):
+        written[i] = bytes([b])
+    return written
+
+
+def _spell(ids: list[int], written: list[bytes]) -> str:
+    return b"".join(map(written.__getitem__, ids)).decode("utf-8", "replace")[1:]
+
+
 def decode(ids, transducer: Transducer):
     """Column: the text of the ids. It is the encoded text, but for the character ``▁``, which becomes a space."""
     @F.arrow_udf("string")
     def text(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        written = [b"" if i in transducer.silent else t.replace(SPACE, " ").encode() for i, t in enumerate(transducer.texts)]
-        for b, i in enumerate(transducer.byte_ids):
-            written[i] = bytes([b])
+        written = _spellings(transducer)
         for lists in batches:
-            yield pa.array([None if x is None else b"".join(map(written.__getitem__, x)).decode("utf-8", "replace")[1:]
+            yield pa.array([None if x is None else _spell(x, written)
                             for x in (v.values.to_numpy().tolist() if v.is_valid else None for v in lists)], pa.string())
 
     return text(ids)
 
 
+def encode_and_check(text, transducer: Transducer):
+    """Column: (ids, exact) of the text, where ``exact`` tells whether the ids decode to it.
+
+    Both come from one step, so that a task has one Python worker with one set of remembered paths.
+    """
+    @F.arrow_udf("ids array<int>, exact boolean")
+    def checked(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        paths, written = _paths(transducer), _spellings(transducer)
+        for batch in batches:
+            for texts in _runs_of_rows(batch):
+                encoded, exact = [], []
+                for t in texts:
+                    encoded.append(encode_text(t.as_py(), paths))
+                    exact.append(_spell(np.frombuffer(encoded[-1], "<i4").tolist(), written) == (t.as_py() or ""))
+                yield pa.StructArray.from_arrays([_id_lists(encoded), pa.array(exact, pa.bool_())], ["ids", "exact"])
+
+    return checked(text)
+
+
 def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """``docs`` (doc_id, text) -> (doc_id, ids, n_ids, exact), one row for each row.
 
@@ -221,6 +269,5 @@ def encode_documents(docs: DataFrame, model_path: str | None = None) -> DataFram
     ship_package(docs.sparkSession)
     path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     transducer = compile_model(path)
-    encoded = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("ids", encode(F.col("text"), transducer))
-    return encoded.select("doc_id", "ids", F.size("ids").alias("n_ids"),
-                          (decode(F.col("ids"), transducer) == F.col("text")).alias("exact"))
+    encoded = docs.select("doc_id", encode_and_check(F.col("text"), transducer).alias("found"))
+    return encoded.select("doc_id", "found.ids", F.size("found.ids").alias("n_ids"), "found.exact")

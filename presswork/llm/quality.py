@@ -22,11 +22,19 @@ PLAIN = LETTERS + bytes(range(48, 58)) + b" \t\r\n.,;:'-"
 CAPITALS = bytes(range(65, 91))
 #: Hashed features of the scorer, documents that it learns from at most, and bytes that are counted at a time.
 BUCKETS, SAMPLE, PIECE = 1024, 4000, 1 << 20
+#: Words over which word variety is measured.
+STRETCH = 500
 #: Kinds of characters that the features tell apart: other, small letter, capital, digit, blank, line end; further signs by their byte.
 KINDS = np.array([1 if 97 <= b <= 122 or b >= 128 else 2 if 65 <= b <= 90 else 3 if 48 <= b <= 57 else 4 if b in b" \t\r" else 5 if b == 10
                   else 6 + b % 40 for b in range(256)], np.int64)
 
 
+def variety(words: list[bytes]) -> float:
+    """Share of different words, as the mean over stretches of ``STRETCH`` words, so that it doesn't fall with length."""
+    starts = range(0, len(words), STRETCH)
+    return sum(len(set(words[i:i + STRETCH])) for i in starts) / len(words)
+
+
 def votes(text: str | None) -> list[int]:
     """Each heuristic's vote: 0 abstains, 1 is bad, 2 is good."""
     data = (text or "").encode("utf-8", "surrogatepass")
@@ -35,11 +43,11 @@ def votes(text: str | None) -> list[int]:
         return [1] * 7
     letters = len(data) - len(data.translate(None, LETTERS))
     odd, capitals = len(data.translate(None, PLAIN)) / len(data), (len(data) - len(data.translate(None, CAPITALS))) / max(1, letters)
-    different, length = len(set(words)) / len(words), len(data) / len(words)
+    different, length = variety(words), len(data) / len(words)
     closed = sum(x.rstrip()[-1:] in b".!?" for x in lines) / len(lines)
     runs = sum(w[-1:] == w[-2:-1] and w[-1] not in LETTERS for w in words) / len(words)
     bare = sum(not w.strip(b"|*#-_=~") for w in words) / len(words)
-    rules = [(odd > 0.06, odd < 0.01), (capitals > 0.3, capitals < 0.08), (different < 0.25, different > 0.45 or len(words) > 2000),
+    rules = [(odd > 0.06, odd < 0.01), (capitals > 0.3, capitals < 0.08), (different < 0.25, different > 0.45),
              (closed < 0.3, closed > 0.8), (runs > 0.2, runs < 0.02), (bare > 0.15, bare < 0.01), (len(words) < 4 or length > 20, 8 < len(words) and length < 12)]
     return [2 if good else 1 if bad else 0 for bad, good in rules]
 

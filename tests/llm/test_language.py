@@ -35,3 +35,16 @@ def test_odd_texts(spark):
     assert [r.lang_pred for r in got[:5]] == ["und", "und", "und", "x", "y"] and all(0 <= r.score <= 1 for r in got)
     empty = documents(spark, [], "doc_id long, text string, lang string")
     assert language.identify(documents(spark, [(1, "abc")]), language.fit(empty)).first().lang_pred == "und"
+
+
+def test_signs_are_no_letters(spark):
+    net = language.train([("x", "abcd " * 50), ("y", "wxyz " * 50)], steps=5)
+    rows = [(1, "½ 10²"), (2, "½ ª"), (3, "日")]
+    assert [r.lang_pred == "und" for r in language.identify(documents(spark, rows), net).collect()] == [True, False, False]
+
+
+def test_learns_from_the_end_of_long_texts(spark):
+    rows = [(i, "0 1 2 " * 400 + word * 900, lang) for i in range(20) for word, lang in (("abcd ", "x"), ("wxyz ", "y"))]
+    net = language.fit(documents(spark, [(n, t, lang) for n, (_, t, lang) in enumerate(rows)], "doc_id long, text string, lang string"))
+    found = language.identify(documents(spark, [(1, "abcd abcd abcd"), (2, "wxyz wxyz wxyz")]), net).collect()
+    assert [r.lang_pred for r in found] == ["x", "y"]

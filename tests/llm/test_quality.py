@@ -26,3 +26,10 @@ def test_odd_rows(spark):
     assert len(quality.score_documents(table, quality.fit(table)).collect()) == 5
     empty = documents(spark, [])
     assert quality.score_documents(empty, quality.fit(empty)).collect() == []
+
+
+def test_length_alone_earns_no_vote():
+    text = "the same line again and again. "
+    assert quality.votes(text * 1000)[2] == quality.votes(text * 100)[2] == 1
+    mixed = " ".join(f"word{i % 700}" for i in range(9000))
+    assert quality.votes(mixed)[2] == 2
