@@ -38,6 +38,24 @@ FOUND_TYPE = T.StructType([
 _VOID = frozenset(["area", "base", "br", "col", "embed", "hr", "img", "input", "link",
                    "meta", "param", "source", "track", "wbr"])
 
+# HTML's rules for tags that are left out. A start tag in _ENDS_P ends an open paragraph,
+# unless an element in _SCOPES stands between them.
+_HEADINGS = frozenset(["h1", "h2", "h3", "h4", "h5", "h6"])
+_ENDS_P = _HEADINGS | frozenset([
+    "address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt",
+    "fieldset", "figcaption", "figure", "footer", "form", "header", "hgroup", "hr", "li", "listing", "main", "menu",
+    "nav", "ol", "p", "plaintext", "pre", "search", "section", "summary", "table", "ul", "xmp"])
+_SCOPES = frozenset(["applet", "button", "caption", "html", "marquee", "object", "table", "td", "template", "th"])
+_TABLE_PARTS = frozenset(["table", "caption", "tbody", "thead", "tfoot", "tr", "td", "th"])
+_TABLE_SCOPES = frozenset(["html", "table", "template"])
+# An item ends where the next of its kind begins, unless one of the elements after it stands between them.
+_ITEMS = {"li": (["li"], ["ol", "ul", "menu"]), "dd": (["dd", "dt"], ["dl"]), "dt": (["dd", "dt"], ["dl"]),
+          "td": (["td", "th"], ["table"]), "th": (["td", "th"], ["table"]), "tr": (["tr"], ["table"]),
+          "option": (["option"], ["select"])}
+# End tags of these never end the blocks that began inside them.
+_FORMATTING = frozenset(["a", "b", "big", "code", "em", "font", "i", "nobr", "s", "small", "span", "strike", "strong",
+                         "time", "tt", "u"])
+
 
 def _attr(attrs, name):
     """Value of attribute ``name``; a repeated attribute keeps its last value and
@@ -122,12 +140,16 @@ class _ArticleParser(_PageParser):
             if _attr(attrs, "itemprop") == "datePublished" and self.meta_date is None:
                 self.meta_date = _attr(attrs, "content")
             return
+        if tag in _ENDS_P:
+            self._end(["p"], _SCOPES)
         if tag in _VOID:
             return
         if tag == "body" and self.template is None:
             self.template = _attr(attrs, "data-template")
-        if tag == "p" and any(name == "p" for name, _ in self.stack):
-            self.handle_endtag("p")  # a paragraph ends where the next one begins
+        if tag in _ITEMS:
+            self._end(*_ITEMS[tag])
+        elif tag in _HEADINGS and self.stack and self.stack[-1][0] in _HEADINGS:
+            self._pop(len(self.stack) - 1)
         buf = None
         if tag == "h1" and self.h1 is None:
             buf = self.h1 = []
@@ -148,12 +170,32 @@ class _ArticleParser(_PageParser):
             self.handle_endtag(tag)
 
     def handle_endtag(self, tag):
+        if tag in _FORMATTING:
+            self._end_formatting(tag)
+        elif tag in _HEADINGS:
+            self._end(_HEADINGS, _SCOPES)
+        else:
+            self._end([tag], (_TABLE_SCOPES if tag in _TABLE_PARTS else _SCOPES) - {tag})
+
+    def _pop(self, at: int) -> None:
+        self.article_depth -= sum(name == "article" for name, _ in self.stack[at:])
+        del self.stack[at:]
+
+    def _end(self, names, scopes) -> None:
+        """Ends the innermost open element of these names, unless one of ``scopes`` was opened inside it."""
+        for i in range(len(self.stack) - 1, -1, -1):
+            if self.stack[i][0] in names:
+                return self._pop(i)
+            if self.stack[i][0] in scopes:
+                return None
+
+    def _end_formatting(self, tag: str) -> None:
+        """Ends the element alone: blocks that began inside it stay open."""
         for i in range(len(self.stack) - 1, -1, -1):
             if self.stack[i][0] == tag:
-                for name, _ in self.stack[i:]:
-                    if name == "article":
-                        self.article_depth -= 1
-                del self.stack[i:]
+                del self.stack[i]
+                return
+            if self.stack[i][0] in _SCOPES:
                 return
 
     def handle_data(self, data):

@@ -11,10 +11,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from presswork.functions.urls import url_id
 from presswork.operators.dedup import drop_blank_urls, first_per_key
-from presswork.operators.ordering import number_rows
-from presswork.operators.ranks import MAX_BROADCAST_SECTIONS, attach_ranks, with_sort_key
+from presswork.operators.ordering import number_rows, order_rows
+from presswork.operators.ranks import MAX_BROADCAST_SECTIONS, with_sort_key
 from presswork.session import broadcast_bounded
 
 ARTICLE_COLUMNS = ["ingest_seq", "category", "sub_category", "url", "title",
@@ -23,6 +22,8 @@ ARTICLE_COLUMNS = ["ingest_seq", "category", "sub_category", "url", "title",
 EXPORT_COLUMNS = ["category", "sub_category", "url", "title", "description",
                   "content", "date", "words"]
 EDITORIAL_ORDER = ["cat_rank", "sub_rank", "url_id", "ingest_seq"]
+# Keys whose first rows are broadcast, so that their repeated rows need no shuffle.
+MAX_FREQUENT = 1000
 
 
 def export_columns(df: DataFrame) -> DataFrame:
@@ -38,16 +39,40 @@ def select_categories(df: DataFrame, categories: Sequence[str]) -> DataFrame:
 
 
 def sort_articles(articles: DataFrame, ranks: DataFrame) -> DataFrame:
-    """Every row, repeats and blank URLs included, numbered in editorial order."""
-    keyed = with_sort_key(articles, ranks)
-    return number_rows(keyed, EDITORIAL_ORDER)
+    """Every row, repeats and blank URLs included, numbered in editorial order.
+    Partitions don't follow the order: sort by ``position`` to write it."""
+    return order_rows(with_sort_key(articles, ranks), EDITORIAL_ORDER, in_order=False)
+
+
+def _firsts_in_order(articles: DataFrame, ranks: DataFrame, keys: list[str], prefer: list[str],
+                     within: Sequence[str] = (), in_order: bool = True) -> DataFrame:
+    """The row of each value of ``keys`` that is first in ``prefer``, numbered in editorial order.
+
+    Which rows these are, and their positions, follows from narrow columns alone;
+    article texts are shuffled once, to their place in the order. The repeated rows of
+    the ``MAX_FREQUENT`` most frequent keys are dropped before that.
+    """
+    keyed = with_sort_key(drop_blank_urls(articles), ranks)
+    known = list(dict.fromkeys([*prefer, *EDITORIAL_ORDER, "category"]))
+    firsts = (keyed.groupBy(*keys)
+              .agg(F.min(F.struct(*[F.col(c).alias(f"_{c}") for c in known])).alias("_first"), F.count(F.lit(1)).alias("_n"))
+              .select("url", "_n", *[F.col(f"_first._{c}").alias(c) for c in known]))
+    order = [*EDITORIAL_ORDER, "url"]
+    places = number_rows(firsts, order, within, name="_place")
+    frequent = places.where("_n > 1").orderBy(F.desc("_n")).limit(MAX_FREQUENT).select(
+        *[F.col(k).alias(f"_k_{k}") for k in keys], F.struct(*known).alias("_keep"))
+    same = [F.col(k) == F.col(f"_k_{k}") for k in keys]
+    rest = (keyed.join(F.broadcast(frequent), same, "left")
+            .where(F.col("_keep").isNull() | (F.col("_keep") == F.struct(*known)))
+            .drop("_keep", *[f"_k_{k}" for k in keys]))
+    return order_rows(rest, order, within, places=places, in_order=in_order)
 
 
 def curate(articles: DataFrame, ranks: DataFrame) -> DataFrame:
     """Drop blank URLs, keep the first stored row per exact URL and number the
-    rest in editorial order. Idempotent on its own output."""
-    firsts = first_per_key(drop_blank_urls(articles), ["url"], ["ingest_seq"])
-    return number_rows(with_sort_key(firsts, ranks), EDITORIAL_ORDER)
+    rest in editorial order. Idempotent on its own output. Partitions don't follow the
+    order: sort by ``position`` to write it."""
+    return _firsts_in_order(articles, ranks, ["url"], ["ingest_seq"], in_order=False)
 
 
 def curated_rows(articles: DataFrame) -> DataFrame:
@@ -60,7 +85,7 @@ def merge_categories(articles: DataFrame, ranks: DataFrame) -> DataFrame:
     ingest_seq); other categories are dropped by a broadcast semi join."""
     cats = ranks.select("category", "cat_rank").distinct()
     merged = articles.join(broadcast_bounded(cats, MAX_BROADCAST_SECTIONS), "category", "inner")
-    return number_rows(merged, ["cat_rank", "ingest_seq"]).drop("cat_rank")
+    return order_rows(merged, ["cat_rank", "ingest_seq"]).drop("cat_rank")
 
 
 def finalize(articles: DataFrame, ranks: DataFrame) -> DataFrame:
@@ -68,17 +93,14 @@ def finalize(articles: DataFrame, ranks: DataFrame) -> DataFrame:
     row with the smallest (cat_rank, ingest_seq) kept, so the earliest taxonomy
     category wins a shared URL; numbered in editorial order."""
     cats = broadcast_bounded(ranks.select("category").distinct(), MAX_BROADCAST_SECTIONS)
-    listed = drop_blank_urls(articles).join(cats, "category", "left_semi")
-    ranked = attach_ranks(listed, ranks)
-    firsts = first_per_key(ranked, ["url"], ["cat_rank", "ingest_seq"])
-    return number_rows(firsts.withColumn("url_id", url_id("url")), EDITORIAL_ORDER)
+    listed = articles.join(cats, "category", "left_semi")
+    return _firsts_in_order(listed, ranks, ["url"], ["cat_rank", "ingest_seq"])
 
 
 def compact(articles: DataFrame, ranks: DataFrame) -> DataFrame:
     """Per category: first row per (category, url), numbered within the category
     in editorial order. A URL stored under two categories stays in both."""
-    firsts = first_per_key(drop_blank_urls(articles), ["category", "url"], ["ingest_seq"])
-    return number_rows(with_sort_key(firsts, ranks), EDITORIAL_ORDER, within=["category"])
+    return _firsts_in_order(articles, ranks, ["category", "url"], ["ingest_seq"], within=["category"])
 
 
 def shared_urls(articles: DataFrame, ranks: DataFrame) -> DataFrame:

@@ -70,6 +70,45 @@ def number_rows(
             .drop("_part", "_row", "_first", "_offset"))
 
 
+def order_rows(
+    rows: DataFrame,
+    order_by: Sequence[str],
+    within: Sequence[str] = (),
+    name: str = "position",
+    places: DataFrame | None = None,
+    in_order: bool = True,
+) -> DataFrame:
+    """Number wide rows as ``number_rows`` does, but shuffle them only once and
+    never store them.
+
+    Only the narrow ``within`` + ``order_by`` columns are ranked. Rows and ranks then
+    meet in one shuffle. Where not all rows are to stay, ``places`` holds these columns
+    of those that do, and their numbers as ``_place``. Of rows that are equal in all of
+    the columns, as many stay as ``places`` has.
+
+    The result is range-partitioned and sorted like that of ``number_rows``. That takes
+    a second look at all rows to find the ranges; without ``in_order`` it is saved, and
+    rows are dealt by a hash.
+    """
+    keys = [*within, *order_by]
+    if places is None:
+        places = number_rows(rows.select(*keys), order_by, within, name="_place")
+    met = (rows.withColumn("_place", F.lit(None).cast("bigint"))
+           .unionByName(places.select(*keys, "_place"), allowMissingColumns=True))
+    rank_first = F.asc_nulls_last("_place")
+    if in_order:
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        met = met.repartitionByRange(tasks, *keys).sortWithinPartitions(*keys, rank_first)
+    # Ranks stand before the rows that they belong to.
+    so_far = (Window.partitionBy(*keys).orderBy(rank_first)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranks, first = F.count("_place").over(so_far), F.min("_place").over(so_far)
+    return (met.withColumns({"_nth": F.count(F.lit(1)).over(so_far) - ranks, "_ranks": ranks, "_first": first})
+            .where(F.col("_place").isNull() & (F.col("_nth") <= F.col("_ranks")))
+            .withColumn(name, F.col("_first") + F.col("_nth") - 1)
+            .drop("_place", "_nth", "_ranks", "_first"))
+
+
 # Positions below this are picked with a top-k (each task keeps index + 1
 # rows); beyond it the rows are numbered globally.
 MAX_TOP_K = 100_000
