@@ -3,10 +3,9 @@
 Each job reads its source with ``readStream`` and processes micro-batches in
 ``foreachBatch``; results go to exactly-once batch folders (see ``batches``),
 so a restart from the checkpoint replays at most the last batch and that
-replay changes nothing. State lives in the output tables themselves rather
-than in a state store, so it never expires and never has to fit one task. A
-batch looks its keys up in that state by scanning it against the batch's
-broadcast keys, so the stored state is read but never shuffled.
+replay changes nothing. The article store keeps its keys in Spark's keyed state
+store. The other jobs read their state from the output tables: a batch looks its
+keys up by scanning them against the batch's broadcast keys.
 """
 
 from __future__ import annotations
@@ -16,8 +15,9 @@ from pyspark.sql import functions as F
 
 from presswork.operators import attempts, frontier
 from presswork.operators.dedup import drop_blank_urls, first_per_key
-from presswork.session import broadcast_bounded
+from presswork.session import broadcast_bounded, session_setting, ship_package
 from presswork.streaming import batches
+from presswork.streaming.first_records import ROCKSDB, STORE_CONF, first_records
 
 ARTICLE_SCHEMA = ("ingest_seq bigint, category string, sub_category string, url string, title string, "
                   "description string, content string, date string, words int")
@@ -36,13 +36,6 @@ def _batch_keys(rows: DataFrame) -> DataFrame:
     return broadcast_bounded(rows.select("category", "url").distinct(), MAX_BATCH_KEYS)
 
 
-def _stored_keys(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """The (category, url) pairs of ``stored`` that also occur in the batch
-    ``rows``: the store is scanned against the batch's broadcast keys instead
-    of being shuffled, and the result is at most the batch's size."""
-    return stored.join(_batch_keys(rows), ["category", "url"], "left_semi").distinct()
-
-
 def _source(spark: SparkSession, source_dir: str, files_per_batch: int):
     schema = spark.read.parquet(source_dir).schema
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
@@ -53,19 +46,25 @@ def incremental_ingest(spark: SparkSession, source_dir: str, store: str, checkpo
                        files_per_batch: int = 1) -> DataFrame:
     """Stream stored-article records into a store that keeps, per exact
     (category, url) with a non-blank URL, the earliest record; each batch adds
-    only pairs not yet stored. Returns the store."""
+    only pairs not yet stored. Returns the store.
 
-    def ingest(batch: DataFrame, batch_id: int) -> None:
-        if batches.is_published(spark, store, batch_id):
-            return
-        cols = [c.split(" ")[0] for c in ARTICLE_SCHEMA.split(", ")]
-        firsts = first_per_key(drop_blank_urls(batch.select(*cols)), ["category", "url"], ["ingest_seq"])
-        stored = batches.read_batches(spark, store, ARTICLE_SCHEMA, before=batch_id).select("category", "url")
-        batches.publish(firsts.join(_stored_keys(stored, firsts), ["category", "url"], "left_anti"),
-                        store, batch_id)
+    The pairs live in the query's keyed state, so a batch neither reads the store
+    nor its history. A batch that is repeated after a restart starts from the state
+    before it, finds the same records, and is not published twice."""
+    ship_package(spark)
+    cols = [c.split(" ")[0] for c in ARTICLE_SCHEMA.split(", ")]
 
-    batches.run_available(lambda: _source(spark, source_dir, files_per_batch).writeStream.foreachBatch(ingest),
-                          checkpoint)
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        if not batches.publish(batch, store, batch_id):
+            batch.write.format("noop").mode("overwrite").save()  # the state still has to learn the batch's keys
+
+    def start():
+        rows = drop_blank_urls(_source(spark, source_dir, files_per_batch).select(*cols))
+        fresh = first_records(rows, ["category", "url"], "ingest_seq")
+        return fresh.writeStream.foreachBatch(keep)
+
+    with session_setting(spark, STORE_CONF, ROCKSDB):
+        batches.run_available(start, checkpoint)
     return batches.read_batches(spark, store, ARTICLE_SCHEMA).drop("batch")
 
 

@@ -4,6 +4,8 @@ All rows are made up for the tests."""
 
 from __future__ import annotations
 
+import os
+
 from presswork.streaming import batches, jobs
 
 ART = ("ingest_seq bigint, category string, sub_category string, url string, title string, "
@@ -37,6 +39,22 @@ def test_ingest_keeps_first_per_category_url_whatever_the_batches(spark, tmp_dir
         assert again.count() == len(want)
 
 
+def test_restart_after_a_lost_batch_repeats_it(spark, tmp_dir):
+    """The checkpoint's last commit is taken back, as if the run had died right after publishing."""
+    import glob
+
+    rows = _articles()
+    _stage(spark, rows[:5], ART, f"{tmp_dir}/src", 2)
+    args = (spark, f"{tmp_dir}/src", f"{tmp_dir}/store", f"{tmp_dir}/ckpt")
+    assert sorted(r.ingest_seq for r in jobs.incremental_ingest(*args).collect()) == [1, 2, 3]
+    last = max(p for p in glob.glob(f"{tmp_dir}/ckpt/commits/*") if p.rsplit("/", 1)[1].isdigit())
+    for path in (last, last.replace("commits/", "commits/.") + ".crc"):
+        if os.path.exists(path):
+            os.remove(path)
+    spark.createDataFrame(rows[5:], ART).coalesce(1).write.mode("append").parquet(f"{tmp_dir}/src")
+    assert sorted(r.ingest_seq for r in jobs.incremental_ingest(*args).collect()) == [1, 2, 3, 6, 9]
+
+
 def test_replayed_batch_publishes_nothing(spark, tmp_dir):
     df = spark.createDataFrame(_articles(), ART)
     store = f"{tmp_dir}/store"
