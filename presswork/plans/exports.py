@@ -15,7 +15,7 @@ from presswork.operators import corpus, frontier, quality, split
 from presswork.operators.corpus import ARTICLE_COLUMNS, EXPORT_COLUMNS
 from presswork.plans.corpus import CURATED_COLUMNS
 from presswork.session import Tables, new_work_dir, ship_package
-from presswork.sources import sinks, xlsx
+from presswork.sources import commits, sinks, xlsx
 from presswork.sources.jsonl import path_exists
 from presswork.sources.taxonomy import scan_taxonomy, taxonomy_sections
 
@@ -35,7 +35,7 @@ def write_jsonl(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     """Replace an article store with the articles in ingest_seq order."""
     store = out_dir or new_work_dir(spark, "jsonl-store")
     sinks.write_jsonl(_articles(spark, tables_dir), store, ["ingest_seq"])
-    return sinks.read_jsonl_store(spark, store, ARTICLE_SCHEMA).drop(sinks.ORDER_COL)
+    return sinks.scan_jsonl_store(spark, store, ARTICLE_SCHEMA)
 
 
 def append_jsonl(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -44,7 +44,7 @@ def append_jsonl(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
     arts = _articles(spark, tables_dir)
     sinks.append_jsonl(arts, store, ["ingest_seq"])
     sinks.append_jsonl(arts, store, ["ingest_seq"])
-    return sinks.read_jsonl_store(spark, store, ARTICLE_SCHEMA).drop(sinks.ORDER_COL)
+    return sinks.scan_jsonl_store(spark, store, ARTICLE_SCHEMA)
 
 
 def write_json_array(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -111,12 +111,15 @@ def compact_categories(spark: SparkSession, tables_dir: str, out_dir: str | None
     # The numbering range-partitions on (category, order): each task writes a
     # consecutive run of one or more categories, so no category lands whole in
     # one task, and part-file names follow the order.
+    shards, queues = sinks.new_snapshot(f"{out}/articles"), sinks.new_snapshot(f"{out}/queue")
     (compacted.select(*ARTICLE_COLUMNS, "position")
      .sortWithinPartitions("category", "position")
-     .write.partitionBy("category").json(sinks.new_snapshot(f"{out}/articles"), ignoreNullFields=False))
+     .write.partitionBy("category").json(shards, ignoreNullFields=False))
+    commits.commit(spark, shards)
     queue = frontier.sort_frontier(queue_rows)
     (queue.sortWithinPartitions("category", "position")
-     .write.partitionBy("category").json(sinks.new_snapshot(f"{out}/queue"), ignoreNullFields=False))
+     .write.partitionBy("category").json(queues, ignoreNullFields=False))
+    commits.commit(spark, queues)
     return compacted
 
 

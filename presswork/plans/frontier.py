@@ -15,6 +15,7 @@ from presswork.operators.corpus import select_categories
 from presswork.operators.ordering import number_rows
 from presswork.session import Tables, new_work_dir, ship_package
 from presswork.sources import queues, sinks
+from presswork.sources.keys import stored_keys
 from presswork.sources.taxonomy import scan_taxonomy, taxonomy_sections
 from presswork.sources.taxonomy import scan_valid_sections as scan_valid_sections_table
 
@@ -160,15 +161,16 @@ def ingest_articles(spark: SparkSession, tables_dir: str, out_dir: str | None =
         return ingest.ingest(queue, articles, t.page_fetches, after_seq=top)[0]
     out = out_dir.rstrip("/")
     queue = queues.current(spark, f"{out}/queue", t.url_queue)
-    earlier = sinks.read_jsonl_store(spark, f"{out}/articles", NEW_ARTICLE_SCHEMA)
-    known = (t.news_articles.select("category", "url", "ingest_seq")
-             .unionByName(earlier.select("category", "url", "ingest_seq")).checkpoint(eager=True))
+    keys = ["category", "url", "ingest_seq"]
+    earlier = stored_keys(spark, f"{out}/articles", NEW_ARTICLE_SCHEMA, keys)
+    known = t.news_articles.select(*keys).unionByName(earlier)
     top = known.agg(F.max("ingest_seq")).first()[0] or 0
     asked = queue if categories is None else select_categories(queue, categories)
     new, _ = ingest.ingest(asked, known, t.page_fetches, after_seq=top)
     batch = sinks.append_jsonl(new, f"{out}/articles", ["ingest_seq"])
     written = spark.read.schema(NEW_ARTICLE_SCHEMA).json(batch)
-    stored = frontier.stored_urls(known.select("category", "url").unionByName(written.select("category", "url")))
+    now = t.news_articles.select(*keys).unionByName(stored_keys(spark, f"{out}/articles", NEW_ARTICLE_SCHEMA, keys))
+    stored = frontier.stored_urls(now.select("category", "url"))
     if categories is not None:
         stored = select_categories(stored, categories)
     left = queues.publish(frontier.drain_frontier(queue, stored), f"{out}/queue")

@@ -1,16 +1,15 @@
 """Interchange sinks: JSON lines, JSON array documents and spreadsheets.
 
 Stores are folders of immutable snapshots. A replacing write adds a new
-snapshot folder and readers take the newest committed one, so an interrupted
-write never damages the previous content and nothing is ever deleted. An
-append adds a new batch folder; readers take batches in the order they were
-written. Order inside a write follows the frame's sort: rows are
+snapshot folder and readers take the latest that was committed (see ``commits``),
+so an interrupted write never damages the previous content and nothing is ever
+deleted. An append adds a new batch folder; readers take batches in the order in
+which they were committed. Order inside a write follows the frame's sort: rows are
 range-partitioned on the order key, so part files hold consecutive ranges.
 """
 
 from __future__ import annotations
 
-import time
 import uuid
 from collections.abc import Sequence
 
@@ -19,6 +18,7 @@ from pyspark.sql import functions as F
 
 from presswork.operators.ordering import number_rows
 from presswork.session import broadcast_summary
+from presswork.sources import commits
 
 ORDER_COL = "_order"
 # Objects per JSON array document. A document is read back whole by one task,
@@ -26,40 +26,19 @@ ORDER_COL = "_order"
 MAX_ROWS_PER_ARRAY = 10_000
 
 
-def _stamp() -> str:
-    """Sortable, unique folder name for a snapshot or batch."""
-    return f"{int(time.time() * 1000):015d}-{uuid.uuid4().hex[:12]}"
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()), p
-
-
-def _committed_children(spark: SparkSession, store: str, prefix: str) -> list[str]:
-    """Child folders named ``prefix*`` that hold a ``_SUCCESS`` marker, sorted."""
-    fs, p = _fs(spark, store)
-    if not fs.exists(p):
-        return []
-    out = []
-    for st in fs.listStatus(p):
-        name = st.getPath().getName()
-        if st.isDirectory() and name.startswith(prefix):
-            marker = spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                out.append(st.getPath().toString())
-    return sorted(out)
-
-
 def _ordered(df: DataFrame, order_by: list[str]) -> DataFrame:
     n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return df.repartitionByRange(n, *order_by).sortWithinPartitions(*order_by)
 
 
 def new_snapshot(store: str) -> str:
-    """The folder for a snapshot that replaces what the store holds once it is written."""
-    return f"{store.rstrip('/')}/snapshot-{_stamp()}"
+    """The folder for a snapshot, which replaces what the store holds once it is written and committed."""
+    return f"{store.rstrip('/')}/snapshot-{uuid.uuid4().hex}"
+
+
+def new_batch(store: str) -> str:
+    """The folder for rows that are added to the store once they are written and committed."""
+    return f"{store.rstrip('/')}/batch-{uuid.uuid4().hex}"
 
 
 def write_jsonl(df: DataFrame, store: str, order_by: list[str], presorted: bool = False) -> str:
@@ -71,37 +50,41 @@ def write_jsonl(df: DataFrame, store: str, order_by: list[str], presorted: bool
     shuffle."""
     snap = new_snapshot(store)
     (df if presorted else _ordered(df, order_by)).write.json(snap, ignoreNullFields=False)
+    commits.commit(df.sparkSession, snap)
     return snap
 
 
 def append_jsonl(df: DataFrame, store: str, order_by: list[str]) -> str:
     """Append ``df`` to the store as a new batch, creating the store if needed;
     earlier batches are never rewritten and nothing is deduplicated."""
-    batch = f"{store.rstrip('/')}/batch-{_stamp()}"
+    batch = new_batch(store)
     _ordered(df, order_by).write.json(batch, ignoreNullFields=False)
+    commits.commit(df.sparkSession, batch)
     return batch
 
 
-def current_parts(spark: SparkSession, store: str) -> list[str]:
-    """The folders that make up the store now, oldest first: the newest snapshot
-    and the batches appended after it."""
-    stamp = lambda path: path.rsplit("/", 1)[-1].split("-", 1)[1]
-    newest = _committed_children(spark, store, "snapshot-")[-1:]
-    later = [b for b in _committed_children(spark, store, "batch-") if not newest or stamp(b) > stamp(newest[0])]
-    return newest + later
+def scan_jsonl_store(spark: SparkSession, store: str, schema: str) -> DataFrame:
+    """The store's content, its latest snapshot plus every batch added since, in no certain order."""
+    paths = commits.folders(spark, store)
+    return spark.read.schema(schema).json(paths) if paths else spark.createDataFrame([], schema)
 
 
 def read_jsonl_store(spark: SparkSession, store: str, schema: str) -> DataFrame:
-    """The store's content: its newest snapshot plus every batch appended since, with
-    ``_order`` giving line order (batch, file, line)."""
-    paths = current_parts(spark, store)
+    """``scan_jsonl_store`` with ``_order`` giving line order (batch, file, line).
+
+    That takes a shuffle of all rows, so scan the store where order doesn't matter.
+    """
+    paths = commits.folders(spark, store)
     if not paths:
         return spark.createDataFrame([], f"{schema}, {ORDER_COL} bigint")
+    names = F.lit([p.rsplit("/", 1)[-1] for p in paths])
+    folder = F.regexp_extract("_metadata.file_path", r"/((?:snapshot|batch)-[^/]+)/", 1)
     raw = (spark.read.schema(schema).json(paths)
-           .withColumn("_f", F.regexp_replace("_metadata.file_path", r"^.*/(?:snapshot|batch)-", ""))
+           .withColumn("_p", F.array_position(names, folder))
+           .withColumn("_f", F.col("_metadata.file_path"))
            .withColumn("_b", F.col("_metadata.file_block_start"))
            .withColumn("_m", F.monotonically_increasing_id()))
-    return number_rows(raw, ["_f", "_b", "_m"], name=ORDER_COL).drop("_f", "_b", "_m")
+    return number_rows(raw, ["_p", "_f", "_b", "_m"], name=ORDER_COL).drop("_p", "_f", "_b", "_m")
 
 
 def write_json_arrays(df: DataFrame, out: str, order_by: list[str],
@@ -118,7 +101,7 @@ def write_json_arrays(df: DataFrame, out: str, order_by: list[str],
     ``within`` (for example ``["category"]``), each group gets its own series
     of arrays under ``{column}={value}/shard={k}``, numbered within the group,
     and the group columns are not repeated in the objects."""
-    folder = f"{out.rstrip('/')}/{'batch' if append else 'snapshot'}-{_stamp()}"
+    folder = new_batch(out) if append else new_snapshot(out)
     within = list(within)
     if position:
         numbered = df.withColumnRenamed(position, "_pos")
@@ -148,10 +131,11 @@ def write_json_arrays(df: DataFrame, out: str, order_by: list[str],
     tasks = min(int(n_shards), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     (lines.repartition(tasks, *keys).sortWithinPartitions(*keys, "_pos")
      .select(*keys, "value").write.partitionBy(*keys).text(folder))
+    commits.commit(df.sparkSession, folder)
     return folder
 
 
 def read_json_arrays(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The array documents of one written ``folder``, or all that a whole output now has, flattened."""
-    parts = current_parts(spark, folder) or [folder.rstrip("/")]
+    parts = commits.folders(spark, folder) or [folder.rstrip("/")]
     return spark.read.schema(schema).json([f"{p}/shard=*/*.txt" for p in parts], multiLine=True)

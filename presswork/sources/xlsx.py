@@ -28,7 +28,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswork.operators.ordering import number_rows
-from presswork.sources.sinks import current_parts, new_snapshot
+from presswork.sources import commits
+from presswork.sources.sinks import new_snapshot
 
 MAX_SHEET_ROWS = 1_048_575
 ROWS_PER_WORKBOOK = 50_000
@@ -187,6 +188,7 @@ def export_xlsx(df: DataFrame, out: str, order_by: list[str],
     tasks = min(n_shards, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     (staged.repartition(tasks, "_shard").sortWithinPartitions("_shard", "_pos")
      .mapInPandas(write, "shard bigint, path string, rows long").write.parquet(folder))
+    commits.commit(df.sparkSession, folder)
     return folder
 
 
@@ -207,7 +209,7 @@ def read_xlsx(spark: SparkSession, folder: str, schema: str) -> DataFrame:
             out.append(json.dumps([dict(zip(header, r)) for r in rows], ensure_ascii=False))
         return pd.Series(out)
 
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(current_parts(spark, folder)[-1])
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(commits.folders(spark, folder)[-1])
     parsed = files.select("path", F.from_json(parse("content"), T.ArrayType(struct)).alias("_rows"))
     return parsed.select("path", F.posexplode("_rows").alias("_row", "r")).select("path", "_row", *[
         F.col(f"r.{n}").alias(n) for n in names])
