@@ -8,15 +8,18 @@ from __future__ import annotations
 
 import logging
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswork.operators import corpus, frontier, quality, split
 from presswork.operators.corpus import ARTICLE_COLUMNS, EXPORT_COLUMNS
+from presswork.operators.ranks import with_sort_key
 from presswork.plans.corpus import CURATED_COLUMNS
 from presswork.session import Tables, new_work_dir, ship_package
 from presswork.sources import commits, sinks, xlsx
-from presswork.sources.jsonl import path_exists
+from presswork.sources.documents import Output, write_documents
 from presswork.sources.taxonomy import scan_taxonomy, taxonomy_sections
 
 ARTICLE_SCHEMA = ("ingest_seq bigint, category string, sub_category string, url string, title string, "
@@ -66,34 +69,35 @@ def append_json_array(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 def export_xlsx(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the articles to workbooks with the export columns, read back.
-    Without an article table, that is logged and nothing is written."""
+    Without a readable article table, that is logged and nothing is written."""
     ship_package(spark)
     out = out_dir or new_work_dir(spark, "xlsx")
-    source = Tables(spark, tables_dir).path("news_articles")
-    if not path_exists(spark, source):
-        logging.getLogger(__name__).warning("nothing to export: %s is missing", source)
+    try:
+        arts = _articles(spark, tables_dir).select("ingest_seq", *EXPORT_COLUMNS)
+    except (PySparkException, Py4JJavaError) as error:
+        logging.getLogger(__name__).warning("nothing to export: no articles in %s (%s)", tables_dir, str(error).split("\n")[0])
         return spark.createDataFrame([], EXPORT_SCHEMA)
-    arts = _articles(spark, tables_dir).select("ingest_seq", *EXPORT_COLUMNS)
     xlsx.export_xlsx(arts, out, ["ingest_seq"])
     return xlsx.read_xlsx(spark, out, EXPORT_SCHEMA).select(*EXPORT_COLUMNS)
 
 
 def finalize_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge category shards in taxonomy order, deduplicate globally, order and
-    export the master corpus as JSON lines, JSON arrays and workbooks. The
-    corpus is computed once (materialized by the numbering) for all three."""
-    ship_package(spark)
+    export the master corpus as JSON lines, JSON arrays and workbooks.
+
+    Texts are shuffled once, for the lines. Each task then turns the lines it reads,
+    which follow each other, into arrays and workbooks in one pass."""
     out = out_dir or new_work_dir(spark, "master")
     t = Tables(spark, tables_dir)
-    final = corpus.finalize(_articles(spark, tables_dir), scan_taxonomy(t.section_tree)).select(*CURATED_COLUMNS)
-    sinks.write_jsonl(final.select(*ARTICLE_COLUMNS, "position"), f"{out}/master-jsonl", ["position"],
-                      presorted=True)
-    total = final.count()
-    sinks.write_json_arrays(final.select("position", *EXPORT_COLUMNS), f"{out}/master-json", ["position"],
-                            position="position", total=total)
-    xlsx.export_xlsx(final.select("position", *EXPORT_COLUMNS), f"{out}/master-xlsx", ["position"],
-                     position="position", total=total)
-    return final
+    ranks = scan_taxonomy(t.section_tree)
+    final = corpus.finalize(_articles(spark, tables_dir), ranks)
+    lines = sinks.write_jsonl(final.select(*ARTICLE_COLUMNS, "position"), f"{out}/master-jsonl", ["position"],
+                              presorted=True)
+    master = spark.read.schema(f"{ARTICLE_SCHEMA}, position bigint").json(lines)
+    write_documents(master.select(*EXPORT_COLUMNS), [
+        Output("json", sinks.new_snapshot(f"{out}/master-json"), sinks.MAX_ROWS_PER_ARRAY),
+        Output("xlsx", sinks.new_snapshot(f"{out}/master-xlsx"), xlsx.ROWS_PER_WORKBOOK)])
+    return with_sort_key(master, ranks).select(*CURATED_COLUMNS)
 
 
 def compact_categories(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presswork.operators.ordering import number_rows
+from presswork.operators.ordering import number_rows, order_rows
 from presswork.session import broadcast_summary
 from presswork.sources import commits
 
@@ -107,7 +107,7 @@ def write_json_arrays(df: DataFrame, out: str, order_by: list[str],
         numbered = df.withColumnRenamed(position, "_pos")
         fields = [c for c in df.columns if c != position and c not in within]
     else:
-        numbered = number_rows(df, order_by, within=within, name="_pos")
+        numbered = order_rows(df, order_by, within=within, name="_pos", in_order=False)
         fields = [c for c in df.columns if c not in within]
     if within:
         # One row per group, broadcast behind a row-count check, so the rows are
@@ -138,4 +138,5 @@ def write_json_arrays(df: DataFrame, out: str, order_by: list[str],
 def read_json_arrays(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The array documents of one written ``folder``, or all that a whole output now has, flattened."""
     parts = commits.folders(spark, folder) or [folder.rstrip("/")]
-    return spark.read.schema(schema).json([f"{p}/shard=*/*.txt" for p in parts], multiLine=True)
+    files = spark.read.schema(schema).option("recursiveFileLookup", True).option("pathGlobFilter", "*.{txt,json}")
+    return files.json(parts, multiLine=True)

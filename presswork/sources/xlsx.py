@@ -16,18 +16,14 @@ from __future__ import annotations
 import io
 import re
 import tempfile
-import uuid
 import zipfile
-from collections.abc import Iterable, Iterator
-from itertools import groupby
+from collections.abc import Iterable
 from xml.sax.saxutils import escape, unescape
 
 import pandas as pd
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from presswork.operators.ordering import number_rows
 from presswork.sources import commits
 from presswork.sources.sinks import new_snapshot
 
@@ -70,6 +66,9 @@ _PARTS = {
 }
 
 
+_SHEET_START, _SHEET_END = f'{_XML}<worksheet xmlns="{_NS}"><sheetData>'.encode(), b"</sheetData></worksheet>"
+
+
 def _letter(i: int) -> str:
     s = ""
     i += 1
@@ -99,32 +98,40 @@ def _pieces(text: str) -> list[str]:
     return [text[i:i + size] for i in range(0, len(text), size)] or [""]
 
 
-def write_workbook(target, columns: list[str], rows: Iterable[Iterable]) -> int:
-    """Write a header and ``rows``, one at a time, as a workbook to the open file ``target``; returns their number."""
-    start, end = f'{_XML}<worksheet xmlns="{_NS}"><sheetData>'.encode(), b"</sheetData></worksheet>"
-    count, more = 0, 1
-    with zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED) as zf, tempfile.TemporaryFile() as continued:
+class Workbook:
+    """A workbook that is written to the open file ``target`` row by row, below a header."""
+
+    def __init__(self, target, columns: list[str]):
+        self.columns, self.count, self.more = columns, 0, 1
+        self.zip, self.continued = zipfile.ZipFile(target, "w", zipfile.ZIP_DEFLATED), tempfile.TemporaryFile()
         for name, content in _PARTS.items():
-            zf.writestr(name, content)
-        with zf.open("xl/worksheets/sheet1.xml", "w", force_zip64=True) as sheet:
-            sheet.write(start + _row(1, columns).encode())
-            for count, row in enumerate(rows, start=1):
-                cells = []
-                for column, value in zip(columns, row):
-                    if isinstance(value, str) and len(value) > MAX_CELL_CHARS // 2:
-                        value, *rest = _pieces(value)
-                        for more, piece in enumerate(rest, start=more + 1):
-                            continued.write(_row(more, [count + 1, column, piece]).encode())
-                    cells.append(value)
-                sheet.write(_row(count + 1, cells).encode())
-            sheet.write(end)
-        continued.seek(0)
-        with zf.open("xl/worksheets/sheet2.xml", "w", force_zip64=True) as sheet:
-            sheet.write(start + _row(1, ["row", "column", "text"]).encode())
-            while block := continued.read(1 << 20):
+            self.zip.writestr(name, content)
+        self.sheet = self.zip.open("xl/worksheets/sheet1.xml", "w", force_zip64=True)
+        self.sheet.write(_SHEET_START + _row(1, columns).encode())
+
+    def add(self, row: Iterable) -> None:
+        self.count += 1
+        cells = []
+        for column, value in zip(self.columns, row):
+            if isinstance(value, str) and len(value) > MAX_CELL_CHARS // 2:
+                value, *rest = _pieces(value)
+                for piece in rest:
+                    self.more += 1
+                    self.continued.write(_row(self.more, [self.count + 1, column, piece]).encode())
+            cells.append(value)
+        self.sheet.write(_row(self.count + 1, cells).encode())
+
+    def close(self) -> None:
+        self.sheet.write(_SHEET_END)
+        self.sheet.close()
+        self.continued.seek(0)
+        with self.zip.open("xl/worksheets/sheet2.xml", "w", force_zip64=True) as sheet:
+            sheet.write(_SHEET_START + _row(1, ["row", "column", "text"]).encode())
+            while block := self.continued.read(1 << 20):
                 sheet.write(block)
-            sheet.write(end)
-    return count
+            sheet.write(_SHEET_END)
+        self.continued.close()
+        self.zip.close()
 
 
 _ROW = re.compile(r'<row r="(\d+)">(.*?)</row>', re.S)
@@ -143,7 +150,7 @@ def _read_sheet(zf: zipfile.ZipFile, name: str) -> dict[int, dict[str, object]]:
 
 
 def read_workbook(data: bytes) -> tuple[list[str], list[list]]:
-    """Header and rows of a workbook written by ``write_workbook``."""
+    """Header and rows of a workbook written by ``Workbook``."""
     with zipfile.ZipFile(io.BytesIO(data)) as zf:
         rows, continued = _read_sheet(zf, "sheet1"), _read_sheet(zf, "sheet2")
     columns = {name: letter for letter, name in rows.pop(1).items()}
@@ -153,42 +160,19 @@ def read_workbook(data: bytes) -> tuple[list[str], list[list]]:
     return list(columns), [[row.get(letter) for letter in columns.values()] for row in rows.values()]
 
 
-def export_xlsx(df: DataFrame, out: str, order_by: list[str],
-                rows_per_workbook: int = ROWS_PER_WORKBOOK, position: str | None = None,
-                total: int | None = None) -> str:
+def export_xlsx(df: DataFrame, out: str, order_by: list[str], rows_per_workbook: int = ROWS_PER_WORKBOOK) -> str:
     """Write the non-key columns of ``df`` as workbooks of at most
     ``rows_per_workbook`` rows, in ``order_by`` order, in place of those that ``out``
-    had. Returns the folder written, where a Parquet table lists the workbooks
-    (shard, path, rows). The ``order_by`` columns are not exported. ``position`` names a
-    column that already numbers the rows 1..n in order, and ``total`` may then give n."""
+    had. Returns the folder written. The ``order_by`` columns are not exported."""
+    from presswork.sources.documents import Output, write_documents
+
     if not 0 < rows_per_workbook <= MAX_SHEET_ROWS:
         raise ValueError("rows_per_workbook must be between 1 and 1,048,575")
-    columns = [c for c in df.columns if c not in order_by]
-    numbered = (df.withColumnRenamed(position, "_pos") if position
-                else number_rows(df, order_by, name="_pos"))
-    shard = ((F.col("_pos") - 1) / rows_per_workbook).cast("bigint").alias("_shard")
-    staged = numbered.select(shard, "_pos", *columns)
-    if total is None:
-        total = numbered.agg(F.max("_pos")).first()[0] or 0
-    n_shards = max(1, -(-total // rows_per_workbook))
+    # A range of the order for each workbook, in no more tasks than the configured shuffle width.
+    tasks = min(-(-df.count() // rows_per_workbook), int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ranged = df.repartitionByRange(max(1, tasks), *order_by).sortWithinPartitions(*order_by)
     folder = new_snapshot(out)
-
-    def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        where, inner = fs.FileSystem.from_uri(folder)
-        records = (rec for pdf in batches for rec in pdf.itertuples(index=False, name=None))
-        for number, rows in groupby(records, key=lambda rec: rec[0]):
-            path, attempt = f"{inner}/part-{number:05d}.xlsx", f"{inner}/_{uuid.uuid4().hex}"
-            where.create_dir(inner, recursive=True)
-            with where.open_output_stream(attempt) as target:
-                count = write_workbook(target, columns, (rec[2:] for rec in rows))
-            where.move(attempt, path)
-            yield pd.DataFrame([(number, path, count)], columns=["shard", "path", "rows"])
-
-    # Whole workbooks per task; never more tasks than the configured shuffle width.
-    tasks = min(n_shards, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    (staged.repartition(tasks, "_shard").sortWithinPartitions("_shard", "_pos")
-     .mapInPandas(write, "shard bigint, path string, rows long").write.parquet(folder))
-    commits.commit(df.sparkSession, folder)
+    write_documents(ranged.select(*[c for c in df.columns if c not in order_by]), [Output("xlsx", folder, rows_per_workbook)])
     return folder
 
 
