@@ -156,8 +156,9 @@ def select_training_articles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def corpus_to_training_set(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Curated corpus -> (content, description) pairs -> seeded 90/10 split,
-    written as JSON lines per split and read back."""
-    out = out_dir or new_work_dir(spark, "corpus-pairs")
+    written as JSON lines per split and read back. Each run is the next snapshot in
+    ``out_dir``."""
+    out = sinks.new_snapshot(out_dir or new_work_dir(spark, "corpus-pairs"))
     rows = corpus.curated_rows(_articles(spark, tables_dir))
     pairs = (rows.where(F.col("content").isNotNull() & F.col("description").isNotNull())
              .select(F.col("ingest_seq").alias("pair_id"), F.col("content").alias("article"),
@@ -166,4 +167,5 @@ def corpus_to_training_set(spark: SparkSession, tables_dir: str, out_dir: str |
     n = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (parted.repartitionByRange(n, "split", "pair_id").sortWithinPartitions("split", "pair_id")
      .write.partitionBy("split").json(out, ignoreNullFields=False))
+    commits.commit(spark, out)
     return spark.read.schema(f"{PAIR_SCHEMA}, split string").json(out).select("pair_id", "article", "summary", "split")

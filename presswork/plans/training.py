@@ -3,6 +3,7 @@ pair table ``summary_pairs`` and the model vocabulary ``token_vocab``."""
 
 from __future__ import annotations
 
+import logging
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from presswork.functions.tokens import tokenize_pairs, vocab_tokenizer_factory
 from presswork.operators import split
 from presswork.operators.ordering import row_at as row_at_position
 from presswork.session import Tables, new_work_dir, ship_package
-from presswork.sources import jsonl
+from presswork.sources import commits, jsonl, sinks
 
 ARTICLE_OUT = ["category", "sub_category", "url", "title", "description", "content", "date", "words"]
 # 0-based row of the raw training file picked for a by-eye check.
@@ -44,16 +45,17 @@ def scan_jsonl_strict(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rows.select("line_id", "shard", "failed", *ARTICLE_OUT)
 
 
-def scan_jsonl_lenient(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Parseable stored-article lines; blank lines skipped, bad ones set aside."""
-    good, _ = jsonl.lenient(_article_lines(spark, tables_dir))
-    return good.select("line_id", "shard", *ARTICLE_OUT)
-
+def scan_jsonl_lenient(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Parseable stored-article lines; blank lines skipped, bad ones set aside.
 
-def lenient_rejects(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The lines that the lenient scan sets aside, with line_id and raw text."""
-    _, rejects = jsonl.lenient(_article_lines(spark, tables_dir))
-    return rejects
+    Rows and rejects are written to a new folder in ``out_dir``, where ``_bad=true`` holds
+    the rejects with their line_id and raw line. Their number is logged.
+    """
+    folder = f"{out_dir.rstrip('/')}/{uuid.uuid4().hex}" if out_dir else new_work_dir(spark, "lenient")
+    read = jsonl.store_lenient(Tables(spark, tables_dir).article_lines, folder)
+    level = logging.WARNING if read.counts["rejected"] else logging.INFO
+    logging.getLogger(__name__).log(level, "%(good)d lines read, %(rejected)d rejected, %(blank)d blank", read.counts)
+    return read.rows.select("line_id", "shard", *ARTICLE_OUT)
 
 
 def scan_category_shards(spark: SparkSession, tables_dir: str, categories: list[str] | None = None) -> DataFrame:
@@ -68,14 +70,16 @@ def scan_category_shards(spark: SparkSession, tables_dir: str, categories: list[
 def quarantine_bad_lines(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every blank, malformed or incomplete raw line, with its source and reason.
 
-    The raw lines are kept with them in a Parquet table, a new folder in ``out_dir``.
+    A new folder in ``out_dir`` holds the raw lines in two Parquet tables: ``passed=false``,
+    the quarantine, with the reasons, and ``passed=true`` with the good lines for the
+    jobs that go on with them.
     """
-    a = jsonl.bad_line_reasons(_article_lines(spark, tables_dir), jsonl.ARTICLE_FIELDS, ["url"], "article_lines")
-    p = jsonl.bad_line_reasons(_pair_lines(spark, tables_dir), jsonl.PAIR_FIELDS,
-                               ["article", "summary"], "pair_lines")
+    a = jsonl.line_reasons(_article_lines(spark, tables_dir), jsonl.ARTICLE_FIELDS, ["url"], "article_lines")
+    p = jsonl.line_reasons(_pair_lines(spark, tables_dir), jsonl.PAIR_FIELDS, ["article", "summary"], "pair_lines")
     table = f"{out_dir.rstrip('/')}/{uuid.uuid4().hex}" if out_dir else new_work_dir(spark, "quarantine")
-    a.unionByName(p).write.parquet(table)
-    return spark.read.parquet(table).select("source", "line_id", "reason")
+    lines = a.unionByName(p).withColumn("passed", F.col("reason").isNull())
+    lines.write.partitionBy("passed").parquet(table)
+    return spark.read.schema(lines.schema).parquet(table).where("NOT passed").select("source", "line_id", "reason")
 
 
 def split_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -115,9 +119,10 @@ def prepare_training_set(spark: SparkSession, tables_dir: str, out_dir: str | No
                          tokenizer_factory=None) -> DataFrame:
     """Lenient read of the raw training lines, usable pairs, seeded 90/10 split,
     tokenization and a Parquet table partitioned by split. Returns the written
-    pairs; rejected lines and counts are written beside them."""
+    pairs; rejected lines and counts are written beside them. Each run is the next
+    snapshot in ``out_dir``."""
     ship_package(spark)
-    out = out_dir or new_work_dir(spark, "training-set")
+    out = sinks.new_snapshot(out_dir or new_work_dir(spark, "training-set"))
     lines = _pair_lines(spark, tables_dir)
     good, rejects = jsonl.lenient(lines, jsonl.PAIR_FIELDS)
     usable = (good.where(F.col("article").isNotNull() & F.col("summary").isNotNull())
@@ -129,6 +134,7 @@ def prepare_training_set(spark: SparkSession, tables_dir: str, out_dir: str | No
     rejects.write.parquet(f"{out}/rejects")
     written = spark.read.parquet(f"{out}/pairs")
     split.split_counts(written).write.json(f"{out}/counts")
+    commits.commit(spark, out)
     return written.select("pair_id", "article", "summary", "split")
 
 

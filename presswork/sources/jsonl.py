@@ -9,7 +9,9 @@ scan, before any shuffle.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 ARTICLE_FIELDS = ("category string, sub_category string, url string, title string, "
@@ -62,6 +64,29 @@ def lenient(lines: DataFrame, fields: str = ARTICLE_FIELDS) -> tuple[DataFrame,
     return good, rejects
 
 
+@dataclass(frozen=True)
+class LenientRead:
+    """What a lenient read found: the good ``rows``, the ``rejects`` (line_id, shard, line), and how many lines
+    were good, rejected and blank."""
+
+    rows: DataFrame
+    rejects: DataFrame
+    counts: dict[str, int]
+
+
+def store_lenient(lines: DataFrame, folder: str, fields: str = ARTICLE_FIELDS) -> LenientRead:
+    """``lenient``, with rows and rejects written to the new ``folder``, and counted, in one pass over the lines."""
+    spark, seen = lines.sparkSession, Observation()
+    parsed = parse_lines(lines, fields)
+    kinds = {"good": ~F.col("_blank") & ~F.col("_bad"), "rejected": F.col("_bad"), "blank": F.col("_blank")}
+    watched = parsed.observe(seen, *[F.count_if(test).alias(kind) for kind, test in kinds.items()])
+    kept = watched.where(~F.col("_blank")).withColumn("line", F.when(F.col("_bad"), F.col("line")))
+    kept.drop("_blank").write.partitionBy("_bad").parquet(folder)
+    written = spark.read.schema(kept.drop("_blank").schema).parquet(folder)
+    return LenientRead(written.where("NOT _bad").drop("_bad", "line"),
+                       written.where("_bad").select(*[c for c in lines.columns if c != "_bad"]), seen.get)
+
+
 def strict(lines: DataFrame, fields: str = ARTICLE_FIELDS) -> DataFrame:
     """All lines of the shards that parse throughout, with ``failed`` false.
 
@@ -82,8 +107,8 @@ def usable_pairs(lines: DataFrame) -> DataFrame:
     return good.where(F.col("article").isNotNull() & F.col("summary").isNotNull())
 
 
-def bad_line_reasons(lines: DataFrame, fields: str, required: list[str], source: str) -> DataFrame:
-    """One row per blank, malformed or incomplete line, with its reason."""
+def line_reasons(lines: DataFrame, fields: str, required: list[str], source: str) -> DataFrame:
+    """(source, line_id, reason, line) of every line; ``reason`` tells why it can't be used, and is null if it can."""
     parsed = parse_lines(lines, fields)
     complete = F.lit(True)
     for name in required:
@@ -91,8 +116,7 @@ def bad_line_reasons(lines: DataFrame, fields: str, required: list[str], source:
     reason = (F.when(F.col("_blank"), "blank")
               .when(F.col("_bad"), "malformed")
               .when(~complete, "incomplete"))
-    return (parsed.select(F.lit(source).alias("source"), "line_id", reason.alias("reason"), "line")
-            .where(F.col("reason").isNotNull()))
+    return parsed.select(F.lit(source).alias("source"), "line_id", reason.alias("reason"), "line")
 
 
 def read_lines(spark: SparkSession, path: str, shard_pattern: str = r"_([^_/]+)\.jsonl$") -> DataFrame:
