@@ -24,6 +24,8 @@ WIDTH, LITERALS = 8, 4
 STRIDE = 4
 #: Share of an item's windows that a document must hold.
 COVERAGE = 0.3
+#: Items with fewer words say too little to be searched for.
+SHORTEST = 3
 UNITS = ["mm", "cm", "km", "kg", "mg", "ml", "metres", "meters", "kilometres", "kilometers", "miles", "feet", "inches",
          "grams", "kilograms", "pounds", "litres", "liters", "gallons", "seconds", "minutes", "hours", "days", "weeks",
          "months", "years", "dollars", "euros", "cents", "percent", "degrees"]
@@ -45,9 +47,9 @@ def words(text):
 
 
 def template(text):
-    """The text with typed slots: names (capitals inside a sentence), units after a number, numbers."""
-    named = F.regexp_replace(text, r"(?=\p{Lu}\p{Ll})(?<=[\p{L}\p{N},;:] )[\p{L}\p{N}]+", NAME)
-    measured = F.regexp_replace(named, rf"([0-9]) (?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f"$1 {UNIT}")
+    """The text with typed slots: names (all words with a capital, also where a sentence begins), units after a number, numbers."""
+    named = F.regexp_replace(text, r"(?<![\p{L}\p{N}])\p{Lu}\p{Ll}[\p{L}\p{N}]*+", NAME)
+    measured = F.regexp_replace(named, rf"([0-9])\s++(?:{'|'.join(UNITS)})(?![\p{{L}}\p{{N}}])", f"$1 {UNIT}")
     return F.lower(F.regexp_replace(measured, f"[0-9][0-9{POINT}]*", NUMBER))
 
 
@@ -92,9 +94,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
 
     ``coverage`` is the share of the item's windows found in the document, in
     passages whose slots are filled consistently; ``verbatim`` tells whether all slots
-    have the benchmark's values. Items that are short or have few plain words are also
-    found by their exact words, however few: an item of one word is held wherever
-    that word stands. Items of slots only are not searched for, and null and empty
+    have the benchmark's values. Items are also found by their exact words in any case and
+    layout, if a text holds all of them. Items of numbers only, or of fewer than ``SHORTEST``
+    words, are not searched for, and null and empty
     texts hold nothing. Repeated documents are reported once for each id; other
     columns are not read.
     """
@@ -107,9 +109,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
         (i - 1).alias("item_place"), F.xxhash64(F.slice("shape", i, F.col("width"))).alias("window")))))
     small = index.where(F.col("width") < WIDTH)
     widths, part = _widths(small), WIDTH - STRIDE + 1
-    sought = items.select(F.explode(_hashes("shape", part)).alias("window")).union(small.select("window")).distinct()
-    shaped = keyed.select("text_key", F.split(template(F.col("text")), BETWEEN_WORDS).alias("shape"))
-    looked_up = F.concat(_hashes("shape", part, STRIDE), *(_hashes("shape", w) for w in widths))
+    spelled = items.withColumn("asked", F.transform("asked", F.lower))
+    sought = (items.select(F.explode(_hashes("shape", part)).alias("window")).union(small.select("window"))
+              .union(spelled.select(F.explode(_hashes("asked", part)))).distinct())
+    shaped = keyed.select("text_key", F.split(template(F.col("text")), BETWEEN_WORDS).alias("shape"),
+                          F.split(F.lower("text"), BETWEEN_WORDS).alias("given"))
+    looked_up = F.concat(_hashes("shape", part, STRIDE), _hashes("given", part, STRIDE), *(_hashes("shape", w) for w in widths))
     maybe = (shaped.select("text_key", F.explode(looked_up).alias("window"))
              .join(broadcast_bounded(sought), "window", "left_semi").select("text_key").distinct())
     near = keyed.join(broadcast_summary(maybe), "text_key", "left_semi")
@@ -117,17 +122,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", te
              .select("text_key", words(F.col("text")).alias("given"), words(template(F.col("text"))).alias("shape")))
     scored = _score(texts, items, index, [*widths, WIDTH]).where(F.col("coverage") >= coverage)
     found = near.select("doc_id", "text_key").distinct().join(scored, "text_key")
-    exact = items.where(((F.col("width") < WIDTH) | (F.size("starts") == 0)) & F.exists("shape", _is_plain))
-    if exact_widths := _widths(exact):
-        found = (found.unionByName(_word_for_word(keyed, exact, exact_widths)).groupBy("doc_id", "text_key", "item_id")
-                 .agg(F.max("coverage").alias("coverage"), F.every("verbatim").alias("verbatim")))
+    few = (F.col("width") < WIDTH) | (F.size("starts") == 0)
+    worded = spelled.where(F.exists("asked", lambda w: w.rlike("^[^0-9]")) & (F.size("shape") >= SHORTEST))
+    found = found.unionByName(_word_for_word(near, worded.where(~few), [WIDTH]))
+    if few_widths := _widths(worded.where(few)):
+        found = found.unionByName(_word_for_word(keyed, worded.where(few), few_widths))
+    found = (found.groupBy("doc_id", "text_key", "item_id")
+             .agg(F.max("coverage").alias("coverage"), F.every("verbatim").alias("verbatim")))
     return found.select("doc_id", "item_id", "coverage", "verbatim")
 
 
 def _word_for_word(keyed: DataFrame, items: DataFrame, widths: list[int]) -> DataFrame:
-    """(doc_id, text_key, item_id, coverage, verbatim) of texts that hold every window of an item's exact words."""
-    index = (items.select("item_id", "width", F.transform("asked", F.lower).alias("asked"))
-             .select("item_id", F.posexplode(_hashes("asked", F.col("width"))).alias("item_place", "window")))
+    """(doc_id, text_key, item_id, coverage, verbatim) of texts that hold every window of an item's exact words,
+    which ``asked`` has in lower case."""
+    index = items.select("item_id", F.posexplode(_hashes("asked", F.col("width"))).alias("item_place", "window"))
     sizes = index.groupBy("item_id").agg(F.countDistinct("item_place").alias("item_windows"))
     given = keyed.select("doc_id", "text_key", words(F.lower("text")).alias("given"))
     return (given.select("doc_id", "text_key", F.explode(F.concat(*(_hashes("given", w) for w in widths))).alias("window"))

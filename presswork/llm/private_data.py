@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from presswork.llm import boosting
-from presswork.llm.columns import let, unused_name
+from presswork.llm.columns import blocks, let, running, unused_name
 
 # Runs are matched possessively and begin where a run begins (or the last match
 # ended), so that long runs of digits or letters take linear time.
@@ -45,6 +45,8 @@ PROPOSALS = {
 }
 #: Words that announce a secret or a personal number, before a sign that assigns it.
 ASSIGNED = r"(?i)(?:password|passwd|pwd|token|secret|key|ssn|iban|account)[\"']?\s*[=:]\s*[\"']?$"
+#: Code points of the chunks that a text is redacted in.
+CHUNK = 4096
 #: Documents and candidates that the trees are fitted on at most, and the precision of the added spans.
 SAMPLE_DOCS, SAMPLE_SPANS, PRECISION = 20_000, 20_000, 0.95
 
@@ -58,18 +60,13 @@ def _matches(text, pattern: str, needs: str):
     placed = "array<struct<start:int,end:int,span:string,before:string,after:string>>"
 
     def place(m):
-        ends = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
-        parts = F.zip_with(m["found"], F.slice(m["between"], 1, F.size(m["found"])), lambda s, b: F.struct(s.alias("s"), b.alias("b")))
-
-        def step(state, part):
-            start = state["at"] + F.length(part["b"])
-            return F.struct((start + F.length(part["s"])).alias("at"), F.concat(state["starts"], F.array(start)).alias("starts"))
-
-        starts = F.aggregate(parts, ends, step, lambda state: state["starts"])
-        return F.transform(F.arrays_zip(starts.alias("start"), m["found"].alias("span"), F.slice(m["between"], 1, F.size(m["found"])).alias("b"),
-                                        F.slice(m["between"], 2, F.size(m["found"])).alias("a")), lambda x: F.struct(
-            x["start"].alias("start"), (x["start"] + F.length(x["span"])).alias("end"), x["span"].alias("span"),
-            F.right(x["b"], F.lit(24)).alias("before"), F.left(x["a"], F.lit(1)).alias("after")))
+        before = F.slice(m["between"], 1, F.size(m["found"]))
+        steps = F.zip_with(m["found"], before, lambda s, b: F.length(s) + F.length(b))
+        rows = F.arrays_zip(running(steps, lambda a, b: a + b, F.lit(0)).alias("at"), m["found"].alias("span"), before.alias("b"),
+                            F.slice(m["between"], 2, F.size(m["found"])).alias("a"))
+        return F.transform(rows, lambda x: F.struct(
+            (x["at"] + F.length(x["b"])).alias("start"), (x["at"] + F.length(x["b"]) + F.length(x["span"])).alias("end"),
+            x["span"].alias("span"), F.right(x["b"], F.lit(24)).alias("before"), F.left(x["a"], F.lit(1)).alias("after")))
 
     parts = F.struct(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"), F.split(text, pattern, -1).alias("between"))
     return F.when(text.rlike(needs), let(parts, place)).otherwise(F.array().cast(placed))
@@ -101,8 +98,24 @@ def candidates(text):
         m["before"].rlike(ASSIGNED).alias("assigned"))) for kind, (pattern, needs) in PROPOSALS.items()])
 
 
-def _touches(span, others):
-    return F.exists(others, lambda o: (o["start"] < span["end"]) & (span["start"] < o["end"]))
+def _overlap(span, other):
+    return (other["start"] < span["end"]) & (span["start"] < other["end"])
+
+
+def _hull(spans):
+    return F.struct(F.array_min(F.transform(spans, lambda s: s["start"])).alias("start"),
+                    F.array_max(F.transform(spans, lambda s: s["end"])).alias("end"), spans.alias("inner"))
+
+
+def _untouched(spans, others):
+    """Column: those ``spans`` that overlap none of ``others``.
+
+    These lie in blocks of blocks, and only blocks that a span overlaps are looked into.
+    """
+    tree = F.transform(blocks(F.transform(blocks(others), _hull)), _hull)
+    touches = lambda span: lambda top: _overlap(span, top) & F.exists(
+        top["inner"], lambda block: _overlap(span, block) & F.exists(block["inner"], lambda o: _overlap(span, o)))
+    return let(tree, lambda tops: F.filter(spans, lambda s: ~F.exists(tops, touches(s))))
 
 
 @dataclass(frozen=True)
@@ -122,8 +135,10 @@ def fit(docs: DataFrame) -> SpanModel:
     share = min(1.0, SAMPLE_DOCS / max(1, docs.count()))
     chosen = docs.where(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < int(share * (1 << 20))).where(F.col("text").rlike("[0-9@]"))
     found = chosen.select(exact_spans(F.col("text")).alias("exact"), candidates(F.col("text")).alias("c"))
-    rows = (found.select("exact", F.explode("c").alias("c"))
-            .select("c.features", (F.col("c.assigned") | _touches(F.col("c"), F.col("exact"))).cast("int").alias("y"))
+    negative = _untouched(F.filter("c", lambda c: ~c["assigned"]), F.col("exact"))
+    marked = found.select("c", F.transform(negative, lambda c: F.struct(c["kind"], c["start"])).alias("negative"))
+    rows = (marked.select(F.explode("c").alias("c"), "negative")
+            .select("c.features", (~F.array_contains("negative", F.struct("c.kind", "c.start"))).cast("int").alias("y"))
             .orderBy(F.xxhash64("features"), "features", "y").limit(SAMPLE_SPANS).collect())
     x, y = np.array([r.features for r in rows], int), np.array([r.y for r in rows], int)
     if len(y) < 8 or y.min() == y.max():
@@ -141,8 +156,8 @@ def mark_spans(docs: DataFrame, model: SpanModel, text_col: str, exact: str, add
     marked = docs.withColumn(exact, exact_spans(text))
     if not model.trees:
         return marked.withColumn(added, F.array().cast("array<struct<kind:string,start:int,end:int>>"))
-    chosen = F.filter(candidates(text), lambda c: (boosting.score(model.trees, c["features"]) >= model.threshold)
-                      & ~_touches(c, F.col(exact)))
+    likely = F.filter(candidates(text), lambda c: boosting.score(model.trees, c["features"]) >= model.threshold)
+    chosen = _untouched(likely, F.col(exact))
     return marked.withColumn(added, F.transform(chosen, lambda c: F.struct(c["kind"], c["start"], c["end"])))
 
 
@@ -160,19 +175,28 @@ def report(docs: DataFrame, model: SpanModel) -> DataFrame:
                          _written(F.concat("exact", "added")).alias("spans"))
 
 
+def _between(chunks, start, end):
+    """Column: code points ``start`` to ``end`` of a text that is given in chunks of ``CHUNK``."""
+    first, last = F.floor(start / CHUNK).cast("int"), F.floor(end / CHUNK).cast("int")
+    tail = F.coalesce(F.substring(F.get(chunks, last), F.lit(1), end % CHUNK), F.lit(""))
+    across = F.concat(F.substring(F.get(chunks, first), start % CHUNK + 1, F.lit(CHUNK)),
+                      F.array_join(F.slice(chunks, first + 2, F.greatest(last - first - 1, F.lit(0))), ""), tail)
+    return F.when(start >= end, "").when(first == last, F.substring(F.get(chunks, first), start % CHUNK + 1, end - start)).otherwise(across)
+
+
 def redact(text, spans):
     """Column: the text with every span replaced by its kind in angle brackets; overlapping ones by the first's."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
+    by_start = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
 
-    def step(state, s):
-        between = F.substring(text, state["at"] + 1, s["start"] - state["at"])
-        fresh = F.concat(state["out"], between, F.lit("<"), s["kind"], F.lit(">"))
-        return F.struct(F.greatest(state["at"], s["end"]).alias("at"),
-                        F.when(s["start"] >= state["at"], fresh).otherwise(state["out"]).alias("out"))
+    def write(given):
+        reached = running(F.transform(given["spans"], lambda s: s["end"]), lambda a, b: F.greatest(a, b), F.lit(0))
+        parts = F.zip_with(given["spans"], reached, lambda s, at: F.when(s["start"] >= at, F.concat(
+            _between(given["chunks"], at, s["start"]), F.lit("<"), s["kind"], F.lit(">"))).otherwise(""))
+        last = F.array_max(F.transform(given["spans"], lambda s: s["end"]))
+        return F.concat(F.array_join(parts, ""), _between(given["chunks"], last, F.length(text)))
 
-    by_start = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    rest = lambda s: F.concat(s["out"], F.substring(text, s["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) > 0, F.aggregate(by_start, start, step, rest)).otherwise(text)
+    chunks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{CHUNK}}}"), F.lit(0))
+    return F.when(F.size(spans) > 0, let(F.struct(by_start.alias("spans"), chunks.alias("chunks")), write)).otherwise(text)
 
 
 def redact_documents(docs: DataFrame, model: SpanModel) -> DataFrame:

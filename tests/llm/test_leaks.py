@@ -1,3 +1,5 @@
+import re
+
 from presswork.llm import leaks, queries
 from tests.llm.helpers import documents
 
@@ -59,3 +61,25 @@ def test_odd_tables(spark):
     kept = leaks.drop_leaks(docs, items)
     assert kept.columns == docs.columns and sorted(r.doc_id for r in kept.collect()) == [6, 7]
     assert leaks.find_leaks(docs, items.limit(0)).collect() == leaks.find_leaks(docs.limit(0), items).collect() == []
+
+
+def test_reflowed_lower_case_and_renamed_items(spark):
+    names = "Then Alice met Bob and Carol near Paris before Dan and Eve left Rome with Frank for Oslo on Monday"
+    pens = "Tom has 5 red pens. Ann has twice as many pens as he does. How many pens do they have together?"
+    items = [(1, names), (2, pens), (3, "Paris"), (4, "the old")]
+    filler = "nothing of interest stands near Paris in the old words at all. "
+    texts = [names.replace(" ", "\n"), names.lower(), "x " + pens.replace("Tom", "Kim").replace("Ann", "Lee").replace("5", "8"),
+             pens.upper(), filler, pens.replace("pens", "pens\t\n")]
+    assert found(spark, texts, items).keys() == {(0, 1), (1, 1), (2, 2), (3, 2), (5, 2)}
+
+
+def test_changed_questions_are_found_and_clean_documents_left(spark, sf01):
+    """Every benchmark item with all its numbers and half of its names changed, against documents without any item."""
+    items = [(b.item_id, b.text) for b in spark.read.parquet(f"{sf01}/benchmark.parquet").collect() if b.text]
+    change = lambda t: re.sub("[0-9]+", lambda m: str(int(m[0]) + 7), re.sub(r"\b[A-M][a-z]+", lambda m: m[0][0] + "xo" + m[0][1:], t))
+    texts = [change(t) for _, t in items]
+    got = found(spark, texts, items)
+    assert sum((i, item) in got for i, (item, _) in enumerate(items)) >= 0.9 * len(items)
+    docs = [d.text for d in spark.read.parquet(f"{sf01}/documents.parquet").collect()]
+    clean = [d for d in docs if d and not any(t[i:i + 40].lower() in d.lower() for _, t in items for i in range(0, max(1, len(t) - 40), 20))][:400]
+    assert len({d for d, _ in found(spark, clean, items)}) <= 0.01 * len(clean)

@@ -1,5 +1,6 @@
 import hashlib
 import re
+import time
 
 from presswork.llm import private_data, queries
 from tests.llm.helpers import documents
@@ -58,3 +59,17 @@ def test_redaction(spark):
     assert got.columns == table.columns
     assert sorted(r.text or "" for r in got.collect()) == ["", "mail <email> or <phone> now", "é none", "é none"]
     assert private_data.report(documents(spark, []), private_data.fit(documents(spark, []))).collect() == []
+
+
+def test_texts_with_very_many_addresses(spark):
+    """A made-up log file with 100,000 addresses; quadratic time would take hours."""
+    text = "".join(f"10.{i % 256}.é.x 10.0.{i % 251}.{i % 241} up {'+1 (988) 555-2485 ' * (i % 50 == 0)}\n" for i in range(100_000))
+    table = documents(spark, [(1, text), (2, "mail bo@x.example.com")])
+    began = time.time()
+    model = private_data.fit(table)
+    model = private_data.SpanModel(model.trees or [0.0], min(model.threshold, 0.0))
+    row = private_data.report(table, model).where("doc_id = 1").first()
+    assert (row.n_ip, row.n_phone) == (100_000, 2_000)
+    clean = private_data.redact_documents(table, private_data.SpanModel([], float("inf"))).where("doc_id = 1").first().text
+    assert clean == re.sub(r"10\.0\.\d+\.\d+", "<ip>", text.replace("+1 (988) 555-2485", "<phone>"))
+    assert time.time() - began < 120
