@@ -148,6 +148,7 @@ def test_prepared_training_set_round_trips(spark, sf01, tmp_dir):
     import json
 
     from presswork.plans import training
+    from presswork.sources import commits
     lines = spark.read.parquet(os.path.join(sf01, "pair_lines.parquet")).toPandas()
     usable = set()
     for r in lines.itertuples():
@@ -158,7 +159,7 @@ def test_prepared_training_set_round_trips(spark, sf01, tmp_dir):
         if isinstance(obj, dict) and obj.get("article") is not None and obj.get("summary") is not None:
             usable.add(r.line_id)
     training.prepare_training_set(spark, sf01, tmp_dir)
-    written = spark.read.parquet(f"{tmp_dir}/pairs").toPandas()
+    written = spark.read.parquet(f"{commits.folders(spark, tmp_dir)[-1]}/pairs").toPandas()
     assert set(written.pair_id) == usable and len(written) == len(usable)
     assert (written.split == "validation").sum() == -(-len(usable) // 10)
     assert all(1 <= len(x) <= 1024 and x[-1] == 2 for x in written.input_ids)
