@@ -6,9 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswork.functions import html
+from presswork.operators.backfill import backfill
 from presswork.operators.components import components
+from presswork.operators.corpus import ARTICLE_COLUMNS
 from presswork.operators.dedup import drop_blank_urls
-from presswork.session import Tables, ship_package
+from presswork.session import Tables, new_work_dir, ship_package
+from presswork.sources import commits, jsonl, sinks
+
+FILLED = f"ingest_seq bigint, {jsonl.ARTICLE_FIELDS}, filled array<string>"
 
 
 def same_page_links(captures: DataFrame) -> DataFrame:
@@ -42,3 +47,16 @@ def stored_article_extraction_quality(spark: SparkSession, tables_dir: str) -> D
     found = pages.select(html.found_udf("html").alias("f")).select("f.*")
     return found.groupBy("template").agg(
         F.count("*").alias("pages"), *[F.avg(F.col(c).cast("double")).alias(f"{c}_found") for c in ("title", "description", "date")])
+
+
+def backfill_articles(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Fill what stored articles lack from their archived pages, and rewrite the store in ``ingest_seq`` order.
+
+    ``{out_dir}/articles`` is replaced. A later run there starts from it, and fills only what new pages offer.
+    """
+    ship_package(spark)
+    t = Tables(spark, tables_dir)
+    store = f"{out_dir.rstrip('/') if out_dir else new_work_dir(spark, 'backfill')}/articles"
+    stored = sinks.scan_jsonl_store(spark, store, FILLED) if commits.folders(spark, store) else t.news_articles
+    written = sinks.write_jsonl(backfill(stored.select(*ARTICLE_COLUMNS), t.page_captures), store, ["ingest_seq"])
+    return spark.read.schema(FILLED).json(written)

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from presswork.functions import text
-from presswork.operators import corpus, dedup
+from presswork.operators import corpus, dedup, revisions
 from presswork.operators.corpus import ARTICLE_COLUMNS
 from presswork.operators.ranks import attach_ranks
-from presswork.session import Tables
+from presswork.session import Tables, ship_package
 from presswork.sources.taxonomy import scan_taxonomy
 
 # Categories of a restricted run.
@@ -130,3 +130,9 @@ def corpus_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.max("year").alias("max_year"),
                  F.avg("w").alias("mean_words"),
                  F.count_if(text.is_recent(F.col("year")) & text.in_word_range(F.col("w"))).alias("in_range")))
+
+
+def article_revisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The versions of every article that was stored repeatedly, as live coverage is."""
+    ship_package(spark)
+    return revisions.article_revisions(Tables(spark, tables_dir).news_articles)

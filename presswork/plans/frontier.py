@@ -13,6 +13,7 @@ from presswork.functions.urls import url_id as url_id_expr
 from presswork.operators import frontier, ingest
 from presswork.operators.corpus import select_categories
 from presswork.operators.ordering import number_rows
+from presswork.operators.waiting import waiting_times
 from presswork.session import Tables, new_work_dir, ship_package
 from presswork.sources import queues, sinks
 from presswork.sources.keys import stored_keys
@@ -95,6 +96,12 @@ def queue_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return frontier.queue_problems(t.url_queue, sections)
 
 
+def queue_waiting_time(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per section: how long queued URLs wait for their first article page, and how many still wait."""
+    t = Tables(spark, tables_dir)
+    return waiting_times(t.url_queue, t.page_fetches)
+
+
 def latest_fetch_per_url(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The latest successful fetch of every URL."""
     return frontier.latest_fetch_per_url(Tables(spark, tables_dir).page_fetches)

@@ -174,3 +174,24 @@ SELECT ingest_seq, category, sub_category, url, title, content, w AS words, year
 WHERE year >= 2020 AND w BETWEEN 200 AND 1000
 QUALIFY row_number() OVER (PARTITION BY category, sub_category ORDER BY ingest_seq) <= 5
 """
+
+# Per section: queued URLs, those without a later article page, and nearest-rank percentiles of the others' waits.
+QUEUE_WAITING_SQL = """
+WITH entries AS (
+  SELECT category, sub, url, min(queued_at) AS queued_at FROM url_queue WHERE url IS NOT NULL GROUP BY ALL),
+waits AS (
+  SELECT e.category, e.sub, e.url, e.queued_at, min(f.fetched_at) AS fetched_at
+  FROM entries e LEFT JOIN page_fetches f
+    ON f.url = e.url AND f.kind = 'article' AND f.status = 200 AND f.html IS NOT NULL AND f.fetched_at >= e.queued_at
+  GROUP BY ALL),
+ranked AS (
+  SELECT *, (epoch_us(fetched_at) - epoch_us(queued_at)) / 3600000000.0 AS hours,
+         row_number() OVER (PARTITION BY category, sub ORDER BY fetched_at - queued_at NULLS LAST) AS nth,
+         count(fetched_at) OVER (PARTITION BY category, sub) AS n
+  FROM waits)
+SELECT category, sub, count(*) AS urls, count(*) - count(fetched_at) AS waiting,
+       min(queued_at) FILTER (fetched_at IS NULL) AS oldest_waiting,
+       min(hours) FILTER (nth * 100 >= n * 50 AND nth <= n) AS median_hours,
+       min(hours) FILTER (nth * 100 >= n * 90 AND nth <= n) AS p90_hours
+FROM ranked GROUP BY category, sub
+"""

@@ -15,6 +15,7 @@ CASES = [
     (frontier.sort_frontier, frontier_sql.SORTED_QUEUE_SQL),
     (frontier.url_id, frontier_sql.QUEUE_URL_IDS_SQL),
     (frontier.queue_validation, frontier_sql.QUEUE_PROBLEMS_SQL),
+    (frontier.queue_waiting_time, frontier_sql.QUEUE_WAITING_SQL),
     (frontier.latest_fetch_per_url, frontier_sql.LATEST_FETCH_SQL),
     (frontier.attach_pages, frontier_sql.PENDING_WITH_PAGES_SQL),
     (frontier.scan_valid_sections, frontier_sql.VALID_SECTION_ROWS_SQL),
