@@ -11,8 +11,13 @@ from pyspark.sql import types as T
 
 from presswork.operators.dedup import drop_blank_urls
 from presswork.operators.ordering import number_rows
+from presswork.session import checkpoint_dir
 
 TEXTS = ["title", "description", "content"]
+# Unicode white space other than the plain space.
+_OTHER_SPACE = r"\t-\r\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+# Runs of white space that are not one plain space already.
+_LOOSE_SPACE = f"[{_OTHER_SPACE}][ {_OTHER_SPACE}]*| [ {_OTHER_SPACE}]+"
 
 
 def _composed(texts: pd.Series) -> pd.Series:
@@ -24,7 +29,7 @@ composed_udf = F.pandas_udf(_composed, T.StringType()).asNondeterministic()
 
 def _plain(text: Column) -> Column:
     """The text with each run of white space as one space and none at its ends; null as ''."""
-    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"(?U)\s+", " "))
+    return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), _LOOSE_SPACE, " "))
 
 
 def _digests(articles: DataFrame) -> DataFrame:
@@ -41,7 +46,8 @@ def article_revisions(articles: DataFrame) -> DataFrame:
     A row is compared with the one before it by place in (url, ingest_seq) order, so that no task gathers
     the rows of a URL that is stored very often. Only digests of the texts are moved.
     """
-    rows = number_rows(_digests(articles), ["url", "ingest_seq"], name="place")
+    checkpoint_dir(articles.sparkSession)
+    rows = number_rows(_digests(articles).checkpoint(), ["url", "ingest_seq"], name="place")
     before = rows.select((F.col("place") + 1).alias("place"), F.col("url").alias("_url"),
                          F.col("ingest_seq").alias("_seq"), *[F.col(c).alias(f"_{c}") for c in TEXTS])
     # The last row's successor has no row of its own. It stays as a version that only marks the end of the last one.

@@ -81,22 +81,29 @@ def export_xlsx(spark: SparkSession, tables_dir: str, out_dir: str | None = None
     return xlsx.read_xlsx(spark, out, EXPORT_SCHEMA).select(*EXPORT_COLUMNS)
 
 
+def publish_master(final: DataFrame, out: str) -> DataFrame:
+    """Replace the master corpus in ``out``, as JSON lines, JSON arrays and workbooks, with ``final``, whose partitions
+    follow its ``position``. Returns the lines, read back.
+
+    Each task turns the lines it reads, which follow each other, into arrays and workbooks in one pass."""
+    lines = sinks.write_jsonl(final, f"{out}/master-jsonl", ["position"], presorted=True)
+    master = final.sparkSession.read.schema(final.schema).json(lines)
+    write_documents(master.select(*EXPORT_COLUMNS), [
+        Output("json", sinks.new_snapshot(f"{out}/master-json"), sinks.MAX_ROWS_PER_ARRAY),
+        Output("xlsx", sinks.new_snapshot(f"{out}/master-xlsx"), xlsx.ROWS_PER_WORKBOOK)])
+    return master
+
+
 def finalize_corpus(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge category shards in taxonomy order, deduplicate globally, order and
     export the master corpus as JSON lines, JSON arrays and workbooks.
 
-    Texts are shuffled once, for the lines. Each task then turns the lines it reads,
-    which follow each other, into arrays and workbooks in one pass."""
+    Texts are shuffled once, for the lines."""
     out = out_dir or new_work_dir(spark, "master")
     t = Tables(spark, tables_dir)
     ranks = scan_taxonomy(t.section_tree)
     final = corpus.finalize(_articles(spark, tables_dir), ranks)
-    lines = sinks.write_jsonl(final.select(*ARTICLE_COLUMNS, "position"), f"{out}/master-jsonl", ["position"],
-                              presorted=True)
-    master = spark.read.schema(f"{ARTICLE_SCHEMA}, position bigint").json(lines)
-    write_documents(master.select(*EXPORT_COLUMNS), [
-        Output("json", sinks.new_snapshot(f"{out}/master-json"), sinks.MAX_ROWS_PER_ARRAY),
-        Output("xlsx", sinks.new_snapshot(f"{out}/master-xlsx"), xlsx.ROWS_PER_WORKBOOK)])
+    master = publish_master(final.select(*ARTICLE_COLUMNS, "position"), out)
     return with_sort_key(master, ranks).select(*CURATED_COLUMNS)
 
 

@@ -30,11 +30,11 @@ def article_records(pages: DataFrame, *carry: str) -> DataFrame:
                       text.word_count("a.content").cast("int").alias("words"))
 
 
-def _article_pages(fetches: DataFrame) -> DataFrame:
+def article_pages(fetches: DataFrame) -> DataFrame:
     return frontier.successful_pages(fetches).where(F.col("kind") == "article")
 
 
-def _pairs(*tables: DataFrame) -> DataFrame:
+def distinct_pairs(*tables: DataFrame) -> DataFrame:
     """Distinct (category, url) with a URL in any of the tables."""
     rows = reduce(DataFrame.unionByName, [t.select(*PAIR) for t in tables])
     return rows.where(F.col("url").isNotNull()).distinct()
@@ -52,17 +52,17 @@ def frontier_snapshot_publish(spark: SparkSession, tables_dir: str, out_dir: str
     out = out_dir.rstrip("/") if out_dir else new_work_dir(spark, "publish")
     queue = queues.current(spark, f"{out}/queue", t.url_queue)
     earlier = batches.read_batches(spark, f"{out}/articles", STORED)
-    pending = _pairs(queue).join(_pairs(t.news_articles, earlier), PAIR, "left_anti")
-    pages = frontier.latest_fetch_per_url(frontier.fetches_of(_article_pages(t.page_fetches), pending))
+    pending = distinct_pairs(queue).join(distinct_pairs(t.news_articles, earlier), PAIR, "left_anti")
+    pages = frontier.latest_fetch_per_url(frontier.fetches_of(article_pages(t.page_fetches), pending))
     run = max(batches.published(spark, f"{out}/articles"), default=0) + 1
     batches.publish(pending.join(article_records(pages), "url"), f"{out}/articles", run)
-    stored = _pairs(t.news_articles, batches.read_batches(spark, f"{out}/articles", STORED))
+    stored = distinct_pairs(t.news_articles, batches.read_batches(spark, f"{out}/articles", STORED))
     return queues.publish(frontier.drain_frontier(queue, stored), f"{out}/queue")
 
 
 def _accepted_pages(fetches: DataFrame) -> DataFrame:
     """Per run and URL, the record of the latest article page, if it is recent and of acceptable length."""
-    latest = first_per_key(_article_pages(fetches), ["run", "url"], [F.desc("fetched_at"), F.desc("fetch_id")])
+    latest = first_per_key(article_pages(fetches), ["run", "url"], [F.desc("fetched_at"), F.desc("fetch_id")])
     return article_records(latest, "run").where(
         text.is_recent(text.publish_year("date")) & text.in_word_range(F.col("words")))
 
@@ -72,15 +72,15 @@ def _crawl_run(spark: SparkSession, out: str, run: int, first_queue: DataFrame,
     """One run from the state that the runs before it published. A step that is already published stays as it is."""
     before = batches.published(spark, f"{out}/queue", before=run)[-1:]
     queue = spark.read.schema(QUEUED).parquet(batches.batch_path(f"{out}/queue", before[0])) if before else first_queue
-    stored = _pairs(first_store, batches.read_batches(spark, f"{out}/articles", STORED, before=run))
-    known = _pairs(queue, stored)
+    stored = distinct_pairs(first_store, batches.read_batches(spark, f"{out}/articles", STORED, before=run))
+    known = distinct_pairs(queue, stored)
     batches.publish(links.join(known, PAIR, "left_anti"), f"{out}/found", run)
     added = spark.read.schema(FOUND).parquet(batches.batch_path(f"{out}/found", run))
     queue = queue.unionByName(added.select(F.lit(run).alias("run"), F.col("fetch_id").alias("seq"), "pos", "category", "sub", "url"))
-    pending = _pairs(queue).join(stored, PAIR, "left_anti")
+    pending = distinct_pairs(queue).join(stored, PAIR, "left_anti")
     batches.publish(pending.join(pages, "url"), f"{out}/articles", run)
     saved = spark.read.schema(STORED).parquet(batches.batch_path(f"{out}/articles", run))
-    batches.publish(frontier.drain_frontier(queue, _pairs(stored, saved)), f"{out}/queue", run)
+    batches.publish(frontier.drain_frontier(queue, distinct_pairs(stored, saved)), f"{out}/queue", run)
     left = spark.read.schema(QUEUED).parquet(batches.batch_path(f"{out}/queue", run))
     steps = {"known": known, "added": added, "saved": saved, "remaining": left}
     marked = reduce(DataFrame.unionByName, [df.select("category", F.lit(s).alias("step")) for s, df in steps.items()])

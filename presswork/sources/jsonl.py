@@ -9,7 +9,9 @@ scan, before any shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -119,18 +121,21 @@ def line_reasons(lines: DataFrame, fields: str, required: list[str], source: str
     return parsed.select(F.lit(source).alias("source"), "line_id", reason.alias("reason"), "line")
 
 
-def read_lines(spark: SparkSession, path: str, shard_pattern: str = r"_([^_/]+)\.jsonl$") -> DataFrame:
+def read_lines(spark: SparkSession, path: str | Sequence[str], shard_pattern: str = r"_([^_/]+)\.jsonl$") -> DataFrame:
     """Raw lines of JSONL files as (line_id, shard, line); a missing path gives
-    an empty table. ``line_id`` follows file name, then line order within each
-    file; ``shard`` is taken from the file name (``{prefix}_{category}.jsonl``)."""
+    an empty table. ``line_id`` follows the order of the paths, file names, and lines within each
+    file; ``shard`` is taken from the file's path (``{prefix}_{category}.jsonl``)."""
     from presswork.operators.ordering import number_rows
 
-    if not path_exists(spark, path):
+    paths = [p for p in ([path] if isinstance(path, str) else path) if path_exists(spark, p)]
+    if not paths:
         return spark.createDataFrame([], "line_id bigint, shard string, line string")
-    raw = (spark.read.text(path)
-           .select(F.col("value").alias("line"),
-                   F.col("_metadata.file_path").alias("_f"),
-                   F.col("_metadata.file_block_start").alias("_b"),
-                   F.monotonically_increasing_id().alias("_m")))
-    numbered = number_rows(raw, ["_f", "_b", "_m"], name="line_id")
+    # Each path is read by itself, so that rows know which one they come from.
+    raw = reduce(DataFrame.unionByName, [
+        spark.read.text(p, lineSep="\n", recursiveFileLookup=True)
+        .select(F.lit(i).alias("_p"), F.col("value").alias("line"),
+                F.col("_metadata.file_path").alias("_f"),
+                F.col("_metadata.file_block_start").alias("_b"),
+                F.monotonically_increasing_id().alias("_m")) for i, p in enumerate(paths)])
+    numbered = number_rows(raw, ["_p", "_f", "_b", "_m"], name="line_id")
     return numbered.select("line_id", F.regexp_extract("_f", shard_pattern, 1).alias("shard"), "line")

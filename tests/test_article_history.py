@@ -14,7 +14,7 @@ from presswork.operators.revisions import article_revisions
 from presswork.plans import captures, corpus
 
 TEXTS = ["title", "description", "content"]
-SPACE = re.compile(r"[\t-\r \x85\xa0  -     　]+")
+SPACE = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 
 
 def table(spark, folder, name):
