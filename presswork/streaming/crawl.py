@@ -27,9 +27,9 @@ STORED = f"category string, url string, sub_category string, fetch_id bigint, {R
 MAX_BATCH_KEYS = 200_000
 
 
-def _among(kept: DataFrame, asked: DataFrame, keys: list[str]) -> DataFrame:
-    """The kept rows that have one of a batch's keys."""
-    return kept.join(broadcast_bounded(asked.select(*keys).distinct(), MAX_BATCH_KEYS), keys, "left_semi")
+def _batch_keys(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """The distinct keys of a batch's rows, broadcast if there are not too many."""
+    return broadcast_bounded(rows.select(*keys).distinct(), MAX_BATCH_KEYS)
 
 
 def _entries(queue: DataFrame, added: DataFrame) -> DataFrame:
@@ -71,20 +71,25 @@ def live_crawl(spark: SparkSession, source_dir: str, out: str, checkpoint: str,
         if batches.is_published(spark, f"{out}/articles", batch_id):
             return
         firsts = first_per_key(article_pages(batch).select("fetch_id", "url", "html"), ["url"], ["fetch_id"])
-        seen = _among(kept("pages", PAGES, batch_id).select("url"), firsts, ["url"])
+        seen = kept("pages", PAGES, batch_id).select("url").join(_batch_keys(firsts, ["url"]), "url", "left_semi")
         pages = publish(article_records(firsts.join(seen, "url", "left_anti")), "pages", PAGES, batch_id)
 
         before, stored = kept("added", ADDED, batch_id), kept("articles", STORED, batch_id).select(*PAIR)
-        found = first_per_key(frontier.collect_urls(batch, valid_sections), PAIR, ["fetch_id", "pos"])
-        known = distinct_pairs(*[_among(rows.select(*PAIR), found, PAIR) for rows in (queue, articles, before)])
+        found = first_per_key(frontier.collect_urls(batch, valid_sections), PAIR, ["fetch_id", "pos"]).persist()
+        asked = _batch_keys(found, PAIR)
+        known = distinct_pairs(*[rows.join(asked, PAIR, "left_semi") for rows in (queue, articles, before)])
         added = publish(found.join(known, PAIR, "left_anti").select(*PAIR, "sub", "fetch_id", "pos"), "added", ADDED, batch_id)
+        found.unpersist()
 
         # Either the page is new, or the link is and its page may have come before.
-        ready = _entries(_among(queue, pages, ["url"]), _among(before, pages, ["url"]).unionByName(added))
-        done = distinct_pairs(*[_among(rows.select(*PAIR), ready, PAIR) for rows in (articles, stored)])
-        ready = ready.join(done, PAIR, "left_anti").withColumnRenamed("sub", "sub_category")
-        records = _among(kept("pages", PAGES, batch_id + 1), ready, ["url"])
-        publish(ready.join(records, "url"), "articles", STORED, batch_id)
+        new_pages = _batch_keys(pages, ["url"])
+        ready = _entries(queue.join(new_pages, "url", "left_semi"), before.join(new_pages, "url", "left_semi").unionByName(added)).persist()
+        asked = _batch_keys(ready, ["url"])
+        done = distinct_pairs(*[rows.join(asked, "url", "left_semi") for rows in (articles, stored)])
+        records = kept("pages", PAGES, batch_id + 1).join(asked, "url", "left_semi")
+        publish(ready.join(done, PAIR, "left_anti").withColumnRenamed("sub", "sub_category").join(records, "url"),
+                "articles", STORED, batch_id)
+        ready.unpersist()
 
     def start():
         schema = spark.read.parquet(source_dir).schema

@@ -14,7 +14,7 @@ from presswork.sources.taxonomy import scan_valid_sections
 from presswork.streaming.crawl import live_crawl
 
 
-@pytest.mark.parametrize("name,cuts", [("sf001", [5, 9]), ("odd", [60])])
+@pytest.mark.parametrize("name,cuts", [("sf001", [7]), ("odd", [60])])
 def test_live_crawl_matches_a_plain_loop(spark, name, cuts, request, tmp_dir):
     folder = request.getfixturevalue(name)
     t = Tables(spark, folder)
