@@ -3,26 +3,20 @@ package with stemming on.
 
 Scoring text is lower-cased and every character outside a-z and 0-9 separates
 tokens, so accented letters split words. Tokens longer than three characters
-are Porter-stemmed. Tokenizing is a JVM-side regex split; stemming and the
-longest-common-subsequence dynamic programs run in Arrow-batched UDFs with
-NumPy, one call per batch of rows.
+are Porter-stemmed. Spark cleans the texts, and one Arrow UDF takes them row by row,
+so that a worker holds the tokens of one pair at a time.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 
-import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from presswork.functions.stemmer import stem
 
-TOKENS = T.ArrayType(T.StringType())
-SENTENCES = T.ArrayType(T.ArrayType(T.StringType()))
-
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -31,106 +25,71 @@ def _col(c) -> Column:
 # Token separators: by default every character outside a-z and 0-9 (so an
 # accented letter splits a word, as the common scorer does); with ``unicode``,
 # every character that is not a letter, combining mark or digit.
-ASCII_SEPARATORS = "[^a-z0-9]+"
-UNICODE_SEPARATORS = r"[^\p{L}\p{M}\p{N}]+"
+ASCII_TOKENS = "a-z0-9"
+UNICODE_TOKENS = r"\p{L}\p{M}\p{N}"
 
 
-def _separators(unicode: bool) -> str:
-    return UNICODE_SEPARATORS if unicode else ASCII_SEPARATORS
+def scoring_text(text, unicode: bool = False) -> Column:
+    """Lower-cased runs of [a-z0-9] (or of Unicode letters, marks and digits) with one
+    space between them. Lines stay apart; a null text is empty."""
+    kept = UNICODE_TOKENS if unicode else ASCII_TOKENS
+    return F.regexp_replace(F.lower(F.coalesce(_col(text), F.lit(""))), rf"[^{kept}\n]+", " ")
 
 
 def raw_tokens(text, unicode: bool = False) -> Column:
-    """Lower-cased runs of [a-z0-9] (or of Unicode letters, marks and digits);
-    a null text gives no tokens."""
-    parts = F.split(F.lower(F.coalesce(_col(text), F.lit(""))), _separators(unicode))
-    return F.filter(parts, lambda t: t != "")
-
-
-def raw_sentences(text, unicode: bool = False) -> Column:
-    """Non-empty lines of the text, each tokenized on its own."""
-    lines = F.filter(F.split(F.coalesce(_col(text), F.lit("")), "\n"), lambda s: s != "")
-    sep = _separators(unicode)
-    return F.transform(lines, lambda s: F.filter(F.split(F.lower(s), sep), lambda t: t != ""))
-
-
-def _stem_list(tokens):
-    if tokens is None:
-        return []
-    return [stem(t) if len(t) > 3 else t for t in tokens]
-
+    """The tokens of a text before stemming."""
+    return F.filter(F.split(scoring_text(text, unicode), "[ \n]+"), lambda t: t != "")
 
-@F.pandas_udf(TOKENS)
-def stem_tokens(tokens: pd.Series) -> pd.Series:
-    """Porter-stem tokens longer than three characters."""
-    return tokens.map(_stem_list)
 
+def _stems(line: str) -> list[str]:
+    return [stem(t) if len(t) > 3 else t for t in line.split()]
 
-@F.pandas_udf(SENTENCES)
-def stem_sentences(sentences: pd.Series) -> pd.Series:
-    """``stem_tokens`` applied to each sentence of each row."""
-    return sentences.map(lambda ss: [] if ss is None else [_stem_list(s) for s in ss])
 
+def _lcs_rows(a: list[str], b: list[str]) -> list[int]:
+    """The table of longest common subsequences, each row as the bits of one integer: up to ``n`` tokens of ``b``, a
+    row has as many zeros as the first tokens of ``a`` and those of ``b`` have in common (Hyyro, 2004)."""
+    places: dict[str, int] = {}
+    for j, token in enumerate(b):
+        places[token] = places.get(token, 0) | 1 << j
+    every = (1 << len(b)) - 1
+    row, rows = every, [every]
+    for token in a:
+        hits = row & places.get(token, 0)
+        row = (row + hits | row - hits) & every
+        rows.append(row)
+    return rows
 
-def _codes(a, b):
-    """Shared integer codes for two token lists."""
-    vocab: dict[str, int] = {}
-    ca = np.fromiter((vocab.setdefault(t, len(vocab)) for t in a), dtype=np.int64, count=len(a))
-    cb = np.fromiter((vocab.setdefault(t, len(vocab)) for t in b), dtype=np.int64, count=len(b))
-    return ca, cb
 
+def lcs_length(a: list[str], b: list[str]) -> int:
+    """Length of the longest common subsequence."""
+    return len(b) - _lcs_rows(a, b)[-1].bit_count()
 
-def lcs_length(a, b) -> int:
-    """Length of the longest common subsequence, row by row: a new row is the
-    running maximum of (diagonal + 1 on a match, else the cell above)."""
-    if len(a) == 0 or len(b) == 0:
-        return 0
-    ca, cb = _codes(a, b)
-    prev = np.zeros(len(cb) + 1, dtype=np.int64)
-    for x in ca:
-        s = np.where(cb == x, prev[:-1] + 1, prev[1:])
-        prev = np.concatenate(([0], np.maximum.accumulate(s)))
-    return int(prev[-1])
 
-
-def _lcs_table(ref, can):
-    t = np.zeros((len(ref) + 1, len(can) + 1), dtype=np.int64)
-    cr, cc = _codes(ref, can)
-    for i in range(1, len(ref) + 1):
-        s = np.where(cc == cr[i - 1], t[i - 1, :-1] + 1, t[i - 1, 1:])
-        t[i, 1:] = np.maximum.accumulate(s)
-    return t
-
-
-def _lcs_indices(ref, can):
+def _lcs_indices(ref: list[str], can: list[str]) -> list[int]:
     """Indices into ``ref`` of one longest common subsequence with ``can``."""
-    t = _lcs_table(ref, can)
+    rows = _lcs_rows(ref, can)
     i, j, out = len(ref), len(can), []
-    while i > 0 and j > 0:
+    left = j - rows[-1].bit_count()
+    while left:
         if ref[i - 1] == can[j - 1]:
             out.append(i - 1)
-            i -= 1
-            j -= 1
-        elif t[i, j - 1] > t[i - 1, j]:
+            i, j, left = i - 1, j - 1, left - 1
+        elif j - (rows[i - 1] & (1 << j) - 1).bit_count() < left:
             j -= 1
         else:
             i -= 1
-    return out[::-1]
+    return out
 
 
-def union_lcs_hits(ref_sents, can_sents) -> int:
+def union_lcs_hits(ref_sents: list[list[str]], can_sents: list[list[str]]) -> int:
     """Summary-level overlap: per reference sentence, the union of its tokens on
     an LCS with each candidate sentence, each token counted while both texts
     still have unused copies of it."""
-    ref_sents = [] if ref_sents is None else [list(s) for s in ref_sents]
-    can_sents = [] if can_sents is None else [list(s) for s in can_sents]
-    if not ref_sents or not can_sents:
-        return 0
     cnt_r = Counter(t for s in ref_sents for t in s)
     cnt_c = Counter(t for s in can_sents for t in s)
     hits = 0
     for r in ref_sents:
-        union = sorted(set().union(*[_lcs_indices(r, c) for c in can_sents]))
-        for idx in union:
+        for idx in sorted(set().union(*[_lcs_indices(r, c) for c in can_sents])):
             tok = r[idx]
             if cnt_c[tok] > 0 and cnt_r[tok] > 0:
                 hits += 1
@@ -139,33 +98,34 @@ def union_lcs_hits(ref_sents, can_sents) -> int:
     return hits
 
 
-def clipped_overlap(a, b, n: int) -> int:
-    """Shared n-grams of two token lists, each counted at most as often as it
-    occurs on either side."""
-    ga = Counter(tuple(a[i:i + n]) for i in range(len(a) - n + 1))
-    gb = Counter(tuple(b[i:i + n]) for i in range(len(b) - n + 1))
-    return sum((ga & gb).values())
+def clipped_overlap(a: list, b: list) -> int:
+    """Shared items of two lists, each counted at most as often as it occurs on either side."""
+    return sum((Counter(a) & Counter(b)).values())
 
 
-OVERLAPS = T.StructType([T.StructField("o1", T.IntegerType()), T.StructField("o2", T.IntegerType()),
-                         T.StructField("lcs", T.IntegerType())])
+MEASURES = {
+    "unigrams": lambda p, r, _: clipped_overlap(p, r),
+    "bigrams": lambda p, r, _: clipped_overlap(list(zip(p, p[1:])), list(zip(r, r[1:]))),
+    "lcs": lambda p, r, _: lcs_length(p, r),
+    "union_lcs": lambda p, r, lines: union_lcs_hits(*lines()),
+}
 
 
-@F.pandas_udf(OVERLAPS)
-def overlaps_udf(a: pd.Series, b: pd.Series) -> pd.DataFrame:
-    """Unigram and bigram clipped overlaps and the LCS length of two token
-    arrays, in one pass over each row."""
-    rows = []
-    for x, y in zip(a, b):
-        x = [] if x is None else list(x)
-        y = [] if y is None else list(y)
-        rows.append((clipped_overlap(x, y, 1), clipped_overlap(x, y, 2), lcs_length(x, y)))
-    return pd.DataFrame(rows, columns=["o1", "o2", "lcs"], dtype="int32")
+def overlaps(prediction, reference, measures: list[str]) -> Column:
+    """What two scoring texts have in common: a struct of the asked ``MEASURES`` and both token counts (``p``, ``r``)."""
+    names = [*measures, "p", "r"]
 
+    @F.arrow_udf(", ".join(f"{n} int" for n in names))
+    def count(predictions: pa.Array, references: pa.Array) -> pa.Array:
+        found = []
+        for x, y in zip(predictions, references):
+            x, y = x.as_py(), y.as_py()
+            p, r = _stems(x), _stems(y)
+            found.append([*(MEASURES[m](p, r, lambda: [[_stems(s) for s in t.split("\n")] for t in (y, x)]) for m in measures),
+                          len(p), len(r)])
+        return pa.StructArray.from_arrays([pa.array([row[i] for row in found], pa.int32()) for i in range(len(names))], names)
 
-@F.pandas_udf(T.IntegerType())
-def union_lcs_udf(ref: pd.Series, can: pd.Series) -> pd.Series:
-    return pd.Series([union_lcs_hits(r, c) for r, c in zip(ref, can)], dtype="int32")
+    return count(_col(prediction), _col(reference))
 
 
 def f1(overlap: Column, pred_len: Column, ref_len: Column) -> Column:

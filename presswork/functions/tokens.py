@@ -10,9 +10,10 @@ own model pass a ``tokenizer_factory`` instead.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import partial
+from functools import lru_cache, partial
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -68,6 +69,7 @@ def _tokenizer(path: str) -> GreedyPieceTokenizer:
     return GreedyPieceTokenizer(dict(zip(pieces["piece"].to_pylist(), pieces["token_id"].to_pylist())))
 
 
+@lru_cache(maxsize=4)
 def _decoder(path: str) -> dict[int, str]:
     pieces = load_model(path)
     return dict(zip(pieces["token_id"].to_pylist(), pieces["piece"].to_pylist()))
@@ -86,18 +88,13 @@ def vocab_decoder_factory(vocab: DataFrame) -> Callable[[], dict[int, str]]:
 def decode_ids(ids: Column, decoder_factory: Callable[[], dict[int, str]]) -> Column:
     """Text of an id array: special and unknown ids dropped, pieces joined in
     order, U+2581 turned into spaces and outer spaces trimmed; '' for null.
-    Each task loads the piece map once; rows are decoded batch by batch."""
+    Several id columns are decoded by one Python worker a task."""
 
-    @F.pandas_udf(T.StringType())
-    def dec(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    @F.arrow_udf("string")
+    def dec(lists: pa.Array) -> pa.Array:
         pieces = decoder_factory()
-
-        def one(row) -> str:
-            if row is None:
-                return ""
-            return "".join(pieces.get(int(i), "") for i in row).replace(WORD_START, " ").strip(" ")
-        for s in batches:
-            yield s.map(one)
+        return pa.array(["".join([pieces.get(i, "") for i in row.as_py() or ()]).replace(WORD_START, " ").strip(" ")
+                         for row in lists], pa.string())
 
     return dec(ids)
 

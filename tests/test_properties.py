@@ -136,6 +136,12 @@ def test_pair_scores_need_no_exchange(spark, sf01):
     assert "Exchange" not in plan, plan
 
 
+def test_scores_need_one_python_worker_to_decode_and_one_to_count(spark, sf01):
+    o = spark.read.parquet(os.path.join(sf01, "model_outputs.parquet"))
+    v = spark.read.parquet(os.path.join(sf01, "token_vocab.parquet"))
+    assert _plan_text(scoring.pair_scores(o, v)).count("EvalPython") == 2
+
+
 def test_stream_state_lookup_scans_the_store_against_broadcast_batch_keys(spark, sf01):
     from presswork.streaming import jobs
     store = spark.read.parquet(os.path.join(sf01, "news_articles.parquet")).select("category", "url")
