@@ -93,3 +93,10 @@ def test_summaries_use_the_callers_model(spark):
     df = spark.createDataFrame([("ab",), (None,), ("",)], "t string")
     got = [r.s for r in df.select(inference.summarize(F.col("t"), factory, {"num_beams": 2}).alias("s")).collect()]
     assert got == ["AB|2", "|2", "|2"]
+
+
+def test_bootstrap_scores_texts_in_two_python_steps(spark):
+    outputs = spark.createDataFrame([("m", 1, [4], [4])], "model_id string, pair_id bigint, prediction_ids array<int>, labels array<int>")
+    vocab = spark.createDataFrame([(4, "a", False)], "token_id int, piece string, special boolean")
+    plan = scoring.rouge_bootstrap(outputs, vocab)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("EvalPython") == 2
