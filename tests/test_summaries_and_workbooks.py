@@ -62,3 +62,13 @@ def test_workbooks_keep_every_character_and_are_replaced(spark, tmp_dir):
     assert len({r.path for r in got}) == 3
     xlsx.export_xlsx(rows.where("k = 3"), tmp_dir, ["k"])
     assert [r.n for r in xlsx.read_xlsx(spark, tmp_dir, "text string, n int").collect()] == [3]
+
+
+def test_articles_are_split_once_for_all_spans(spark):
+    from presswork.operators import summarizer
+
+    pairs = spark.createDataFrame([(1, "a b c d", "c d"), (2, "e f", "e f")], "pair_id long, article string, summary string")
+    texts = summarizer.span_texts(pairs, [(0.0, 2), (1.0, 2)])
+    plan = texts._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("split(article") > plan.index("Generate explode")  # below the step that repeats rows
+    assert summarizer.mean_rouge_l(pairs, [(0.0, 2), (1.0, 2)]) == {(0.0, 2): 0.5, (1.0, 2): 1.0}
