@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from presswork.operators import attempts, frontier
 from presswork.operators.dedup import drop_blank_urls, first_per_key
-from presswork.session import broadcast_bounded, session_setting, ship_package
+from presswork.session import broadcast_bounded, session_setting
 from presswork.streaming import batches
-from presswork.streaming.first_records import ROCKSDB, STORE_CONF, first_records
+from presswork.streaming.first_records import ROCKSDB, STORE_CONF, first_records, mark_new_keys
 
 ARTICLE_SCHEMA = ("ingest_seq bigint, category string, sub_category string, url string, title string, "
                   "description string, content string, date string, words int")
@@ -51,17 +51,17 @@ def incremental_ingest(spark: SparkSession, source_dir: str, store: str, checkpo
     The pairs live in the query's keyed state, so a batch neither reads the store
     nor its history. A batch that is repeated after a restart starts from the state
     before it, finds the same records, and is not published twice."""
-    ship_package(spark)
     cols = [c.split(" ")[0] for c in ARTICLE_SCHEMA.split(", ")]
 
+    keys = ["category", "url"]
+
     def keep(batch: DataFrame, batch_id: int) -> None:
-        if not batches.publish(batch, store, batch_id):
+        if not batches.publish(first_records(batch, keys, "ingest_seq"), store, batch_id):
             batch.write.format("noop").mode("overwrite").save()  # the state still has to learn the batch's keys
 
     def start():
         rows = drop_blank_urls(_source(spark, source_dir, files_per_batch).select(*cols))
-        fresh = first_records(rows, ["category", "url"], "ingest_seq")
-        return fresh.writeStream.foreachBatch(keep)
+        return mark_new_keys(rows, keys).writeStream.foreachBatch(keep)
 
     with session_setting(spark, STORE_CONF, ROCKSDB):
         batches.run_available(start, checkpoint)

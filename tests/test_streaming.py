@@ -109,3 +109,11 @@ def test_abandoned_section_gains_attempts_until_a_late_row_moves_the_cut(spark,
     status = batches.read_batches(spark, f"{tmp_dir}/out/status", jobs.STATUS_SCHEMA)
     second = {r.sub_category: (r.attempts, r.abandoned_at, r.kept) for r in status.where("batch = 1").collect()}
     assert second == {"s": (5, 12, 3), "t": (1, None, 1)}
+
+
+def test_the_smallest_record_of_each_new_key_is_kept(spark):
+    from presswork.streaming.first_records import first_records
+
+    rows = [("a", 3, "late", False), ("a", 2, None, False), ("b", 1, "known", False), ("a", None, None, True)]
+    batch = spark.createDataFrame(rows, "url string, seq long, title string, _new boolean")
+    assert [tuple(r) for r in first_records(batch, ["url"], "seq").collect()] == [("a", 2, None)]
