@@ -36,6 +36,11 @@ def _batch_keys(rows: DataFrame) -> DataFrame:
     return broadcast_bounded(rows.select("category", "url").distinct(), MAX_BATCH_KEYS)
 
 
+def _stored_keys(store: DataFrame, batch: DataFrame) -> DataFrame:
+    """The (category, url) of ``store`` that a micro-batch asks for. The store is scanned, not shuffled."""
+    return store.select("category", "url").join(_batch_keys(batch), ["category", "url"], "left_semi")
+
+
 def _source(spark: SparkSession, source_dir: str, files_per_batch: int):
     schema = spark.read.parquet(source_dir).schema
     return (spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
@@ -121,21 +126,22 @@ def frontier_discovery(spark: SparkSession, source_dir: str, out: str, checkpoin
     listing pages and appends the (category, url) pairs that are neither queued
     nor stored, nor already found by an earlier fetch. The result keeps, per
     pair, the sub-category of the earliest fetch (smallest fetch_id)."""
-    known = frontier.known_urls(queue, articles)
+    pair = ["category", "url"]
+    known = queue.select(*pair).unionByName(articles.select(*pair))
 
     def discover(batch: DataFrame, batch_id: int) -> None:
         if batches.is_published(spark, out, batch_id):
             return
-        found = frontier.collect_urls(batch, valid_sections)
-        earliest = first_per_key(found.select("category", "url", "sub", "fetch_id"),
-                                 ["category", "url"], ["fetch_id"])
-        fresh = earliest.join(known, ["category", "url"], "left_anti")
+        found = frontier.collect_urls(batch, valid_sections).select(*pair, "sub", "fetch_id")
+        earliest = first_per_key(found, pair, ["fetch_id"]).persist()  # pages are parsed once
+        fresh = earliest.join(_stored_keys(known, earliest), pair, "left_anti")
         found_before = batches.read_batches(spark, out, FOUND_SCHEMA, before=batch_id)
-        seen = (found_before.join(_batch_keys(fresh), ["category", "url"], "left_semi")
-                .groupBy("category", "url").agg(F.min("fetch_id").alias("_seen")))
-        better = (fresh.join(seen, ["category", "url"], "left")
+        seen = (found_before.join(_batch_keys(earliest), pair, "left_semi")
+                .groupBy(*pair).agg(F.min("fetch_id").alias("_seen")))
+        better = (fresh.join(seen, pair, "left")
                   .where(F.col("_seen").isNull() | (F.col("fetch_id") < F.col("_seen"))).drop("_seen"))
         batches.publish(better, out, batch_id)
+        earliest.unpersist()
 
     batches.run_available(lambda: _source(spark, source_dir, files_per_batch).writeStream.foreachBatch(discover),
                           checkpoint)
