@@ -21,7 +21,7 @@ from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterComm
 
 from presswork.session import ship_package
 from presswork.sources import commits
-from presswork.sources.xlsx import Workbook
+from presswork.sources.xlsx import ROWS_AT_ONCE, Workbook
 
 NAME = "presswork_documents"
 
@@ -105,9 +105,10 @@ class DocumentWriter(DataSourceArrowWriter):
             for output in self.outputs:
                 runs.append(Run(output, self.columns, TaskContext.get().partitionId()))
             for batch in iterator:
-                for row in zip(*(column.to_pylist() for column in batch.columns)):
-                    for run in runs:
-                        run.add(row)
+                for begin in range(0, batch.num_rows, ROWS_AT_ONCE):
+                    for row in zip(*(column.to_pylist() for column in batch.slice(begin, ROWS_AT_ONCE).columns)):
+                        for run in runs:
+                            run.add(row)
             for run in runs:
                 run.finish()
         except BaseException:

@@ -64,6 +64,22 @@ def test_workbooks_keep_every_character_and_are_replaced(spark, tmp_dir):
     assert [r.n for r in xlsx.read_xlsx(spark, tmp_dir, "text string, n int").collect()] == [3]
 
 
+def test_reading_a_workbook_holds_a_small_part_of_it():
+    import io
+    import tracemalloc
+
+    target = io.BytesIO()
+    book = xlsx.Workbook(target, ["n", "text"])
+    for n in range(3000):
+        book.add((n, f"{n} " + "a" * 10_000))
+    book.close()
+    tracemalloc.start()
+    read = sum(row["n"] == int(row["text"].split()[0]) for row in xlsx.workbook_rows(target))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert read == 3000 and peak < 10_000_000
+
+
 def test_articles_are_split_once_for_all_spans(spark):
     from presswork.operators import summarizer
 
