@@ -28,6 +28,15 @@ def test_random_characters_match_the_library():
         assert ids == library.encode(text), text
 
 
+def test_frequent_words_stay_remembered(monkeypatch):
+    monkeypatch.setattr(pieces, "REMEMBERED", 10)
+    paths, searched = pieces.Paths(pieces.compile_model(MODEL)), []
+    search = paths.shortest
+    monkeypatch.setattr(paths, "shortest", lambda text: searched.append(text) or search(text))
+    pieces.encode_text(" ".join(f"often {chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(200)), paths)
+    assert searched.count(f"{pieces.SPACE}often") == 1 and len(paths) + len(paths.before) <= 20
+
+
 def test_odd_rows(spark):
     rows = [(1, None, 0), (2, "", 0), (2, "", 0), (None, " ", 0), (3, " a  b ", 0), (4, "long " * 60_000, 0), (5, "x" * 30_000, 0)]
     got = pieces.encode_documents(documents(spark, rows, "doc_id long, text string, ids int"), MODEL).collect()
