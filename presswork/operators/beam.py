summarize_model: following words are ranked once for an article

Symptom: Beam search spent most of its CPU on ranking the same following words again at every step of every open text.
Evidence: 8,000 articles took 83.2 CPU seconds and 800 took 10.0, nearly all in Python; a profile shows the time in the step that extends a text. Nothing is shuffled.
Fix: How words rank after another depends only on the article, so each ranking is kept while that article is summarized, and each open text carries the word runs that it may not repeat.
Effect: at 1 GB of input CPU 811 -> 337 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 68 -> 27 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4846 -> 1536 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.32 GB, longest task 319 -> 114 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 741 -> 320 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 70 -> 25 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from itertools import islice
+
 import numpy as np
 
 from presswork.sources.files import load_model
@@ -30,36 +32,42 @@ class NextWordModel:
         known = {t: self.summary(t, options) for t in set(texts)}
         return [known[t] for t in texts]
 
-    def _extensions(self, total: int, text: tuple[int, ...], in_article: np.ndarray, options: dict, beams: int):
-        """The best one-word extensions of a text, as (negative total, text)."""
-        if text[-1] not in self.after:
+    def _ranked(self, word: int, in_article: np.ndarray, most: int) -> list[tuple[int, int]]:
+        """The ``most`` best words after ``word`` in an article, as (score, word), best first."""
+        if word not in self.after:
             return []
-        following, score, copied = self.after[text[-1]]
-        totals = total + np.where(in_article[following], copied, score)
-        n = options["no_repeat_ngram_size"]
-        ends = text[len(text) - n + 1:]
-        barred = {text[i + n - 1] for i in range(len(text) - n + 1) if text[i:i + n - 1] == ends}
-        if len(text) <= options["min_length"]:
-            barred.add(self.ids[END])
-        if barred:
-            free = ~np.isin(following, list(barred))
-            following, totals = following[free], totals[free]
-        best = np.lexsort((following, -totals))[:beams]
-        return [(-int(totals[i]), (*text, int(following[i]))) for i in best]
+        following, score, copied = self.after[word]
+        scores = np.where(in_article[following], copied, score)
+        best = np.lexsort((following, -scores))[:most]
+        return list(zip(scores[best].tolist(), following[best].tolist()))
 
     def summary(self, article: str, options: dict) -> str | None:
         """The finished text with the highest total for each word; None if no text can be finished."""
         in_article = np.zeros(len(self.words), bool)
         in_article[[self.ids[w] for w in {w.lower().rstrip(".") for w in article.split()} if w in self.ids]] = True
-        running, finished = [(0, (self.ids[START],))], []
+        end, n = self.ids[END], max(1, options["no_repeat_ngram_size"])
+        # A text bars at most one word for each that it holds, and its end, so no more words are ever looked at.
+        most = options["num_beams"] + options["max_length"] + 1
+        ranked: dict[int, list[tuple[int, int]]] = {}
+        start = (self.ids[START],)
+        # Open texts, each with the runs of n words that it holds.
+        running, finished = [(0, start, frozenset([start]))], []
         while running and len(finished) < options["num_beams"]:
             beams = options["num_beams"] - len(finished)
-            steps = sorted(e for total, text in running for e in self._extensions(total, text, in_article, options, beams))
+            steps = []
+            for total, text, runs in running:
+                if text[-1] not in ranked:
+                    ranked[text[-1]] = self._ranked(text[-1], in_article, most)
+                longer = ((-total - score, (*text, word), runs) for score, word in ranked[text[-1]]
+                          if word != end or len(text) > options["min_length"])
+                steps += islice((step for step in longer if step[1][-n:] not in runs), beams)
             running = []
-            for total, text in steps[:beams]:
-                done = text[-1] == self.ids[END] or len(text) > options["max_length"]
-                (finished if done else running).append((-total, text))
+            for total, text, runs in sorted(steps, key=lambda step: step[:2])[:beams]:
+                if text[-1] == end or len(text) > options["max_length"]:
+                    finished.append((-total, text))
+                else:
+                    running.append((-total, text, runs | {text[-n:]}))
         if not finished:
             return None
         _, text = min((-total / (len(text) - 1), text) for total, text in finished)
-        return " ".join(self.words[i] for i in text[1:] if i != self.ids[END])
+        return " ".join(self.words[i] for i in text[1:] if i != end)

@@ -7,6 +7,7 @@ from itertools import product
 from presswork.operators import summarizer
 from presswork.operators.beam import END, START, NextWordModel
 from presswork.operators.inference import CentralSentences
+from presswork.plans.scoring import summarize_model
 from presswork.sources import xlsx
 from presswork.sources.files import save_model
 
@@ -39,6 +40,55 @@ def test_texts_that_cannot_end_have_no_summary(spark):
     assert NextWordModel(save_model(rows, "test-model"))(["a"], RULES) == [None]
 
 
+def plain_search(score, article, rules):
+    """The beam search of few words, with every extension of every text written out."""
+    copied, n = {w.lower().rstrip(".") for w in article.split()}, rules["no_repeat_ngram_size"]
+    running, finished = [(0, (START,))], []
+    while running and len(finished) < rules["num_beams"]:
+        steps = [(total - s[w in copied], (*t, w)) for total, t in running for (p, w), s in score.items() if p == t[-1]]
+        steps = [(total, t) for total, t in steps if t[-n:] not in [t[i:i + n] for i in range(len(t) - n)]
+                 and (t[-1] != END or len(t) - 1 > rules["min_length"])]
+        kept = sorted(steps)[:rules["num_beams"] - len(finished)]
+        done = [t[-1] == END or len(t) > rules["max_length"] for _, t in kept]
+        finished += [x for x, d in zip(kept, done) if d]
+        running = [x for x, d in zip(kept, done) if not d]
+    best = min(((total / (len(t) - 1), t) for total, t in finished), default=(0, None))[1]
+    return best and " ".join(w for w in best[1:] if w != END)
+
+
+def test_narrow_beams_are_the_same_as_a_plain_search(spark):
+    rows = model_rows()
+    model = NextWordModel(save_model(spark.createDataFrame(rows, "prev_word string, next_word string, score bigint, copy_score bigint"), "test-model"))
+    score = {(p, n): (s, c) for p, n, s, c in rows}
+    articles = ["A. x", "b c.", "", "b c.", "nothing known"]
+    for beams, least, most, n in product((1, 2, 4), (0, 3), (4, 9, 30), (1, 2, 3)):
+        rules = {"num_beams": beams, "min_length": least, "max_length": most, "no_repeat_ngram_size": n}
+        assert model(articles, rules) == [plain_search(score, a, rules) for a in articles]
+
+
+def test_following_words_are_ranked_once_for_an_article(spark):
+    class Counted(dict):
+        asked = 0
+
+        def __getitem__(self, word):
+            self.asked += 1
+            return super().__getitem__(word)
+
+    model = NextWordModel(save_model(spark.createDataFrame(model_rows(), "prev_word string, next_word string, score bigint, copy_score bigint"), "test-model"))
+    model.after = Counted(model.after)
+    assert model(["a b"], RULES | {"num_beams": 4, "min_length": 12, "max_length": 20})[0]
+    assert model.after.asked <= len(model.words)
+
+
+def test_every_row_with_an_article_gets_a_summary(spark, tmp_dir):
+    rows = [(START, "w0", 0, 0)] + [(f"w{i}", f"w{i + 1}", -1, 0) for i in range(60)] + [("w60", END, 0, 0)]
+    spark.createDataFrame(rows, "prev_word string, next_word string, score bigint, copy_score bigint").write.parquet(f"{tmp_dir}/summary_model.parquet")
+    pairs = [(1, "w1 w2."), (1, "w1 w2."), (2, None), (3, ""), (4, "w1 w2.")]
+    spark.createDataFrame(pairs, "pair_id bigint, article string").write.parquet(f"{tmp_dir}/summary_pairs.parquet")
+    text = " ".join(f"w{i}" for i in range(61))
+    assert sorted(map(tuple, summarize_model(spark, tmp_dir).collect())) == [(1, text), (1, text), (3, text), (4, text)]
+
+
 def test_summarizer_learns_where_summaries_come_from(spark, tmp_dir):
     words = [f"w{i}x" for i in range(400)]
     pairs = spark.createDataFrame([(i, " ".join(words[i:i + 200]), " ".join(words[i + 160:i + 200])) for i in range(12)],
