@@ -4,6 +4,8 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from presswork.llm import collocations
@@ -51,6 +53,20 @@ def test_same_as_plain_counting(spark, max_phrases):
     assert sorted(map(tuple, found.collect())) == plain(rows, 70, 12)
 
 
+def test_a_phrase_is_counted_under_one_number():
+    class Shared:
+        builder = collocations.TrieBuilder(["en"], ["a", "b"])
+        slots = builder.add(np.array([1, 1]), np.array([1, 2])).tolist()
+        value = builder.build()
+
+    batch = pa.record_batch({"text": ["a b a b. a", "c a", "", "a b"], "lang": ["en", "en", "en", "fr"]})
+    found = pa.Table.from_batches(collocations._phrase_counts(Shared, 2)([batch]))
+    a, b = Shared.slots
+    assert found.column_names == ["states", "n"]
+    counts = {divmod(x, len(Shared.value.base)): n for x, n in zip(*(c.to_pylist() for c in found.columns))}
+    assert counts == {(a, b): 2, (b, a): 1}
+
+
 def test_products_beyond_64_bits(spark):
     big = 3 * 10**12
     phrases = spark.createDataFrame([("en", "a b", 2, big - 1), ("en", "a", 1, big), ("en", "b", 1, big + 7)],
